@@ -51,3 +51,23 @@ def month_start(c: Column | str) -> Column:
 def add_minutes(ts: Column | str, minutes: Column | str) -> Column:
     """``ts`` plus a whole number of minutes."""
     return col_(ts) + F.make_dt_interval(F.lit(0), F.lit(0), col_(minutes).cast("long"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """A wall-clock time as the instant it names in UTC (``timestamp``), independent of the session zone.
+
+    Event-time watermarks need an instant type; reading wall clocks as UTC keeps
+    hour boundaries on the wall clock.
+    """
+    micros = ((col_(c) - _epoch()).cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(c: Column | str) -> Column:
+    """Inverse of ``wall_clock_instant``: the UTC wall clock of an instant, as ``timestamp_ntz``."""
+    seconds = (F.unix_micros(col_(c)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

@@ -42,6 +42,12 @@ def created_range(spark: SparkSession, tables_dir: str, warehouse=None) -> DataF
     return kpis.created_range(wh.fact)
 
 
+def total_tickets(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:
+    """Ticket count of the fact as the volume section of the KPI script reports it."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return kpis.fact_row_count(wh.fact).select("total_tickets")
+
+
 def volume_by_day(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:
     """Tickets created per calendar day, oldest first."""
     wh = _wh(spark, tables_dir, warehouse)
@@ -258,11 +264,11 @@ def top_backlog_groups(spark: SparkSession, tables_dir: str, warehouse=None) ->
     return kpis.volume_by_dimension(wh.fact, wh.members, "agent_group", backlog_only=True, top=10, broadcast=wh.broadcast_dims)
 
 
-# The thirty-nine result sets of the KPI script, in script order. The first two
-# are one result in this library (fact_row_count reports both names).
+# The thirty-nine result sets of the KPI script, in script order.
 KPI_SCRIPT = (
     ("fact_row_count", fact_row_count),
     ("created_range", created_range),
+    ("total_tickets", total_tickets),
     ("volume_by_day", volume_by_day),
     ("volume_by_week", volume_by_week),
     ("volume_by_month", volume_by_month),

@@ -1,0 +1,55 @@
+"""A Parquet table updated by whole versions with a commit log.
+
+Plain Parquet has no MERGE, so an upsert writes a complete new version folder
+and then appends one commit record naming it; readers take the version of the
+highest commit. A crash between the two leaves an unreferenced folder that the
+retried step overwrites. Each commit carries a ``tag`` (a batch id or a
+streaming epoch) so a retried step can tell that it already committed.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = StructType([
+    StructField("commit_seq", LongType()),
+    StructField("tag", LongType()),
+    StructField("version_path", StringType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.commits_dir = os.path.join(root, "_commits")
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def committed_tags(self) -> set[int]:
+        return {r.tag for r in self.commits().select("tag").collect()}
+
+    def _last(self):
+        return self.commits().orderBy(F.col("commit_seq").desc()).first()
+
+    def latest(self) -> DataFrame | None:
+        last = self._last()
+        return self.spark.read.parquet(last.version_path) if last else None
+
+    def commit(self, df: DataFrame, tag: int) -> None:
+        """Write ``df`` as the next version and commit it under ``tag``."""
+        last = self._last()
+        seq = (last.commit_seq if last else 0) + 1
+        path = os.path.join(self.root, "versions", f"v={seq}")
+        df.write.mode("overwrite").parquet(path)
+        (self.spark.createDataFrame([(seq, tag, path)], COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").json(self.commits_dir))
