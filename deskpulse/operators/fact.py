@@ -24,9 +24,14 @@ FACT_COLUMNS = (
     "agent_interactions", "survey_results", "latitude", "longitude",
 )
 
+# Rows of one ticket extracted at the same moment that still tie on status and
+# agent name are ordered by every other column in export order, NULLs first, so
+# the choice never depends on how rows happen to be partitioned.
 _TIE_BREAK_COLUMNS = (
-    "created_time", "first_response_time", "resolution_time", "close_time",
-    "priority", "topic", "agent_group", "source", "survey_results",
+    "priority", "source", "topic", "agent_group", "created_time", "expected_sla_to_resolve",
+    "expected_sla_to_first_response", "first_response_time", "sla_for_first_response", "resolution_time",
+    "sla_for_resolution", "close_time", "agent_interactions", "survey_results", "product_group",
+    "support_level", "country", "latitude", "longitude",
 )
 
 

@@ -29,8 +29,8 @@ SNAPSHOT_COLUMNS = RAW_TEXT_COLUMNS + ("batch_id", "extracted_at", "versions")
 def _rank_window() -> Window:
     order = [F.col("extracted_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
              F.col("agent_name").asc_nulls_first(), F.col("batch_id").desc()]
-    # Rows still tied differ elsewhere; a hash of all their text settles them deterministically.
-    order.append(F.xxhash64(*[F.col(c) for c in RAW_TEXT_COLUMNS]))
+    # Rows still tied are ordered by every other column in export order, NULLs first.
+    order += [F.col(c).asc_nulls_first() for c in RAW_TEXT_COLUMNS if c not in ("ticket_id", "status", "agent_name")]
     return Window.partitionBy("ticket_id").orderBy(*order)
 
 
