@@ -73,7 +73,14 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
     as_staging_text(clean).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# The writer leaves NULL as an unquoted empty field and writes empty text as "".
+# The reader turns a field into NULL when it equals its null marker; with a
+# marker that never occurs in text (U+0000), only the unquoted empty field is NULL.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_staging(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a staged CSV folder back as all-text rows with the given column names."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", _READ_NULL_MARKER).csv(path))

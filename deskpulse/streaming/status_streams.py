@@ -1,30 +1,25 @@
 """Structured Streaming jobs over the status-change log.
 
-The log is at-least-once and partly late, so the two exact jobs keep state per
-ticket (``applyInPandasWithState``): the event ids already seen (repeats carry
-the ticket id, so deduplication needs no global state) and what the job
-reports for that ticket. State is partitioned by ticket across the state
-store, bounded per ticket by its handful of events, and checkpointed with the
-query, so a restart neither loses nor double counts events.
-
-Results land in a ``VersionedTable`` through ``foreachBatch``; each micro-batch
-commits under its epoch id and a replayed epoch is skipped, which makes the
-sink exactly-once. The hourly job instead uses an event-time watermark: each
-hour is emitted once the watermark passes it and events later than the
-watermark are dropped.
+The log is delivered at least once and partly late. Repeats are removed by
+streaming deduplication on ``event_id`` (Spark's state store keeps the ids seen,
+partitioned across executors and checkpointed with the query), so each
+micro-batch carries only events never seen before, whatever their arrival
+order. Each micro-batch is then merged into its result table by
+``foreachBatch`` with ordinary DataFrame operations; every merge commits a new
+version of a ``VersionedTable`` tagged with the epoch id and a replayed epoch is
+skipped, so a restart neither loses nor double counts events. Everything runs
+in the JVM; no Python runs per ticket or per row.
+
+The hourly job instead uses an event-time watermark: each hour is emitted once
+the watermark passes it and events later than the watermark are dropped.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskpulse.functions.rules import CANONICAL_STATUSES
 from deskpulse.functions.text import canonical_status, strip_whitespace
@@ -33,10 +28,6 @@ from deskpulse.session import new_work_dir
 from deskpulse.sources.tables import STATUS_LOG_SCHEMA, table_path
 from deskpulse.sources.versioned_table import VersionedTable
 
-# The per-ticket state functions below travel with the job by value, so Python
-# workers need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def log_files(tables_dir: str) -> str:
     """A glob naming the status-log file(s) of a tables folder; file streams read folders or globs."""
@@ -51,150 +42,106 @@ def read_status_stream(spark: SparkSession, source_path: str, max_files_per_trig
     return reader.parquet(source_path)
 
 
-def _upsert_sink(table: VersionedTable, key: list[str], combine=None):
-    """foreachBatch handler: merge a micro-batch into ``table`` once per epoch.
+def new_events(events: DataFrame) -> DataFrame:
+    """Events with an event time, each event_id passed on once for the life of the query."""
+    return events.where(F.col("event_time").isNotNull()).dropDuplicates(["event_id"])
 
-    By default a batch row replaces the stored row of its key; ``combine``
-    (stored, batch) -> merged overrides that.
-    """
+
+def _merge_each_batch(table: VersionedTable, merge, empty_schema: str):
+    """foreachBatch handler committing ``merge(stored, batch)`` once per epoch."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id in table.committed_tags():
             return
         stored = table.latest()
         if stored is None:
-            merged = batch
-        elif combine is not None:
-            merged = combine(stored, batch)
-        else:
-            merged = stored.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        table.commit(merged, epoch_id)
+            stored = batch.sparkSession.createDataFrame([], empty_schema)
+        table.commit(merge(stored, batch), epoch_id)
     return handle
 
 
+def _run(query_df: DataFrame, table: VersionedTable, merge, empty_schema: str, checkpoint: str) -> None:
+    query = (query_df.writeStream.outputMode("append")
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(_merge_each_batch(table, merge, empty_schema))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 # ---- current status per ticket ------------------------------------------------------------
 
-CURRENT_STATUS_SCHEMA = "ticket_id string, status string, status_time timestamp_ntz, changed_by string, events bigint"
-_CURRENT_STATE_SCHEMA = ("seen array<bigint>, best_time timestamp_ntz, best_seq int, best_id bigint, "
-                         "status string, changed_by string")
-
-
-def _latest_status(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one ticket's new events into its state and emit its current status."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        seen_ids, *best = state.get
-        seen = set(int(x) for x in seen_ids)
-        candidates = [tuple(best)]
-    else:
-        seen, candidates = set(), []
-    fresh = pdf.drop_duplicates("event_id")
-    fresh = fresh[~fresh["event_id"].isin(seen)]
-    if fresh.empty and state.exists:
-        return
-    seen.update(int(x) for x in fresh["event_id"])
-    top = fresh.sort_values(["event_time", "seq", "event_id"]).tail(1)
-    if not top.empty:
-        r = top.iloc[0]
-        candidates.append((r.event_time, int(r.seq), int(r.event_id), r.status, r.changed_by))
-    best = max(candidates, key=lambda c: (pd.Timestamp(c[0]), c[1], c[2]))
-    state.update((sorted(seen), *best))
-    yield pd.DataFrame({
-        "ticket_id": [key[0]], "status": [best[3]], "status_time": [best[0]],
-        "changed_by": [best[4]], "events": [len(seen)],
-    })
+CURRENT_STATUS_COLUMNS = ("ticket_id", "status", "status_time", "changed_by", "events")
+_CURRENT_TABLE_SCHEMA = ("ticket_id string, status string, status_time timestamp_ntz, changed_by string, "
+                         "events bigint, best_seq int, best_event_id bigint")
+
+
+def _latest_per_ticket(rows: DataFrame) -> DataFrame:
+    """Per ticket: the event with the latest (time, seq, event_id) and the summed event count."""
+    order = F.struct("status_time", "best_seq", "best_event_id")
+    best = F.max_by(F.struct("status", "status_time", "changed_by", "best_seq", "best_event_id"), order)
+    return (rows.groupBy("ticket_id").agg(best.alias("b"), F.sum("events").cast("long").alias("events"))
+            .select("ticket_id", "b.status", "b.status_time", "b.changed_by", "events", "b.best_seq", "b.best_event_id"))
+
+
+def merge_current_status(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current-status table after a micro-batch of never-seen events."""
+    fresh = batch.select("ticket_id", "status", F.col("event_time").alias("status_time"), "changed_by",
+                         F.lit(1).cast("long").alias("events"), F.col("seq").alias("best_seq"),
+                         F.col("event_id").alias("best_event_id"))
+    return _latest_per_ticket(stored.unionByName(fresh))
 
 
 def current_status_stream(events: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
-    """Streaming DataFrame of per-ticket current status updates."""
-    prepared = events.where(F.col("event_time").isNotNull()).select(
-        "ticket_id", "event_id", "seq", "event_time", canonical_status("status", statuses).alias("status"),
-        "changed_by")
-    return prepared.groupBy("ticket_id").applyInPandasWithState(
-        _latest_status, CURRENT_STATUS_SCHEMA, _CURRENT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Never-seen events with their canonical status, ready to merge."""
+    return new_events(events).select("ticket_id", "event_id", "seq", "event_time",
+                                     canonical_status("status", statuses).alias("status"), "changed_by")
 
 
 def run_current_status(spark: SparkSession, source_path: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available log files into the current-status table and return it."""
     table = VersionedTable(spark, os.path.join(work_dir, "current_status"))
-    updates = current_status_stream(read_status_stream(spark, source_path, max_files_per_trigger))
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint_current_status"))
-             .foreachBatch(_upsert_sink(table, ["ticket_id"]))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.latest().select("ticket_id", "status", "status_time", "changed_by", "events")
+    _run(current_status_stream(read_status_stream(spark, source_path, max_files_per_trigger)), table,
+         merge_current_status, _CURRENT_TABLE_SCHEMA, os.path.join(work_dir, "checkpoint_current_status"))
+    return table.latest().select(*CURRENT_STATUS_COLUMNS)
 
 
 # ---- daily flow counts -------------------------------------------------------------------------
 
 DAILY_FLOW_SCHEMA = "event_date date, opened bigint, resolved bigint, closed bigint, reopened bigint"
-_FLOW_STATE_SCHEMA = "seen array<bigint>, opened_days array<date>"
-
-
-def _flow_increments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Daily increments from one ticket's events not seen before."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        seen_ids, opened_days = state.get
-        seen, opened = set(int(x) for x in seen_ids), set(opened_days)
-    else:
-        seen, opened = set(), set()
-    fresh = pdf.drop_duplicates("event_id")
-    fresh = fresh[~fresh["event_id"].isin(seen)]
-    if fresh.empty:
-        return
-    seen.update(int(x) for x in fresh["event_id"])
-    new_days = set(fresh.loc[fresh["s"] == "new", "event_date"]) - opened
-    opened |= new_days
-    state.update((sorted(seen), sorted(opened)))
-    counts = fresh.assign(
-        resolved=(fresh["s"] == "resolved").astype("int64"),
-        closed=(fresh["s"] == "closed").astype("int64"),
-        reopened=(fresh["seq"] == 3).astype("int64"),
-    ).groupby("event_date", as_index=False)[["resolved", "closed", "reopened"]].sum()
-    counts["opened"] = counts["event_date"].isin(new_days).astype("int64")
-    extra = sorted(new_days - set(counts["event_date"]))
-    if extra:
-        counts = pd.concat([counts, pd.DataFrame({"event_date": extra, "opened": 1, "resolved": 0,
-                                                  "closed": 0, "reopened": 0})], ignore_index=True)
-    yield counts[["event_date", "opened", "resolved", "closed", "reopened"]]
+_FLOW_COLUMNS = ("opened", "resolved", "closed", "reopened")
 
 
 def daily_flow_stream(events: DataFrame) -> DataFrame:
-    """Streaming DataFrame of per-day increments from newly seen events."""
-    prepared = events.where(F.col("event_time").isNotNull()).select(
-        "ticket_id", "event_id", "seq", F.to_date("event_time").alias("event_date"),
+    """Per-day increments: one row per never-seen event, plus one per first New of a ticket on a day.
+
+    Opened counts distinct tickets, so New events go through their own
+    deduplication on (day, ticket); the two deduplications run side by side.
+    """
+    kept = events.where(F.col("event_time").isNotNull()).select(
+        "event_id", "ticket_id", "seq", F.to_date("event_time").alias("event_date"),
         F.lower(strip_whitespace("status")).alias("s"))
-    return prepared.groupBy("ticket_id").applyInPandasWithState(
-        _flow_increments, DAILY_FLOW_SCHEMA, _FLOW_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    counted = kept.dropDuplicates(["event_id"]).select(
+        "event_date", F.lit(0).cast("long").alias("opened"),
+        (F.col("s") == "resolved").cast("long").alias("resolved"),
+        (F.col("s") == "closed").cast("long").alias("closed"),
+        (F.col("seq") == 3).cast("long").alias("reopened"))
+    opened = kept.where(F.col("s") == "new").dropDuplicates(["event_date", "ticket_id"]).select(
+        "event_date", F.lit(1).cast("long").alias("opened"), *[F.lit(0).cast("long").alias(c) for c in _FLOW_COLUMNS[1:]])
+    return counted.unionByName(opened)
 
 
-def _add_daily(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    cols = ["opened", "resolved", "closed", "reopened"]
-    incs = batch.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in cols])
-    return (stored.unionByName(incs).groupBy("event_date")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in cols]))
+def merge_daily_flow(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return (stored.unionByName(batch).groupBy("event_date")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in _FLOW_COLUMNS]))
 
 
 def run_daily_flow(spark: SparkSession, source_path: str, work_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available log files into the daily flow table and return it."""
     table = VersionedTable(spark, os.path.join(work_dir, "daily_flow"))
-    increments = daily_flow_stream(read_status_stream(spark, source_path, max_files_per_trigger))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in table.committed_tags():
-            return
-        stored = table.latest()
-        empty = spark.createDataFrame([], DAILY_FLOW_SCHEMA)
-        table.commit(_add_daily(stored if stored is not None else empty, batch), epoch_id)
-
-    query = (increments.writeStream.outputMode("append")
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint_daily_flow"))
-             .foreachBatch(handle).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.latest().select("event_date", "opened", "resolved", "closed", "reopened").orderBy("event_date")
+    _run(daily_flow_stream(read_status_stream(spark, source_path, max_files_per_trigger)), table,
+         merge_daily_flow, DAILY_FLOW_SCHEMA, os.path.join(work_dir, "checkpoint_daily_flow"))
+    return table.latest().select("event_date", *_FLOW_COLUMNS).orderBy("event_date")
 
 
 # ---- hourly flow with a watermark -------------------------------------------------------------------
