@@ -1,11 +1,13 @@
 """Status-change history: unique events, transitions, stays, reopens and first responses.
 
-The log is delivered at least once, so every operator starts from one row per
-``event_id``. A ticket's events are ordered by (event_time, seq, event_id);
-consecutive pairs come from a ``lead`` window partitioned by ticket, which sorts
-each ticket's few events within a task and spills when a ticket is unusually
-long. Per-ticket flags (resolved, reopened, first response) need no ordering
-at all and run as hash aggregates with map-side partial aggregation.
+The log is delivered at least once, so operators that pair consecutive events
+start from one row per ``event_id``; deduplication and the window share one
+exchange by ticket. A ticket's events are ordered by (event_time, seq,
+event_id); consecutive pairs come from a ``lead`` window partitioned by ticket,
+which sorts each ticket's few events within a task and spills when a ticket is
+unusually long. Per-ticket flags (resolved, reopened, first response) are
+minima and maxima that repeats cannot change, so they skip deduplication and
+run as hash aggregates with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -26,6 +28,13 @@ def unique_events(log: DataFrame) -> DataFrame:
     return log.where(F.col("event_time").isNotNull()).dropDuplicates(["event_id"])
 
 
+def unique_events_by_ticket(log: DataFrame) -> DataFrame:
+    """``unique_events`` laid out by ticket: one exchange serves the deduplication and any
+    later window or aggregate per ticket (copies share their ticket id)."""
+    return (log.where(F.col("event_time").isNotNull()).repartition("ticket_id")
+            .dropDuplicates(["ticket_id", "event_id"]))
+
+
 def with_canonical_status(events: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Status in canonical spelling (others stripped and lower-cased)."""
     return events.withColumn("status", canonical_status("status", statuses))
@@ -43,7 +52,7 @@ def consecutive_pairs(events: DataFrame) -> DataFrame:
 
 def transition_matrix(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """from_status, to_status, transitions, tickets, median_minutes over consecutive events."""
-    pairs = consecutive_pairs(with_canonical_status(unique_events(log), statuses)).where(
+    pairs = consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses)).where(
         F.col("next_time").isNotNull())
     return (pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"),
@@ -54,7 +63,7 @@ def transition_matrix(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
 
 def time_in_status(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Per status: stays, tickets, total, median and p90 minutes until the ticket's next event."""
-    stays = consecutive_pairs(with_canonical_status(unique_events(log), statuses)).where(
+    stays = consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses)).where(
         F.col("next_time").isNotNull()).withColumn("minutes", minutes_between("event_time", "next_time"))
     return (stays.groupBy("status")
             .agg(F.count(F.lit(1)).alias("stays"),
@@ -73,7 +82,8 @@ def reopen_rate(log: DataFrame, completed=COMPLETED_STATUSES, backlog=BACKLOG_ST
     completed event; comparing the first completed position with the last
     backlog position per ticket needs only a grouped min and max.
     """
-    ev = unique_events(log).withColumn("_s", F.lower(strip_whitespace("status")))
+    # Repeated deliveries cannot change a minimum or maximum, so no deduplication is needed.
+    ev = log.where(F.col("event_time").isNotNull()).withColumn("_s", F.lower(strip_whitespace("status")))
     pos = F.struct(*[F.col(c) for c in _ORDER])
     done = F.col("_s").isin(*[s.lower() for s in completed])
     open_again = F.col("_s").isin(*[s.lower() for s in backlog])
@@ -90,7 +100,8 @@ def reopen_rate(log: DataFrame, completed=COMPLETED_STATUSES, backlog=BACKLOG_ST
 
 def first_response_from_history(log: DataFrame, fact: DataFrame) -> DataFrame:
     """Per fact ticket: the earliest non-creation event, minutes from creation, and the stored value."""
-    first = (unique_events(log).where(F.col("seq") != 0)
+    # A repeated delivery cannot change the earliest time, so the log needs no deduplication here.
+    first = (log.where(F.col("event_time").isNotNull() & (F.col("seq") != 0))
              .groupBy("ticket_id").agg(F.min("event_time").alias("first_event_time")))
     return (fact.select("ticket_id", "created_time", "first_response_minutes")
             .join(first, "ticket_id", "left")

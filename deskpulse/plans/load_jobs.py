@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,17 @@ def run_cleaning(spark: SparkSession, tables_dir: str, clean_path: str) -> list:
     return counts
 
 
-def load_warehouse(spark: SparkSession, tables_dir: str, target: str, warehouse: TicketWarehouse | None = None,
-                   months_per_file: bool = True) -> dict[str, str]:
+def load_warehouse(spark: SparkSession, tables_dir: str, target: str,
+                   warehouse: TicketWarehouse | None = None) -> dict[str, str]:
     """Upsert dimensions, build and check the fact, then write dims and replace the fact.
 
     The fact is range-partitioned and sorted by creation time so Parquet min/max
     statistics skip files for time-bounded queries.
     """
     wh = warehouse or TicketWarehouse(spark, tables_dir)
+    # The fact is materialised once in the checkpoint folder (not the warehouse), then
+    # checked, and only then written.
+    wh.fact = wh.fact.checkpoint(eager=True)
     violations = constraint_violations(wh.members, wh.fact).where("violations > 0").collect()
     if violations:
         raise LoadRejected(", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in violations))
@@ -81,7 +85,8 @@ def ingest_status_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_ingest.read_events(spark, target)
 
 
-def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       parallel_jobs: int = 4) -> DataFrame:
     """Recompute and write every KPI result set of the script in one run.
 
     The fact is materialised once (reliable checkpoint) and shared by all
@@ -91,10 +96,18 @@ def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "kpi-refresh")
     wh = TicketWarehouse(spark, tables_dir)
     wh.fact = wh.fact.checkpoint(eager=True)
-    summaries = []
-    for position, (name, fn) in enumerate(kpi_reports.KPI_SCRIPT, start=1):
+
+    def write(item):
+        position, (name, fn) = item
         path = os.path.join(out_dir, name)
+        # Every result set is an aggregate of at most a few thousand rows: one file each.
         fn(spark, tables_dir, warehouse=wh).coalesce(1).write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("result_set"), F.lit(position).alias("position"), "rows"))
+        return position, name, path
+
+    # The result sets are small, independent jobs; submitting a few at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(write, enumerate(kpi_reports.KPI_SCRIPT, start=1)))
+    summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("result_set"), F.lit(position).alias("position"), "rows")
+        for position, name, path in written]
     return reduce(DataFrame.unionByName, summaries).orderBy("position")

@@ -64,11 +64,14 @@ def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,
     pending = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect() if r.batch_id not in done)
     if max_batches is not None:
         pending = pending[:max_batches]
+    valid = trim_to_null("ticket_id").isNotNull()
+    if pending:
+        # Quarantine is idempotent per batch: one write replaces the pending batches' partitions.
+        (raw.where(F.col("batch_id").isin(*pending) & (~valid | F.col("ticket_id").isNull()))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(os.path.join(state_dir, "quarantine")))
     for batch_id in pending:
         rows = raw.where(F.col("batch_id") == F.lit(batch_id))
-        valid = trim_to_null("ticket_id").isNotNull()
-        (rows.where(~valid | F.col("ticket_id").isNull())
-         .write.mode("overwrite").parquet(os.path.join(state_dir, "quarantine", f"batch_id={batch_id}")))
         table.commit(merge_batch(table.latest(), rows.where(valid)), batch_id)
     current = table.latest()
     if current is None:

@@ -8,9 +8,13 @@ broadcast joins that swap names for ids only happen behind a proven size bound.
 
 from __future__ import annotations
 
-from functools import cached_property
+import os
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskpulse.functions.rules import DIMENSION_NAMES
 
 from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
@@ -69,3 +73,24 @@ class TicketWarehouse:
     @cached_property
     def sla_targets(self) -> DataFrame:
         return tables.read_sla_targets(self.spark, self.tables_dir)
+
+
+class LoadedWarehouse:
+    """The dimension members and fact written by ``load_warehouse``, read back from storage.
+
+    Pass it as ``warehouse=`` to the KPI jobs so they scan the stored fact (pruned
+    to the columns each KPI needs) instead of rebuilding it from the extract.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str):
+        self.spark = spark
+        self.fact = spark.read.parquet(os.path.join(warehouse_dir, "fact_ticket"))
+        parts = [spark.read.parquet(os.path.join(warehouse_dir, f"dim_{d}")).select(
+            F.lit(d).alias("dimension"), F.col(f"{d}_id").alias("member_id"), F.col(f"{d}_name").alias("member_name"))
+            for d in DIMENSION_NAMES]
+        self.members = reduce(DataFrame.unionByName, parts)
+        self.member_count = self.members.count()
+
+    @property
+    def broadcast_dims(self) -> bool:
+        return self.member_count <= MAX_BROADCAST_MEMBERS

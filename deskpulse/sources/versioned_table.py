@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -24,10 +23,15 @@ COMMIT_SCHEMA = StructType([
 
 
 class VersionedTable:
+    """One writer's handle on a versioned table; it reads the commit log once and
+    then tracks its own commits, so a long run of small merges costs no extra
+    log reads."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.commits_dir = os.path.join(root, "_commits")
+        self._log = None
 
     def commits(self) -> DataFrame:
         try:
@@ -35,11 +39,17 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _entries(self) -> list:
+        if self._log is None:
+            self._log = sorted(self.commits().collect(), key=lambda r: r.commit_seq)
+        return self._log
+
     def committed_tags(self) -> set[int]:
-        return {r.tag for r in self.commits().select("tag").collect()}
+        return {r.tag for r in self._entries()}
 
     def _last(self):
-        return self.commits().orderBy(F.col("commit_seq").desc()).first()
+        entries = self._entries()
+        return entries[-1] if entries else None
 
     def latest(self) -> DataFrame | None:
         last = self._last()
@@ -51,5 +61,6 @@ class VersionedTable:
         seq = (last.commit_seq if last else 0) + 1
         path = os.path.join(self.root, "versions", f"v={seq}")
         df.write.mode("overwrite").parquet(path)
-        (self.spark.createDataFrame([(seq, tag, path)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.commits_dir))
+        record = self.spark.createDataFrame([(seq, tag, path)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.commits_dir)
+        self._entries().append(Row(commit_seq=seq, tag=tag, version_path=path))

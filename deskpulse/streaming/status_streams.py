@@ -153,7 +153,9 @@ def hourly_open_stream(events: DataFrame, lateness: str = "1 hour") -> DataFrame
     """Hourly opened, resolved, closed and reopened events with the net change in open tickets.
 
     Events are deduplicated within the watermark; an hour is final (and
-    emitted) once the watermark passes its end; later events are dropped.
+    emitted) once the watermark passes its end. Spark judges lateness against
+    the watermark of the previous micro-batch, so an event is dropped once it
+    arrives behind a watermark that a completed batch has already reached.
     """
     s = F.lower(strip_whitespace("status"))
     kept = (events.where(F.col("event_time").isNotNull())

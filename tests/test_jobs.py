@@ -138,16 +138,20 @@ def test_daily_flow_stream_counts_each_event_once(spark, odd_dir, scratch):
 def test_hourly_stream_drops_events_behind_the_watermark(spark, scratch):
     landing = os.path.join(scratch, "landing")
     t0 = dt.datetime(2025, 3, 1, 10, 0)
-    first = [(1, "T1", 0, t0, "New", None, t0, None), (2, "T2", 0, t0 + dt.timedelta(hours=5), "New", None, t0, None)]
-    late = [(3, "T3", 0, t0 + dt.timedelta(minutes=5), "New", None, t0, None),
-            (4, "T4", 0, t0 + dt.timedelta(hours=5, minutes=1), "New", None, t0, None)]
-    spark.createDataFrame(first, STATUS_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    spark.createDataFrame(late, STATUS_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b"))
-    # A later event moves the watermark past both hours so they are final and emitted.
-    later = [(5, "T5", 0, t0 + dt.timedelta(hours=10), "New", None, t0, None)]
-    spark.createDataFrame(later, STATUS_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "c"))
+
+    def event(i, at):
+        return (i, f"T{i}", 0, at, "New", None, t0, None)
+
+    files = [
+        [event(1, t0), event(2, t0 + dt.timedelta(hours=5))],        # watermark moves to 14:00
+        [event(3, t0 + dt.timedelta(hours=5, minutes=30))],           # late rows are now judged against 14:00
+        [event(4, t0 + dt.timedelta(minutes=5)), event(5, t0 + dt.timedelta(hours=5, minutes=1))],
+        [event(6, t0 + dt.timedelta(hours=10))],                      # closes both earlier hours
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, STATUS_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))
     hours = status_streams.run_hourly_open(spark, landing + "/*", os.path.join(scratch, "w"), lateness="1 hour",
                                            max_files_per_trigger=1).collect()
     got = {r.hour_start: r.opened for r in hours}
-    assert got[t0] == 1  # the 10:05 event arrived after the watermark passed 11:00 and was dropped
-    assert got[t0 + dt.timedelta(hours=5)] == 2
+    assert got[t0] == 1  # the 10:05 event came after the watermark passed 11:00 and was dropped
+    assert got[t0 + dt.timedelta(hours=5)] == 3
