@@ -61,10 +61,15 @@ def transition_matrix(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
             .orderBy("from_status", "to_status"))
 
 
+def status_stays(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
+    """One row per stay: ticket_id, status and minutes until the ticket's next event."""
+    return consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses)).where(
+        F.col("next_time").isNotNull()).withColumn("minutes", minutes_between("event_time", "next_time"))
+
+
 def time_in_status(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Per status: stays, tickets, total, median and p90 minutes until the ticket's next event."""
-    stays = consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses)).where(
-        F.col("next_time").isNotNull()).withColumn("minutes", minutes_between("event_time", "next_time"))
+    stays = status_stays(log, statuses)
     return (stays.groupBy("status")
             .agg(F.count(F.lit(1)).alias("stays"),
                  F.count_distinct("ticket_id").alias("tickets"),
@@ -75,6 +80,21 @@ def time_in_status(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
             .orderBy("status"))
 
 
+def reopen_flags(log: DataFrame, completed=COMPLETED_STATUSES, backlog=BACKLOG_STATUSES) -> DataFrame:
+    """One row per resolved ticket: ticket_id and whether it was reopened afterwards.
+
+    Repeated deliveries cannot change a minimum or maximum, so no deduplication is needed.
+    """
+    ev = log.where(F.col("event_time").isNotNull()).withColumn("_s", F.lower(strip_whitespace("status")))
+    pos = F.struct(*[F.col(c) for c in _ORDER])
+    done = F.col("_s").isin(*[s.lower() for s in completed])
+    open_again = F.col("_s").isin(*[s.lower() for s in backlog])
+    return (ev.groupBy("ticket_id")
+            .agg(F.min(F.when(done, pos)).alias("first_done"), F.max(F.when(open_again, pos)).alias("last_open"))
+            .where(F.col("first_done").isNotNull())
+            .select("ticket_id", F.coalesce(F.col("last_open") > F.col("first_done"), F.lit(False)).alias("reopened")))
+
+
 def reopen_rate(log: DataFrame, completed=COMPLETED_STATUSES, backlog=BACKLOG_STATUSES) -> DataFrame:
     """resolved_tickets, reopened_tickets, reopen_rate_pct.
 
@@ -82,18 +102,9 @@ def reopen_rate(log: DataFrame, completed=COMPLETED_STATUSES, backlog=BACKLOG_ST
     completed event; comparing the first completed position with the last
     backlog position per ticket needs only a grouped min and max.
     """
-    # Repeated deliveries cannot change a minimum or maximum, so no deduplication is needed.
-    ev = log.where(F.col("event_time").isNotNull()).withColumn("_s", F.lower(strip_whitespace("status")))
-    pos = F.struct(*[F.col(c) for c in _ORDER])
-    done = F.col("_s").isin(*[s.lower() for s in completed])
-    open_again = F.col("_s").isin(*[s.lower() for s in backlog])
-    per_ticket = ev.groupBy("ticket_id").agg(
-        F.min(F.when(done, pos)).alias("first_done"),
-        F.max(F.when(open_again, pos)).alias("last_open"),
-    ).where(F.col("first_done").isNotNull())
-    return per_ticket.agg(
+    return reopen_flags(log, completed, backlog).agg(
         F.count(F.lit(1)).alias("resolved_tickets"),
-        F.count_if(F.col("last_open") > F.col("first_done")).alias("reopened_tickets"),
+        F.count_if("reopened").alias("reopened_tickets"),
     ).select("resolved_tickets", "reopened_tickets",
              round_ratio(F.col("reopened_tickets") * 100, F.col("resolved_tickets")).alias("reopen_rate_pct"))
 

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.rates import percentiles, round_ratio
 from deskpulse.operators import history, kpis, lifecycle, profiling, scorecards, sla_policy
 from deskpulse.operators.cleaning import quality_gate_report
 from deskpulse.plans.warehouse import TicketWarehouse
@@ -48,6 +49,31 @@ def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.time_in_status(tables.read_status_log(spark, tables_dir))
 
 
+def reopen_rate_by_agent_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reopen share of resolved tickets per team, worst first: which queues close tickets too early."""
+    wh = _wh(spark, tables_dir)
+    flags = history.reopen_flags(tables.read_status_log(spark, tables_dir))
+    teams = kpis.with_dimension(wh.fact.select("ticket_id", "agent_group_id"), wh.members, "agent_group",
+                                wh.broadcast_dims)
+    return (flags.join(teams, "ticket_id", "inner").groupBy("agent_group_name")
+            .agg(F.count(F.lit(1)).alias("resolved_tickets"), F.count_if("reopened").alias("reopened_tickets"))
+            .select("agent_group_name", "resolved_tickets", "reopened_tickets",
+                    round_ratio(F.col("reopened_tickets") * 100, F.col("resolved_tickets")).alias("reopen_rate_pct"))
+            .orderBy(F.col("reopen_rate_pct").desc_nulls_last(), "agent_group_name"))
+
+
+def time_in_status_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and p90 minutes spent in each status per priority: where urgent tickets wait."""
+    wh = _wh(spark, tables_dir)
+    stays = history.status_stays(tables.read_status_log(spark, tables_dir))
+    prio = kpis.with_dimension(wh.fact.select("ticket_id", "priority_id"), wh.members, "priority", wh.broadcast_dims)
+    return (stays.join(prio, "ticket_id", "inner").groupBy("priority_name", "status")
+            .agg(F.count(F.lit(1)).alias("stays"), percentiles("minutes", (0.5, 0.9)).alias("_p"))
+            .select("priority_name", "status", "stays", F.col("_p")[0].alias("median_minutes"),
+                    F.col("_p")[1].alias("p90_minutes"))
+            .orderBy("priority_name", "status"))
+
+
 def approx_active_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tickets touched per day."""
     return history.approx_active_tickets_by_day(tables.read_status_log(spark, tables_dir))
