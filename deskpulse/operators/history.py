@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rates import median, percentiles, round_ratio
+from deskpulse.functions.rates import round_ratio
 from deskpulse.functions.rules import BACKLOG_STATUSES, CANONICAL_STATUSES, COMPLETED_STATUSES
 from deskpulse.functions.text import canonical_status, strip_whitespace
 from deskpulse.functions.timecols import minutes_between
+from deskpulse.operators.quantiles import with_percentiles
 
 _ORDER = ("event_time", "seq", "event_id")
 
@@ -52,13 +53,15 @@ def consecutive_pairs(events: DataFrame) -> DataFrame:
 
 def transition_matrix(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """from_status, to_status, transitions, tickets, median_minutes over consecutive events."""
-    pairs = consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses)).where(
-        F.col("next_time").isNotNull())
-    return (pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.count_distinct("ticket_id").alias("tickets"),
-                 median(minutes_between("event_time", "next_time")).alias("median_minutes"))
-            .orderBy("from_status", "to_status"))
+    pairs = (consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses))
+             .where(F.col("next_time").isNotNull())
+             .select("ticket_id", F.col("status").alias("from_status"), F.col("next_status").alias("to_status"),
+                     minutes_between("event_time", "next_time").alias("minutes")))
+    keys = ["from_status", "to_status"]
+    counted = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("transitions"),
+                                       F.count_distinct("ticket_id").alias("tickets"))
+    return (with_percentiles(counted, pairs, keys, "minutes", (0.5,), ["median_minutes"])
+            .select(*keys, "transitions", "tickets", "median_minutes").orderBy(*keys))
 
 
 def status_stays(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
@@ -70,13 +73,11 @@ def status_stays(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
 def time_in_status(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Per status: stays, tickets, total, median and p90 minutes until the ticket's next event."""
     stays = status_stays(log, statuses)
-    return (stays.groupBy("status")
-            .agg(F.count(F.lit(1)).alias("stays"),
-                 F.count_distinct("ticket_id").alias("tickets"),
-                 F.sum("minutes").alias("total_minutes"),
-                 percentiles("minutes", (0.5, 0.9)).alias("_p"))
-            .select("status", "stays", "tickets", "total_minutes",
-                    F.col("_p")[0].alias("median_minutes"), F.col("_p")[1].alias("p90_minutes"))
+    counted = stays.groupBy("status").agg(F.count(F.lit(1)).alias("stays"),
+                                          F.count_distinct("ticket_id").alias("tickets"),
+                                          F.sum("minutes").alias("total_minutes"))
+    return (with_percentiles(counted, stays, ["status"], "minutes", (0.5, 0.9), ["median_minutes", "p90_minutes"])
+            .select("status", "stays", "tickets", "total_minutes", "median_minutes", "p90_minutes")
             .orderBy("status"))
 
 

@@ -12,18 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rates import (
-    exact_mean2,
-    exact_mean2_minutes,
-    flag_pct,
-    median,
-    percentiles,
-    round_ratio,
-    score_pct,
-)
+from deskpulse.functions.rates import exact_mean2, exact_mean2_minutes, flag_pct, round_ratio, score_pct
 from deskpulse.functions.rules import SATISFIED_SCORE
 from deskpulse.functions.timecols import month_start, week_start
 from deskpulse.operators.dimensions import dimension_table
+from deskpulse.operators.quantiles import exact_percentiles, with_percentiles
 
 SLA_FLAGS = {"response": "response_sla_flag_bool", "resolution": "resolution_sla_flag_bool"}
 
@@ -111,7 +104,7 @@ _DURATION_LABEL = {"first_response_minutes": "first_response", "resolution_minut
 
 
 def median_minutes(fact: DataFrame, column: str) -> DataFrame:
-    return fact.agg(median(column).alias(f"median_{column}"))
+    return exact_percentiles(fact, [], column, (0.5,), [f"median_{column}"])
 
 
 def percentiles_by_dimension(fact: DataFrame, members: DataFrame, dim: str, column: str,
@@ -119,12 +112,10 @@ def percentiles_by_dimension(fact: DataFrame, members: DataFrame, dim: str, colu
     """Exact median (and p90) of a duration per member name, fastest median first."""
     name = f"{dim}_name"
     label = _DURATION_LABEL[column]
-    grouped = with_dimension(fact.select(f"{dim}_id", column), members, dim, broadcast).groupBy(name)
-    if with_p90:
-        out = grouped.agg(percentiles(column, (0.5, 0.9)).alias("_p")).select(
-            name, F.col("_p")[0].alias(f"median_{label}_minutes"), F.col("_p")[1].alias(f"p90_{label}_minutes"))
-    else:
-        out = grouped.agg(median(column).alias(f"median_{label}_minutes"))
+    rows = with_dimension(fact.select(f"{dim}_id", column), members, dim, broadcast)
+    qs, names = ((0.5, 0.9), [f"median_{label}_minutes", f"p90_{label}_minutes"]) if with_p90 else \
+        ((0.5,), [f"median_{label}_minutes"])
+    out = exact_percentiles(rows, [name], column, qs, names)
     return out.orderBy(F.col(f"median_{label}_minutes").asc_nulls_last(), F.col(name).asc())
 
 
@@ -174,12 +165,14 @@ def interactions_vs_resolution(fact: DataFrame) -> DataFrame:
 def kpi_snapshot(clean: DataFrame) -> DataFrame:
     """One unrounded summary row of the clean rows; SLA rates use the recalculated flags, 0-1."""
     n = _n()
-    return clean.agg(
+    counts = clean.agg(
         n.alias("tickets_total"),
-        median("first_response_minutes").alias("first_response_median_min"),
-        median("resolution_minutes").alias("resolution_median_min"),
         F.count_if("backlog_flag").alias("backlog_open_tickets"),
         F.avg("satisfaction_score").alias("satisfaction_avg_score"),
         F.when(n > 0, F.count_if("response_sla_met_recalc") / n).alias("response_sla_rate"),
         F.when(n > 0, F.count_if("resolution_sla_met_recalc") / n).alias("resolution_sla_rate"),
     )
+    out = with_percentiles(counts, clean, [], "first_response_minutes", (0.5,), ["first_response_median_min"])
+    out = with_percentiles(out, clean, [], "resolution_minutes", (0.5,), ["resolution_median_min"])
+    return out.select("tickets_total", "first_response_median_min", "resolution_median_min", "backlog_open_tickets",
+                      "satisfaction_avg_score", "response_sla_rate", "resolution_sla_rate")

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from deskpulse.functions.rates import percentiles
 from deskpulse.functions.rules import MISSING_TOKENS
 from deskpulse.functions.text import is_missing, null_if_missing
 from deskpulse.functions.timecols import parse_ticket_time
+from deskpulse.operators.quantiles import with_percentiles
 
 
 def _sql_str(s: str) -> str:
@@ -78,17 +78,12 @@ def value_counts(df: DataFrame, columns=("status", "priority", "survey_results")
 
 def duration_summary(clean: DataFrame, columns=("first_response_minutes", "resolution_minutes")) -> DataFrame:
     """column_name, count, mean, std, min, p25, p50, p75, max for each duration column."""
-    exprs = []
-    for i, c in enumerate(columns):
-        exprs += [
-            F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"std{i}"),
-            F.min(c).alias(f"min{i}"), percentiles(c, (0.25, 0.5, 0.75)).alias(f"q{i}"), F.max(c).alias(f"max{i}"),
-        ]
-    entries = ", ".join(
-        f"{_sql_str(c)}, n{i}, mean{i}, std{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}"
-        for i, c in enumerate(columns))
-    return clean.agg(*exprs).selectExpr(
-        f"stack({len(columns)}, {entries}) as (column_name, count, mean, std, min, p25, p50, p75, max)")
+    long = clean.select(*columns).unpivot([], list(columns), "column_name", "v")
+    stats = long.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    out = with_percentiles(stats, long, ["column_name"], "v", (0.25, 0.5, 0.75), ["p25", "p50", "p75"])
+    return out.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def sla_match_distribution(clean: DataFrame) -> DataFrame:

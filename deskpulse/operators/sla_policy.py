@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rates import percentiles, round_ratio, score_pct
+from deskpulse.functions.rates import round_ratio, score_pct
 from deskpulse.functions.rules import SATISFIED_SCORE
 from deskpulse.functions.timecols import add_minutes, minutes_between
 from deskpulse.operators.kpis import with_dimension
 from deskpulse.operators.lifecycle import completed
+from deskpulse.operators.quantiles import with_percentiles
 
 
 def _with_targets(fact: DataFrame, members: DataFrame, targets: DataFrame, how: str = "left",
@@ -93,9 +94,9 @@ def resolve_to_close(fact: DataFrame, members: DataFrame, dim: str = "priority",
     name = f"{dim}_name"
     rows = with_dimension(rows, members, dim, broadcast).withColumn(
         "m", minutes_between("resolution_time", "close_time"))
-    return (rows.groupBy(name).agg(F.count(F.lit(1)).alias("tickets"), percentiles("m", (0.5, 0.9)).alias("_p"))
-            .select(name, "tickets", F.col("_p")[0].alias("median_minutes"), F.col("_p")[1].alias("p90_minutes"))
-            .orderBy(name))
+    counted = rows.groupBy(name).agg(F.count(F.lit(1)).alias("tickets"))
+    return (with_percentiles(counted, rows, [name], "m", (0.5, 0.9), ["median_minutes", "p90_minutes"])
+            .select(name, "tickets", "median_minutes", "p90_minutes").orderBy(name))
 
 
 def satisfaction_by_sla(fact: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rates import median
 from deskpulse.functions.rules import (
     BACKLOG_STATUSES,
     DIMENSIONS,
@@ -22,6 +21,7 @@ from deskpulse.functions.rules import (
 )
 from deskpulse.functions.text import trim_to_null
 from deskpulse.operators.dimensions import dimension_table
+from deskpulse.operators.quantiles import with_percentiles
 
 
 def _stack(df: DataFrame, names: list[tuple[str, ...]], label_cols: tuple[str, ...], value_col: str) -> DataFrame:
@@ -146,13 +146,13 @@ def reconcile(clean: DataFrame, fact: DataFrame) -> DataFrame:
             den = n if all_rows else F.count(col)
             return F.when(den > 0, F.count_if(cond) * F.lit(100.0) / den)
 
-        return df.agg(
+        counted = df.agg(
             n.cast("double").alias("total_tickets"),
             rate(F.col("response_sla_flag_bool"), "response_sla_flag_bool").alias("response_sla_pct"),
             rate(F.col("resolution_sla_flag_bool"), "resolution_sla_flag_bool").alias("resolution_sla_pct"),
-            median("resolution_minutes").alias("median_resolution_minutes"),
             rate(F.col("satisfaction_score") == SATISFIED_SCORE, "satisfaction_score").alias("satisfied_pct"),
         )
+        return with_percentiles(counted, df, [], "resolution_minutes", (0.5,), ["median_resolution_minutes"])
 
     metrics = ["total_tickets", "response_sla_pct", "resolution_sla_pct",
                "median_resolution_minutes", "satisfied_pct"]

@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rates import percentiles, round_ratio
+from deskpulse.functions.rates import round_ratio
 from deskpulse.operators import history, kpis, lifecycle, profiling, scorecards, sla_policy
 from deskpulse.operators.cleaning import quality_gate_report
+from deskpulse.operators.quantiles import with_percentiles
 from deskpulse.plans.warehouse import TicketWarehouse
 from deskpulse.sources import tables
 
@@ -67,11 +68,11 @@ def time_in_status_by_priority(spark: SparkSession, tables_dir: str) -> DataFram
     wh = _wh(spark, tables_dir)
     stays = history.status_stays(tables.read_status_log(spark, tables_dir))
     prio = kpis.with_dimension(wh.fact.select("ticket_id", "priority_id"), wh.members, "priority", wh.broadcast_dims)
-    return (stays.join(prio, "ticket_id", "inner").groupBy("priority_name", "status")
-            .agg(F.count(F.lit(1)).alias("stays"), percentiles("minutes", (0.5, 0.9)).alias("_p"))
-            .select("priority_name", "status", "stays", F.col("_p")[0].alias("median_minutes"),
-                    F.col("_p")[1].alias("p90_minutes"))
-            .orderBy("priority_name", "status"))
+    rows = stays.join(prio, "ticket_id", "inner")
+    keys = ["priority_name", "status"]
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("stays"))
+    return (with_percentiles(counted, rows, keys, "minutes", (0.5, 0.9), ["median_minutes", "p90_minutes"])
+            .select(*keys, "stays", "median_minutes", "p90_minutes").orderBy(*keys))
 
 
 def approx_active_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
