@@ -12,24 +12,19 @@ from pyspark.sql import functions as F
 from deskpulse.functions.text import col_
 
 # 'yyyy-MM-dd H:mm' or 'yyyy-MM-dd H:mm:ss', hour with one or two digits.
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
 
 
 def parse_ticket_time(c: Column | str) -> Column:
-    """Parse export time text into ``timestamp_ntz``; NULL unless it names a real date and time."""
-    c = col_(c)
+    """Parse export time text into ``timestamp_ntz``; NULL unless it names a real date and time.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TIME_PATTERN, i)
-
-    sec_text = part(6)
-    sec = F.when(sec_text == F.lit(""), F.lit(0)).otherwise(sec_text.cast("int"))
-    made = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), sec,
-    )
-    # make_timestamp rolls second 60 over to the next minute; a real clock never reads it.
-    return F.when(c.rlike(_TIME_PATTERN) & (sec < F.lit(60)), made)
+    The pattern check admits exactly the two export forms; Spark's own cast then
+    rejects impossible dates and clock readings (29 February of a common year,
+    hour 24, second 60). A zone-less cast keeps the value a wall-clock time,
+    whatever the session time zone.
+    """
+    c = col_(c)
+    return F.when(c.rlike(_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

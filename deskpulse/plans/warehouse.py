@@ -36,7 +36,7 @@ class TicketWarehouse:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.read_ticket_export(self.spark, self.tables_dir)
+        return tables.spread_small_input(tables.read_ticket_export(self.spark, self.tables_dir))
 
     @cached_property
     def clean(self) -> DataFrame:

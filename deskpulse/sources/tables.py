@@ -72,6 +72,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small extract can sit in one or two Parquet row groups and would then be
+    cleaned by one or two tasks. Only then is it redistributed round-robin; a
+    large input already has at least one split per core and is left as it is,
+    so no extra shuffle happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ticket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticket_export")
 
