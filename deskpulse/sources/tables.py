@@ -91,7 +91,7 @@ def read_ticket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_status_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ticket_status_log")
+    return spread_small_input(read_table(spark, tables_dir, "ticket_status_log"))
 
 
 def read_sla_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
