@@ -88,15 +88,18 @@ def backlog_history(fact: DataFrame, members: DataFrame, broadcast: bool = True)
     work on one row per day, never on tickets.
     """
     daily = _opened_and_resolved(fact, members, "day", broadcast)
-    bounds = daily.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("period"))
+    # Rows start at the first creation day; a resolution dated earlier still counts in the running total.
+    bounds = daily.agg(F.min("period").alias("lo"), F.max("period").alias("hi"),
+                       F.min(F.when(F.col("opened") > 0, F.col("period"))).alias("first_created"))
+    calendar = bounds.where(F.col("first_created").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("period"), "first_created")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (calendar.join(daily, "period", "left")
-            .select(F.col("period").alias("day"),
+            .select(F.col("period").alias("day"), "first_created",
                     F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
                     F.coalesce("resolved", F.lit(0)).cast("long").alias("resolved"))
             .withColumn("backlog", F.sum(F.col("opened") - F.col("resolved")).over(w).cast("long"))
+            .where(F.col("day") >= F.col("first_created")).drop("first_created")
             .orderBy("day"))
 
 

@@ -79,9 +79,14 @@ def value_counts(df: DataFrame, columns=("status", "priority", "survey_results")
 def duration_summary(clean: DataFrame, columns=("first_response_minutes", "resolution_minutes")) -> DataFrame:
     """column_name, count, mean, std, min, p25, p50, p75, max for each duration column."""
     long = clean.select(*columns).unpivot([], list(columns), "column_name", "v")
-    stats = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
+    # One global aggregate stacked into a row per column, so every column has a row even without data.
+    exprs = []
+    for i, c in enumerate(columns):
+        exprs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"std{i}"),
+                  F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
+    entries = ", ".join(f"{_sql_str(c)}, n{i}, mean{i}, std{i}, min{i}, max{i}" for i, c in enumerate(columns))
+    stats = clean.agg(*exprs).selectExpr(
+        f"stack({len(columns)}, {entries}) as (column_name, count, mean, std, min, max)")
     out = with_percentiles(stats, long, ["column_name"], "v", (0.25, 0.5, 0.75), ["p25", "p50", "p75"])
     return out.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 

@@ -48,7 +48,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, target: str,
     wh = warehouse or TicketWarehouse(spark, tables_dir)
     # The fact is materialised once in the checkpoint folder (not the warehouse), then
     # checked, and only then written.
-    wh.fact = wh.fact.checkpoint(eager=True)
+    wh.fact = wh.shared_fact
     violations = constraint_violations(wh.members, wh.fact).where("violations > 0").collect()
     if violations:
         raise LoadRejected(", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in violations))
@@ -95,7 +95,7 @@ def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_work_dir(spark, "kpi-refresh")
     wh = TicketWarehouse(spark, tables_dir)
-    wh.fact = wh.fact.checkpoint(eager=True)
+    wh.fact = wh.shared_fact
 
     def write(item):
         position, (name, fn) = item

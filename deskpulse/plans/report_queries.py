@@ -208,7 +208,7 @@ def sla_deadline_policy_audit(spark: SparkSession, tables_dir: str) -> DataFrame
 def resolve_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes from resolution to closure per priority, closed tickets only."""
     wh = _wh(spark, tables_dir)
-    return sla_policy.resolve_to_close(wh.fact, wh.members, "priority", wh.broadcast_dims)
+    return sla_policy.resolve_to_close(wh.shared_fact, wh.members, "priority", wh.broadcast_dims)
 
 
 def satisfaction_by_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,25 +221,25 @@ def satisfaction_by_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queue_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core KPIs per agent group."""
     wh = _wh(spark, tables_dir)
-    return scorecards.dimension_scorecard(wh.fact, wh.members, "agent_group", wh.broadcast_dims)
+    return scorecards.dimension_scorecard(wh.shared_fact, wh.members, "agent_group", wh.broadcast_dims)
 
 
 def category_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core KPIs per topic."""
     wh = _wh(spark, tables_dir)
-    return scorecards.dimension_scorecard(wh.fact, wh.members, "topic", wh.broadcast_dims)
+    return scorecards.dimension_scorecard(wh.shared_fact, wh.members, "topic", wh.broadcast_dims)
 
 
 def segment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core KPIs per product group, support level and country."""
     wh = _wh(spark, tables_dir)
-    return scorecards.segment_scorecard(wh.fact, wh.members, wh.broadcast_dims)
+    return scorecards.segment_scorecard(wh.shared_fact, wh.members, wh.broadcast_dims)
 
 
 def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent drill-down within each team."""
     wh = _wh(spark, tables_dir)
-    return scorecards.agent_scorecard(wh.fact, wh.members, wh.broadcast_dims)
+    return scorecards.agent_scorecard(wh.shared_fact, wh.members, wh.broadcast_dims)
 
 
 def weekly_sla_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def weekly_sla_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duration_in_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median response and resolution per priority in hours and days."""
     wh = _wh(spark, tables_dir)
-    return scorecards.duration_in_units(wh.fact, wh.members, "priority", wh.broadcast_dims)
+    return scorecards.duration_in_units(wh.shared_fact, wh.members, "priority", wh.broadcast_dims)
 
 
 # ---- dashboard ------------------------------------------------------------------------------------
@@ -264,7 +264,7 @@ def _long(df: DataFrame, page: str, metric: str, label, value: str) -> DataFrame
 def dashboard_datasets(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """page, metric, label, value: the numbers behind the overview, drivers and data-quality pages."""
     wh = _wh(spark, tables_dir)
-    fact, members, b = wh.fact, wh.members, wh.broadcast_dims
+    fact, members, b = wh.shared_fact, wh.members, wh.broadcast_dims
     cvr = lifecycle.created_vs_resolved(fact, members, "month", b)
     parts = [
         _long(kpis.backlog_count(fact), "overview", "backlog_tickets", None, "backlog_tickets"),

@@ -7,9 +7,9 @@ committed batches, so a stopped run resumes from the last commit and
 reprocessing a committed batch changes nothing. A batch that failed before its
 commit is simply redone. Rows without a ticket id are quarantined per batch.
 
-Each merge is one shuffle by ticket id: the previous version (one row per
-ticket, with its version count) and the batch's candidate rows are ranked
-together, the best row wins and the counts add up. Identical rows within a
+Each merge works by ticket id: the previous version (one row per ticket, with
+its version count) and the batch's candidate rows are ranked together, the
+best row wins and the counts add up. Identical rows within a
 batch count once; rows of different batches always differ in ``batch_id``.
 """
 
@@ -43,11 +43,13 @@ def merge_batch(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
                                       F.lit(1).cast("long").alias("versions"))
     if current is not None:
         candidates = candidates.unionByName(current.select(*SNAPSHOT_COLUMNS))
-    w = _rank_window()
-    total = F.sum("versions").over(Window.partitionBy("ticket_id"))
-    ranked = candidates.withColumn("_rank", F.row_number().over(w)).withColumn("_total", total)
-    return ranked.where("_rank = 1").select(*[F.col("_total").alias("versions") if c == "versions" else F.col(c)
-                                              for c in SNAPSHOT_COLUMNS])
+    # The best row comes from a row_number() = 1 window, which Spark cuts per partition
+    # before the exchange; the version count is a sum that combines map-side. Neither
+    # gathers all rows of a busy ticket in one task.
+    best = (candidates.withColumn("_rank", F.row_number().over(_rank_window()))
+            .where("_rank = 1").drop("_rank", "versions"))
+    totals = candidates.groupBy("ticket_id").agg(F.sum("versions").cast("long").alias("versions"))
+    return best.join(totals, "ticket_id").select(*SNAPSHOT_COLUMNS)
 
 
 def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,

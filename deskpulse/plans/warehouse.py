@@ -70,6 +70,12 @@ class TicketWarehouse:
     def fact(self) -> DataFrame:
         return build_fact(self.clean_with_batch, self.members, broadcast_dims=self.broadcast_dims)
 
+    @cached_property
+    def shared_fact(self) -> DataFrame:
+        """The fact materialised once (reliable checkpoint) for jobs that read it in several passes."""
+        checkpoint_root(self.spark)
+        return self.fact.checkpoint(eager=True)
+
     @cached_property
     def sla_targets(self) -> DataFrame:
         return tables.read_sla_targets(self.spark, self.tables_dir)
@@ -94,3 +100,7 @@ class LoadedWarehouse:
     @property
     def broadcast_dims(self) -> bool:
         return self.member_count <= MAX_BROADCAST_MEMBERS
+
+    @property
+    def shared_fact(self) -> DataFrame:
+        return self.fact

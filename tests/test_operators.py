@@ -161,3 +161,12 @@ def test_group_counts_sum_to_total_and_aging_sums_to_backlog(spark, small_dir):
     assert aged == backlog
     history = lifecycle.backlog_history(wh.fact, wh.members).collect()
     assert history[-1].backlog == sum(r.opened - r.resolved for r in history)
+
+
+def test_duration_summary_keeps_both_rows_without_data(spark):
+    from deskpulse.operators.profiling import duration_summary
+
+    empty = spark.createDataFrame([], "first_response_minutes double, resolution_minutes double")
+    rows = {r.column_name: r for r in duration_summary(empty).collect()}
+    assert set(rows) == {"first_response_minutes", "resolution_minutes"}
+    assert all(r["count"] == 0 and r.p50 is None and r.std is None for r in rows.values())
