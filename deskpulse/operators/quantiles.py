@@ -62,6 +62,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str, qs, n
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     groups = sliced.groupBy(*keys).agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))).alias("_n"))
+    if whole:
+        # A percentile over all rows is one row even when there are no rows.
+        groups = spark.range(1).select(F.lit(0).alias("_all")).join(groups, "_all", "left")
     valued = sliced.where(F.col("_v").isNotNull())
 
     slice_keys = ["_pid", *keys]

@@ -1,16 +1,19 @@
 """Merge ticket extract batches into a current-state table, one row per ticket.
 
-Batches are consumed in ascending ``batch_id``. Each merged batch produces a
-new version of the current table and then a commit record tagged with the
-batch id (see ``VersionedTable``); a run first reads the commit log and skips
-committed batches, so a stopped run resumes from the last commit and
-reprocessing a committed batch changes nothing. A batch that failed before its
-commit is simply redone. Rows without a ticket id are quarantined per batch.
-
-Each merge works by ticket id: the previous version (one row per ticket, with
-its version count) and the batch's candidate rows are ranked together, the
-best row wins and the counts add up. Identical rows within a
-batch count once; rows of different batches always differ in ``batch_id``.
+Batches are consumed in ascending ``batch_id``. Each batch commits only its own
+contribution: the best row per ticket within the batch and its number of
+distinct rows (a *delta*), written to its own folder and then recorded in a
+commit log tagged with the batch id. The current table is the merge of all
+committed deltas; after every ``compact_every`` deltas the merge is written as
+a new base, so reads stay short. Committing a batch therefore costs work in
+proportion to the batch, not to the whole table.
+
+A run first reads the commit log and skips committed batches, so a stopped run
+resumes from the last commit and reprocessing a committed batch changes
+nothing; a batch that failed before its commit is simply redone (its delta
+folder is overwritten). Rows without a ticket id are quarantined per batch.
+Merging is associative: the best row is chosen by extraction time and the
+counts add up, so deltas can be merged in any grouping.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from deskpulse.sources.versioned_table import VersionedTable
 
 SNAPSHOT_COLUMNS = RAW_TEXT_COLUMNS + ("batch_id", "extracted_at", "versions")
 
+
 def _rank_window() -> Window:
     order = [F.col("extracted_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
              F.col("agent_name").asc_nulls_first(), F.col("batch_id").desc()]
@@ -34,35 +38,73 @@ def _rank_window() -> Window:
     return Window.partitionBy("ticket_id").orderBy(*order)
 
 
-def merge_batch(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """The next current table from the previous one and one batch's valid rows."""
-    key = trim_to_null("ticket_id")
-    distinct_rows = batch_rows.dropDuplicates()
-    candidates = distinct_rows.select(key.alias("ticket_id"), *[c for c in SNAPSHOT_COLUMNS
-                                                              if c not in ("ticket_id", "versions")],
-                                      F.lit(1).cast("long").alias("versions"))
-    if current is not None:
-        candidates = candidates.unionByName(current.select(*SNAPSHOT_COLUMNS))
-    # The best row comes from a row_number() = 1 window, which Spark cuts per partition
-    # before the exchange; the version count is a sum that combines map-side. Neither
-    # gathers all rows of a busy ticket in one task.
+def merge_candidates(candidates: DataFrame) -> DataFrame:
+    """One row per ticket: the best candidate row and the summed version count.
+
+    The best row comes from a row_number() = 1 window, which Spark cuts per
+    partition before the exchange; the count is a sum that combines map-side.
+    Neither gathers all rows of a busy ticket in one task.
+    """
     best = (candidates.withColumn("_rank", F.row_number().over(_rank_window()))
             .where("_rank = 1").drop("_rank", "versions"))
     totals = candidates.groupBy("ticket_id").agg(F.sum("versions").cast("long").alias("versions"))
     return best.join(totals, "ticket_id").select(*SNAPSHOT_COLUMNS)
 
 
+def batch_delta(batch_rows: DataFrame) -> DataFrame:
+    """A batch's contribution: per ticket, its best row and the number of distinct rows."""
+    key = trim_to_null("ticket_id")
+    candidates = batch_rows.dropDuplicates().select(
+        key.alias("ticket_id"), *[c for c in SNAPSHOT_COLUMNS if c not in ("ticket_id", "versions")],
+        F.lit(1).cast("long").alias("versions"))
+    return merge_candidates(candidates)
+
+
+class SnapshotStore:
+    """Committed deltas and compacted bases of the current-state table."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 16):
+        self.spark = spark
+        self.state_dir = state_dir
+        self.deltas = VersionedTable(spark, os.path.join(state_dir, "deltas"))
+        self.bases = VersionedTable(spark, os.path.join(state_dir, "bases"))
+        self.compact_every = compact_every
+
+    def _pending_delta_paths(self) -> list[str]:
+        """Delta folders committed after the latest base."""
+        base_upto = max((r.tag for r in self.bases.entries()), default=0)
+        return [r.version_path for r in self.deltas.entries() if r.commit_seq > base_upto]
+
+    def current(self) -> DataFrame | None:
+        parts = [self.spark.read.parquet(p).select(*SNAPSHOT_COLUMNS) for p in self._pending_delta_paths()]
+        base = self.bases.latest()
+        if base is not None:
+            parts.insert(0, base.select(*SNAPSHOT_COLUMNS))
+        if not parts:
+            return None
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        return merge_candidates(merged)
+
+    def commit_batch(self, batch_id: int, batch_rows: DataFrame) -> None:
+        self.deltas.commit(batch_delta(batch_rows), batch_id)
+        if len(self._pending_delta_paths()) >= self.compact_every:
+            # The base records how far into the delta log it reaches.
+            self.bases.commit(self.current(), self.deltas.last_commit().commit_seq)
+
+
 def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,
-                           max_batches: int | None = None) -> DataFrame:
+                           max_batches: int | None = None, compact_every: int = 16) -> DataFrame:
     """Merge every uncommitted batch of ``raw`` (at most ``max_batches``) and return the current table.
 
-    The list of batch ids (one per extract) and the commit log are the only
+    The list of batch ids (one per extract) and the commit logs are the only
     things collected to the driver. A batch that arrives after higher ids were
     merged is still merged correctly: the best row is chosen by extraction
     time, not by the order of merging.
     """
-    table = VersionedTable(spark, os.path.join(state_dir, "current"))
-    done = table.committed_tags()
+    store = SnapshotStore(spark, state_dir, compact_every)
+    done = store.deltas.committed_tags()
     pending = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect() if r.batch_id not in done)
     if max_batches is not None:
         pending = pending[:max_batches]
@@ -73,10 +115,9 @@ def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(os.path.join(state_dir, "quarantine")))
     for batch_id in pending:
-        rows = raw.where(F.col("batch_id") == F.lit(batch_id))
-        table.commit(merge_batch(table.latest(), rows.where(valid)), batch_id)
-    current = table.latest()
+        store.commit_batch(batch_id, raw.where((F.col("batch_id") == F.lit(batch_id)) & valid))
+    current = store.current()
     if current is None:
         empty = raw.select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at").withColumn("versions", F.lit(0).cast("long"))
         return spark.createDataFrame([], empty.schema)
-    return current.select(*SNAPSHOT_COLUMNS)
+    return current

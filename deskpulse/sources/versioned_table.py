@@ -39,28 +39,28 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _entries(self) -> list:
+    def entries(self) -> list:
         if self._log is None:
             self._log = sorted(self.commits().collect(), key=lambda r: r.commit_seq)
         return self._log
 
     def committed_tags(self) -> set[int]:
-        return {r.tag for r in self._entries()}
+        return {r.tag for r in self.entries()}
 
-    def _last(self):
-        entries = self._entries()
+    def last_commit(self):
+        entries = self.entries()
         return entries[-1] if entries else None
 
     def latest(self) -> DataFrame | None:
-        last = self._last()
+        last = self.last_commit()
         return self.spark.read.parquet(last.version_path) if last else None
 
     def commit(self, df: DataFrame, tag: int) -> None:
         """Write ``df`` as the next version and commit it under ``tag``."""
-        last = self._last()
+        last = self.last_commit()
         seq = (last.commit_seq if last else 0) + 1
         path = os.path.join(self.root, "versions", f"v={seq}")
         df.write.mode("overwrite").parquet(path)
         record = self.spark.createDataFrame([(seq, tag, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commits_dir)
-        self._entries().append(Row(commit_seq=seq, tag=tag, version_path=path))
+        self.entries().append(Row(commit_seq=seq, tag=tag, version_path=path))
