@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.session import checkpoint_root
+from deskpulse.session import materialize
 
 # Largest target-rank table (groups times percentiles) broadcast to the rank join.
 MAX_BROADCAST_TARGETS = 1_000_000
@@ -56,11 +56,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str, qs, n
     counts = (df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
-    # Fixing the partition of every (group, value) once keeps the slices stable for all later steps.
-    sliced = (counts.repartitionByRange(p, *keys, "_v")
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    # Writing the slice number of every (group, value) once keeps the slices stable for all later steps.
+    sliced = materialize(counts.repartitionByRange(p, *keys, "_v").withColumn("_pid", F.spark_partition_id()),
+                         "percentile-slices")
     groups = sliced.groupBy(*keys).agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))).alias("_n"))
     if whole:
         # A percentile over all rows is one row even when there are no rows.

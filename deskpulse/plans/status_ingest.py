@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from deskpulse.functions.rules import CANONICAL_STATUSES
 from deskpulse.functions.text import canonical_status, trim_to_null
-from deskpulse.session import checkpoint_root
+from deskpulse.session import materialize
 
 EVENT_COLUMNS = ("event_id", "ticket_id", "seq", "event_time", "status", "changed_by", "logged_at",
                  "comment", "event_date", "is_orphan")
@@ -48,20 +48,19 @@ def clean_events(classified: DataFrame, export: DataFrame) -> DataFrame:
 def _merge_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part_col: str, key_cols) -> None:
     """Rewrite the partitions ``new_rows`` touches with stored plus new rows, deduplicated.
 
-    New rows are materialised once (reliable checkpoint): the touched partition
-    values are read from that copy, and it also cuts the lineage to the stored
-    files before they are overwritten. Rows are range-partitioned by
+    New rows are materialised once (in the checkpoint folder): the touched
+    partition values are read from that copy, and it also cuts the lineage to
+    the stored files before they are overwritten. Rows are range-partitioned by
     (partition value, key) for the write, so a very busy day is split over
     several tasks while each task writes files for only a few days.
     """
-    checkpoint_root(spark)
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = materialize(new_rows, "new-rows")
     touched = [r[0] for r in new_rows.select(part_col).distinct().collect()]
     merged = new_rows
     try:
         stored = spark.read.parquet(path).where(F.col(part_col).isin(*touched))
         merged = merged.unionByName(stored.select(*new_rows.columns)).dropDuplicates(list(key_cols))
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged, "merged-rows")
     except AnalysisException:
         merged = merged.dropDuplicates(list(key_cols))
     order = [part_col] + [k for k in key_cols if k != part_col][:1]

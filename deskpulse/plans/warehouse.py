@@ -19,7 +19,7 @@ from deskpulse.functions.rules import DIMENSION_NAMES
 from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
 from deskpulse.operators.fact import build_fact
-from deskpulse.session import checkpoint_root
+from deskpulse.session import materialize
 from deskpulse.sources import tables
 
 # Most dimension members a broadcast join may ship to every executor. Past it the
@@ -55,9 +55,8 @@ class TicketWarehouse:
     @cached_property
     def members(self) -> DataFrame:
         """Upserted members, materialised and counted once."""
-        checkpoint_root(self.spark)
         upserted = upsert_members(self.existing_members, candidate_members(self.clean))
-        materialised = upserted.checkpoint(eager=True)
+        materialised = materialize(upserted, "members")
         self.member_count = materialised.count()
         return materialised
 
@@ -72,9 +71,8 @@ class TicketWarehouse:
 
     @cached_property
     def shared_fact(self) -> DataFrame:
-        """The fact materialised once (reliable checkpoint) for jobs that read it in several passes."""
-        checkpoint_root(self.spark)
-        return self.fact.checkpoint(eager=True)
+        """The fact materialised once (in the checkpoint folder) for jobs that read it in several passes."""
+        return materialize(self.fact, "fact")
 
     @cached_property
     def sla_targets(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -45,3 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run of a job, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "deskpulse", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    only once and keeps it columnar, so later passes read just the columns
+    they need. The folder lives in the shared checkpoint storage, so losing an
+    executor loses nothing.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
