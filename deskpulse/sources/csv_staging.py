@@ -1,4 +1,4 @@
-"""CSV hand-off of clean rows to the warehouse load.
+"""CSV sources and sinks: raw exports, and the hand-off of clean rows to the warehouse load.
 
 The clean rows are rendered as text by Spark expressions first (times as
 'yyyy-MM-dd HH:mm:ss', doubles as plain shortest decimals, booleans as
@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from deskpulse.functions.rules import MISSING_TOKENS
+from deskpulse.functions.text import null_if_missing
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -84,3 +87,71 @@ def read_staging(spark: SparkSession, path: str, columns) -> DataFrame:
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
             .option("nullValue", _READ_NULL_MARKER).csv(path))
+
+
+def normalise_header(name: str) -> str:
+    """Export header to column name: surrounding spaces removed, lower case, inner spaces as '_'."""
+    return "_".join(name.strip().lower().split(" "))
+
+
+def read_raw_tickets_csv(spark: SparkSession, path: str, missing_tokens=None) -> DataFrame:
+    """Read a raw ticket export written as CSV with a header, every column as text.
+
+    Header names are normalised (``" Ticket ID "`` becomes ``ticket_id``),
+    doubled quotes are unescaped, malformed rows fail the read, and empty fields
+    or missing-value tokens become NULL. A missing file is an error.
+    """
+    tokens = MISSING_TOKENS if missing_tokens is None else missing_tokens
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .option("mode", "FAILFAST").option("multiLine", "true")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("inferSchema", "false").csv(path))
+    names = [normalise_header(c) for c in raw.columns]
+    renamed = raw.toDF(*names)
+    return renamed.select(*[null_if_missing(c, tokens).alias(c) for c in names])
+
+
+class StagingCastError(ValueError):
+    """Raised when staging text does not cast to its warehouse type; carries the counts per column."""
+
+    def __init__(self, failures: dict[str, int]):
+        self.failures = failures
+        super().__init__("staging values that do not cast: " + ", ".join(f"{k}={v}" for k, v in failures.items()))
+
+
+# Warehouse types of the staged clean columns; the other staged columns stay text.
+STAGING_TYPES = {
+    "created_time": "timestamp_ntz", "expected_sla_to_resolve": "timestamp_ntz",
+    "expected_sla_to_first_response": "timestamp_ntz", "first_response_time": "timestamp_ntz",
+    "resolution_time": "timestamp_ntz", "close_time": "timestamp_ntz",
+    "first_response_minutes": "double", "resolution_minutes": "double", "latitude": "double",
+    "longitude": "double", "response_sla_flag_bool": "boolean", "resolution_sla_flag_bool": "boolean",
+    "backlog_flag": "boolean", "satisfaction_score": "int", "agent_interactions": "int",
+}
+
+
+def typed_staging(stg: DataFrame, types: dict[str, str] = STAGING_TYPES) -> tuple[DataFrame, DataFrame]:
+    """Staging text to typed columns: trimmed, blank as NULL, then cast.
+
+    Returns the typed rows and a one-row frame counting, per typed column, the
+    values that were not blank but did not cast (``check_staging_casts`` raises
+    on any). Text columns are only trimmed.
+    """
+    typed, failures = [], []
+    for c in stg.columns:
+        text = F.when(F.trim(F.col(c)) != F.lit(""), F.trim(F.col(c)))
+        if c in types:
+            cast = text.try_cast(types[c])
+            typed.append(cast.alias(c))
+            failures.append(F.count_if(text.isNotNull() & cast.isNull()).alias(c))
+        else:
+            typed.append(text.alias(c))
+    return stg.select(*typed), stg.agg(*failures)
+
+
+def check_staging_casts(failure_counts: DataFrame) -> None:
+    """Raise ``StagingCastError`` when any staged value failed its cast."""
+    row = failure_counts.first().asDict()
+    bad = {k: v for k, v in row.items() if v}
+    if bad:
+        raise StagingCastError(bad)

@@ -155,3 +155,31 @@ def test_hourly_stream_drops_events_behind_the_watermark(spark, scratch):
     got = {r.hour_start: r.opened for r in hours}
     assert got[t0] == 1  # the 10:05 event came after the watermark passed 11:00 and was dropped
     assert got[t0 + dt.timedelta(hours=5)] == 3
+
+
+def test_raw_csv_reader_normalises_headers_and_missing_values(spark, scratch):
+    from deskpulse.sources.csv_staging import read_raw_tickets_csv
+
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up export rows for the test.
+        fh.write(' Ticket ID ,Status,Agent Name\n')
+        fh.write('REQ-1,NA,"x ""y"""\n')
+        fh.write('REQ-2,None,\n')
+        fh.write('REQ-3, NA ,Zoë\n')
+    rows = read_raw_tickets_csv(spark, path).collect()
+    assert list(rows[0].asDict()) == ["ticket_id", "status", "agent_name"]
+    got = [(r.ticket_id, r.status, r.agent_name) for r in rows]
+    assert got == [("REQ-1", None, 'x "y"'), ("REQ-2", None, None), ("REQ-3", " NA ", "Zoë")]
+
+
+def test_typed_staging_casts_and_counts_bad_text(spark):
+    from deskpulse.sources.csv_staging import StagingCastError, check_staging_casts, typed_staging
+
+    stg = spark.createDataFrame([("  ", " Open ", "2.0"), ("3", "Closed", "x"), (None, "New", "1.5")],
+                                "agent_interactions string, status string, latitude string")
+    typed, failures = typed_staging(stg)
+    assert [tuple(r) for r in typed.collect()] == [(None, "Open", 2.0), (3, "Closed", None), (None, "New", 1.5)]
+    with pytest.raises(StagingCastError) as err:
+        check_staging_casts(failures)
+    assert err.value.failures == {"latitude": 1}
