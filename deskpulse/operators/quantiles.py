@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from deskpulse.session import materialize
 
 # Largest target-rank table (groups times percentiles) broadcast to the rank join.
-MAX_BROADCAST_TARGETS = 1_000_000
+MAX_BROADCAST_TARGETS = 200_000
 
 
 def _null_safe_on(keys: list[str], prefix: str) -> Column:

@@ -44,7 +44,7 @@ def _count_rows(df: DataFrame, label: str, label_col: str, value_col: str) -> Da
 
 
 def constraint_violations(members: DataFrame, fact: DataFrame, dimensions=DIMENSIONS,
-                          text_limits=FACT_TEXT_LIMITS) -> DataFrame:
+                          text_limits=FACT_TEXT_LIMITS, broadcast: bool = True) -> DataFrame:
     """table_name, constraint_name, violations for the six dimensions and the fact.
 
     Unique constraints count values occurring more than once; the others count rows.
@@ -69,7 +69,8 @@ def constraint_violations(members: DataFrame, fact: DataFrame, dimensions=DIMENS
     probe = fact
     for dim, _, _ in dimensions:
         ids = dimension_table(members, dim).select(F.col(f"{dim}_id").alias(f"_{dim}_known")).distinct()
-        probe = probe.join(F.broadcast(ids), probe[f"{dim}_id"] == ids[f"_{dim}_known"], "left")
+        ids = F.broadcast(ids) if broadcast else ids
+        probe = probe.join(ids, probe[f"{dim}_id"] == ids[f"_{dim}_known"], "left")
     checks = [
         ("pk_not_null", F.count_if(F.col("ticket_id").isNull())),
         ("created_not_null", F.count_if(F.col("created_time").isNull())),
@@ -90,7 +91,7 @@ def constraint_violations(members: DataFrame, fact: DataFrame, dimensions=DIMENS
 
 def quality_suite(fact: DataFrame, members: DataFrame, raw: DataFrame,
                   expected_sizes=EXPECTED_DIMENSION_SIZES, backlog_statuses=BACKLOG_STATUSES,
-                  dimensions=DIMENSIONS) -> DataFrame:
+                  dimensions=DIMENSIONS, broadcast: bool = True) -> DataFrame:
     """check_name, actual, expected, passed for the loaded warehouse.
 
     The expected fact size is the number of distinct space-trimmed, non-empty
@@ -99,7 +100,7 @@ def quality_suite(fact: DataFrame, members: DataFrame, raw: DataFrame,
     probe = fact
     for dim, _, _ in dimensions:
         t = dimension_table(members, dim).dropDuplicates([f"{dim}_id"])
-        probe = probe.join(F.broadcast(t), f"{dim}_id", "left")
+        probe = probe.join(F.broadcast(t) if broadcast else t, f"{dim}_id", "left")
     in_backlog = F.col("status_name").isin(*backlog_statuses)
     checks = [
         ("null_keys", F.count_if(F.col("ticket_id").isNull())),

@@ -49,7 +49,8 @@ def load_warehouse(spark: SparkSession, tables_dir: str, target: str,
     # The fact is materialised once in the checkpoint folder (not the warehouse), then
     # checked, and only then written.
     wh.fact = wh.shared_fact
-    violations = constraint_violations(wh.members, wh.fact).where("violations > 0").collect()
+    violations = (constraint_violations(wh.members, wh.fact, broadcast=wh.broadcast_dims)
+                  .where("violations > 0").collect())
     if violations:
         raise LoadRejected(", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in violations))
     paths = {}

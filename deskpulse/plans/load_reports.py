@@ -37,13 +37,13 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, uniqueness, not-null, foreign-key and length violations before a load."""
     wh = TicketWarehouse(spark, tables_dir)
-    return constraint_violations(wh.members, wh.shared_fact)
+    return constraint_violations(wh.members, wh.shared_fact, broadcast=wh.broadcast_dims)
 
 
 def warehouse_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual against expected values of the warehouse data-quality checks."""
     wh = TicketWarehouse(spark, tables_dir)
-    return quality_suite(wh.shared_fact, wh.members, wh.raw)
+    return quality_suite(wh.shared_fact, wh.members, wh.raw, broadcast=wh.broadcast_dims)
 
 
 def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from deskpulse.sources import tables
 
 # Most dimension members a broadcast join may ship to every executor. Past it the
 # joins fall back to shuffles; real dimensions hold a handful of members.
-MAX_BROADCAST_MEMBERS = 1_000_000
+MAX_BROADCAST_MEMBERS = 200_000
 
 
 class TicketWarehouse:
