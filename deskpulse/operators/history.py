@@ -140,3 +140,36 @@ def approx_quantiles_by(fact: DataFrame, key: str, column: str, qs=(0.5, 0.9), a
     return (fact.groupBy(key)
             .agg(F.count(F.lit(1)).alias("tickets"),
                  F.percentile_approx(column, list(qs), accuracy).alias("_q")))
+
+
+def backlog_by_day_from_history(log: DataFrame, statuses=CANONICAL_STATUSES, backlog=BACKLOG_STATUSES) -> DataFrame:
+    """day, backlog_tickets: tickets whose status at the end of each day is a backlog status.
+
+    A ticket's status at the end of a day is that of its last event before
+    midnight. Each stay in a backlog status adds +1 on its first day and -1 on
+    the first day whose end it no longer covers; a running sum over the days
+    gives the count. Only day markers are aggregated, so the cost follows the
+    number of stays, not stays times days. Days run from the first to the last
+    event date.
+    """
+    ev = with_canonical_status(unique_events_by_ticket(log), statuses)
+    stays = consecutive_pairs(ev).where(F.col("status").isin(*backlog))
+    start = F.to_date("event_time")
+    # The stay covers the end of day d while the next event is not before the midnight after d,
+    # so the first day it no longer covers is the date of the next event.
+    stop = F.to_date("next_time")
+    marks = stays.select(F.explode(F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("delta")),
+        F.when(F.col("next_time").isNotNull(), F.struct(stop.alias("day"), F.lit(-1).alias("delta"))),
+    )).alias("m")).where(F.col("m").isNotNull()).select("m.*")
+    daily = marks.groupBy("day").agg(F.sum("delta").alias("delta"))
+    bounds = (log.where(F.col("event_time").isNotNull())
+              .agg(F.min(F.to_date("event_time")).alias("lo"), F.max(F.to_date("event_time")).alias("hi")))
+    calendar = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Markers after the last event day cannot change a day in the calendar; earlier ones all count.
+    return (calendar.join(daily, "day", "full_outer")
+            .withColumn("backlog_tickets", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("long"))
+            .join(calendar.select(F.col("day").alias("_d")), F.col("day") == F.col("_d"), "left_semi")
+            .select("day", "backlog_tickets").orderBy("day"))

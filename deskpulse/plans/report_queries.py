@@ -75,6 +75,11 @@ def time_in_status_by_priority(spark: SparkSession, tables_dir: str) -> DataFram
             .select(*keys, "stays", "median_minutes", "p90_minutes").orderBy(*keys))
 
 
+def backlog_by_day_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day backlog for every day, from the status history rather than creation and resolution times."""
+    return history.backlog_by_day_from_history(tables.read_status_log(spark, tables_dir))
+
+
 def approx_active_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tickets touched per day."""
     return history.approx_active_tickets_by_day(tables.read_status_log(spark, tables_dir))

@@ -170,3 +170,21 @@ def test_duration_summary_keeps_both_rows_without_data(spark):
     rows = {r.column_name: r for r in duration_summary(empty).collect()}
     assert set(rows) == {"first_response_minutes", "resolution_minutes"}
     assert all(r["count"] == 0 and r.p50 is None and r.std is None for r in rows.values())
+
+
+def test_backlog_from_history_counts_end_of_day_status(spark):
+    from deskpulse.operators.history import backlog_by_day_from_history
+    from deskpulse.sources.tables import STATUS_LOG_SCHEMA
+
+    d = dt.datetime
+    events = [
+        (1, "A", 0, d(2025, 3, 1, 9), "New", None, d(2025, 3, 1, 9), None),
+        (2, "A", 1, d(2025, 3, 2, 0, 0), "Resolved", None, d(2025, 3, 2), None),  # exactly at midnight
+        (3, "B", 0, d(2025, 3, 1, 10), "Open", None, d(2025, 3, 1, 10), None),
+        (3, "B", 0, d(2025, 3, 1, 10), "Open", None, d(2025, 3, 1, 10), None),  # repeated delivery
+        (4, "B", 1, d(2025, 3, 3, 8), " closed ", None, d(2025, 3, 3, 8), None),
+        (5, "C", 0, d(2025, 3, 3, 23, 59), "New", None, d(2025, 3, 4), None),
+    ]
+    got = {r.day: r.backlog_tickets for r in backlog_by_day_from_history(
+        spark.createDataFrame(events, STATUS_LOG_SCHEMA)).collect()}
+    assert got == {dt.date(2025, 3, 1): 2, dt.date(2025, 3, 2): 1, dt.date(2025, 3, 3): 1}
