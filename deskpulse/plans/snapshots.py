@@ -2,8 +2,9 @@
 
 Batches are consumed in ascending ``batch_id``. Each batch commits only its own
 contribution: the best row per ticket within the batch and its number of
-distinct rows (a *delta*), written to its own folder and then recorded in a
-commit log tagged with the batch id. The current table is the merge of all
+distinct rows (a *delta*). The deltas of all pending batches are prepared in
+one job, each in its own folder, and then committed one batch at a time, in
+order, to a commit log tagged with the batch id. The current table is the merge of all
 committed deltas; after every ``compact_every`` deltas the merge is written as
 a new base, so reads stay short. Committing a batch therefore costs work in
 proportion to the batch, not to the whole table.
@@ -31,11 +32,15 @@ SNAPSHOT_COLUMNS = RAW_TEXT_COLUMNS + ("batch_id", "extracted_at", "versions")
 
 
 def _rank_window() -> Window:
+    return Window.partitionBy("ticket_id").orderBy(*_rank_order())
+
+
+def _rank_order() -> list:
     order = [F.col("extracted_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
              F.col("agent_name").asc_nulls_first(), F.col("batch_id").desc()]
     # Rows still tied are ordered by every other column in export order, NULLs first.
     order += [F.col(c).asc_nulls_first() for c in RAW_TEXT_COLUMNS if c not in ("ticket_id", "status", "agent_name")]
-    return Window.partitionBy("ticket_id").orderBy(*order)
+    return order
 
 
 def merge_candidates(candidates: DataFrame) -> DataFrame:
@@ -51,13 +56,26 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     return best.join(totals, "ticket_id").select(*SNAPSHOT_COLUMNS)
 
 
-def batch_delta(batch_rows: DataFrame) -> DataFrame:
-    """A batch's contribution: per ticket, its best row and the number of distinct rows."""
+def store_schema(raw: DataFrame):
+    """Schema of the current-state table for a raw extract."""
+    return raw.select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at").withColumn(
+        "versions", F.lit(0).cast("long")).schema
+
+
+def batch_deltas(rows: DataFrame) -> DataFrame:
+    """Per batch and ticket: the best row and the number of distinct rows of that batch.
+
+    Rows of different batches never meet: both the ranking window and the count
+    are keyed by (batch_id, ticket_id), so many batches are prepared in one job.
+    """
     key = trim_to_null("ticket_id")
-    candidates = batch_rows.dropDuplicates().select(
+    candidates = rows.dropDuplicates().select(
         key.alias("ticket_id"), *[c for c in SNAPSHOT_COLUMNS if c not in ("ticket_id", "versions")],
         F.lit(1).cast("long").alias("versions"))
-    return merge_candidates(candidates)
+    w = Window.partitionBy("batch_id", "ticket_id").orderBy(*_rank_order())
+    best = candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "versions")
+    totals = candidates.groupBy("batch_id", "ticket_id").agg(F.sum("versions").cast("long").alias("versions"))
+    return best.join(totals, ["batch_id", "ticket_id"]).select(*SNAPSHOT_COLUMNS)
 
 
 class SnapshotStore:
@@ -87,8 +105,17 @@ class SnapshotStore:
             merged = merged.unionByName(part)
         return merge_candidates(merged)
 
-    def commit_batch(self, batch_id: int, batch_rows: DataFrame) -> None:
-        self.deltas.commit(batch_delta(batch_rows), batch_id)
+    def commit_batch(self, batch_id: int, delta: DataFrame) -> None:
+        """Commit a batch from its delta rows (per ticket: best row and distinct-row count)."""
+        self.deltas.commit(delta, batch_id)
+        self._compact_if_due()
+
+    def commit_prepared(self, batch_id: int, path: str) -> None:
+        """Commit a batch whose delta is already written at ``path``."""
+        self.deltas.commit_path(path, batch_id)
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
         if len(self._pending_delta_paths()) >= self.compact_every:
             # The base records how far into the delta log it reaches.
             self.bases.commit(self.current(), self.deltas.last_commit().commit_seq)
@@ -114,10 +141,24 @@ def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,
         (raw.where(F.col("batch_id").isin(*pending) & (~valid | F.col("ticket_id").isNull()))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(os.path.join(state_dir, "quarantine")))
-    for batch_id in pending:
-        store.commit_batch(batch_id, raw.where((F.col("batch_id") == F.lit(batch_id)) & valid))
+    if pending:
+        # Every pending batch's delta is prepared in one job; the deltas only become part of the
+        # table when committed, one batch at a time and in batch order.
+        prepared = os.path.join(state_dir, "prepared")
+        (batch_deltas(raw.where(F.col("batch_id").isin(*pending) & valid))
+         .withColumn("_batch", F.col("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
+         .parquet(prepared))
+        written = {r[0] for r in spark.read.parquet(prepared).select("_batch").distinct().collect()}
+        empty = None
+        for batch_id in pending:
+            if batch_id in written:
+                store.commit_prepared(batch_id, os.path.join(prepared, f"_batch={batch_id}"))
+            else:
+                # A batch whose rows were all quarantined still commits, with an empty delta.
+                empty = empty or spark.createDataFrame([], store_schema(raw))
+                store.commit_batch(batch_id, empty)
     current = store.current()
     if current is None:
-        empty = raw.select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at").withColumn("versions", F.lit(0).cast("long"))
-        return spark.createDataFrame([], empty.schema)
+        return spark.createDataFrame([], store_schema(raw))
     return current

@@ -61,6 +61,14 @@ class VersionedTable:
         seq = (last.commit_seq if last else 0) + 1
         path = os.path.join(self.root, "versions", f"v={seq}")
         df.write.mode("overwrite").parquet(path)
+        self._record(seq, tag, path)
+
+    def commit_path(self, path: str, tag: int) -> None:
+        """Commit an already written folder under ``tag``."""
+        last = self.last_commit()
+        self._record((last.commit_seq if last else 0) + 1, tag, path)
+
+    def _record(self, seq: int, tag: int, path: str) -> None:
         record = self.spark.createDataFrame([(seq, tag, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commits_dir)
         self.entries().append(Row(commit_seq=seq, tag=tag, version_path=path))

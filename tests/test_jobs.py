@@ -183,3 +183,13 @@ def test_typed_staging_casts_and_counts_bad_text(spark):
     with pytest.raises(StagingCastError) as err:
         check_staging_casts(failures)
     assert err.value.failures == {"latitude": 1}
+
+
+def test_snapshot_batch_without_valid_rows_still_commits(spark, scratch):
+    from tests_support_rows import raw_export_rows
+
+    raw = raw_export_rows(spark, [("T-1", 20250106), ("  ", 20250113), ("T-1", 20250120)])
+    merged = snapshots.merge_ticket_snapshots(spark, raw, scratch)
+    assert [(r.ticket_id, r.batch_id, r.versions) for r in merged.collect()] == [("T-1", 20250120, 2)]
+    store = snapshots.SnapshotStore(spark, scratch)
+    assert store.deltas.committed_tags() == {20250106, 20250113, 20250120}
