@@ -32,6 +32,11 @@ def column_overview(df: DataFrame) -> DataFrame:
     ).select(F.col("position").cast("int"), "column_name", "dtype", "row_count").orderBy("position")
 
 
+def table_preview(df: DataFrame, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of a table, for a glance at its raw text; the limit is the feature."""
+    return df.limit(rows)
+
+
 def null_counts(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """column_name, null_count: missing values per column (tokens count for text), most first."""
     exprs = []
