@@ -84,3 +84,20 @@ def test_fact_from_a_loaded_warehouse_prunes_columns(spark, small_dir, scratch):
     df = kpis.volume_by_period(loaded.fact.where(F.col("backlog_flag")), "day")
     scans = [line for line in plan_text(df).splitlines() if "FileScan" in line]
     assert scans and all("ticket_id" not in line for line in scans)
+
+
+def test_results_do_not_depend_on_partitions_or_time_zone(spark, odd_dir):
+    from compare import diff_rows
+
+    jobs = (kpi_reports.volume_by_week, kpi_reports.resolution_percentiles_by_priority,
+            report_queries.backlog_history, report_queries.time_in_status)
+    baseline = [job(spark, odd_dir).collect() for job in jobs]
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [job(spark, odd_dir).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(baseline, other):
+        assert not diff_rows(a, b, ordered=True)
