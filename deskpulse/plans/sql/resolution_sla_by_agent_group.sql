@@ -1,2 +1,5 @@
 -- resolution_sla_by_agent_group: reference query over the views of ticket_warehouse.sql.
-SELECT agent_group_name, CASE WHEN count(resolution_sla_flag_bool) > 0 THEN CAST((20000 * CAST(count_if(resolution_sla_flag_bool) AS HUGEINT) + count(resolution_sla_flag_bool)) // (2 * CAST(count(resolution_sla_flag_bool) AS HUGEINT)) AS DOUBLE) / 100 END AS resolution_sla_compliance_pct FROM named  GROUP BY agent_group_name ORDER BY resolution_sla_compliance_pct ASC NULLS LAST, agent_group_name
+SELECT agent_group_name, CASE WHEN count(resolution_sla_flag_bool) > 0 THEN CAST((20000 * CAST(count_if(resolution_sla_flag_bool) AS HUGEINT) + count(resolution_sla_flag_bool)) // (2 * CAST(count(resolution_sla_flag_bool) AS HUGEINT)) AS DOUBLE) / 100 END AS resolution_sla_compliance_pct
+  FROM named 
+  GROUP BY agent_group_name
+  ORDER BY resolution_sla_compliance_pct ASC NULLS LAST, agent_group_name
