@@ -76,6 +76,8 @@ class TextEncoder:
     text's special strings stand for their own tokens, and white space is dropped.
     """
 
+    dtype = "I"
+
     def __init__(self, path: str, render: Callable[[list[int]], object]):
         self.table, self._render = BpeTable(path), render
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.table.specials)) + ")") if self.table.specials else None
@@ -138,11 +140,13 @@ class TextEncoder:
 def text_encoder(path: str, packed: bool) -> TextEncoder:
     """This process's encoder for a vocabulary file, kept with its known words from task to task.
 
-    Chunks come as decimal ids joined by spaces or, when ``packed``, as little-endian
-    32-bit numbers.
+    Chunks come as decimal ids joined by spaces or, when ``packed``, as the bytes of an
+    array of the encoder's ``dtype``, the smallest that holds every id.
     """
     if packed:
-        return TextEncoder(path, lambda ids: array("I", ids).tobytes())
+        encoder = TextEncoder(path, lambda ids: array(encoder.dtype, ids).tobytes())
+        encoder.dtype = "H" if max(encoder.table.names) < 1 << 16 else "I"
+        return encoder
     return TextEncoder(path, lambda ids: " ".join(map(str, ids)))
 
 

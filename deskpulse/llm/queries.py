@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe_trie, token_counts, vector_dedup, vector_topk
+from deskpulse.llm import bpe_trie, license_scan, packing, secret_scan, token_counts, toxicity, vector_dedup, vector_topk
 from deskpulse.session import ship_package
 
 
@@ -39,3 +39,25 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all vectors with equal labels."""
     return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and places of the secrets in every document."""
+    return secret_scan.secret_digests(table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and place."""
+    return license_scan.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the ids is held out and never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = toxicity.score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out)
+    return scored.select("document.doc_id", "score", "predicted", "evidence").withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted", "evidence")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), length=2048)

@@ -15,7 +15,7 @@ SHINGLE_WORDS = 5
 STEP_BYTES = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLE_FACTORS = [np.uint64(2 * k + 1) * _ODD | np.uint64(1) for k in range(1, SHINGLE_WORDS + 1)]
+_SHINGLE_FACTORS = [np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)) for k in range(1, SHINGLE_WORDS + 1)]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
