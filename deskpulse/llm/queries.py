@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe_trie, license_scan, packing, secret_scan, token_counts, toxicity, vector_dedup, vector_topk
+from deskpulse.llm import bpe_trie, license_scan, line_dedup, packing, secret_scan, shingle_join, token_counts, toxicity, vector_dedup, vector_topk
 from deskpulse.session import ship_package
 
 
@@ -61,3 +61,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), length=2048)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat others, with the number of lines taken out of each."""
+    return line_dedup.deduplicate_lines(table(spark, tables_dir, "documents")).select("document.*", "removed", "emptied")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least three quarters the same."""
+    return shingle_join.similar_documents(table(spark, tables_dir, "documents"))

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.joins import join_listed
+
 
 class Rule(NamedTuple):
     """A kind of secret: a pattern, and the characters that one of its groups must have at least."""
@@ -110,8 +112,8 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TO
     rows = documents.select(F.struct("*").alias("document"), F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     indexed = tuple(x for x in rules if trigram_query(x.pattern))
     if indexed:
-        kinds = _candidates(rows.select("id", "text"), indexed).withColumnRenamed("id", "found_id")
-        rows = rows.join(kinds, F.col("id").eqNullSafe(F.col("found_id")), "left")
+        kinds = _candidates(rows.select("id", "text"), indexed).select(F.col("id").alias("found_id"), "kinds")
+        rows = join_listed(rows, kinds, F.col("id").eqNullSafe(F.col("found_id")), "left")
     found = [F.when(F.array_contains("kinds", rule.kind), spans).otherwise(F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")) if rule in indexed else spans
              for rule, spans in ((rule, _spans(F.col("text"), rule, order)) for order, rule in enumerate(rules))]
     return rows.select("document", F.array_sort(F.flatten(F.array(*found))).alias("secrets"))
