@@ -27,7 +27,8 @@ COUNTERS = 1 << 21
 _PART = 1 << 16
 #: Shares of 100: sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-_SINGLE = np.int64(1)
+#: The last place of the common order, in the coarse scale that the index uses.
+_END = (1 << 31) - 1
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -69,22 +70,23 @@ def _classes(profiles: DataFrame) -> np.ndarray:
     return np.where(frequent, np.minimum(255, 1 + 4 * np.log2(np.maximum(counts, 1))), 0).astype(np.uint8)
 
 
-def _keys(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a set and, for each, (place in the set's order) * 2 + (1 for a single shingle)."""
+def _keys(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Index keys of a set, how many of them (the first ones) are single shingles, and up to which place of the order these go."""
     n = len(shingles)
     prefix = n - -(-PERCENT * n // 100) + 1
     kind = classes[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
     rare = shingles[kind == 0]
     singles = rare[:prefix]
-    places = np.arange(1, len(singles) + 1) * 2 + _SINGLE
-    if len(rare) >= prefix or n < 3:
-        return singles, places
+    if len(rare) >= prefix:
+        return singles, prefix, int(singles[-1] >> np.uint64(33))
+    if n < 3:
+        return singles, len(singles), _END
     # With n // 6 + 2 shared shingles in both extended prefixes, two of them are at most two
     # places apart in both lists.
     common, kind = shingles[kind > 0], kind[kind > 0]
     common = common[np.argsort(kind, kind="stable")][: prefix + n // 6 + 1 - len(rare)]
     pairs = np.concatenate([mix(common[:-gap] * np.uint64(3) + common[gap:]) for gap in (1, 2) if len(common) > gap] or [common[:0]])
-    return np.concatenate([singles, pairs]), np.concatenate([places, np.full(len(pairs), len(rare) * 2)])
+    return np.concatenate([singles, pairs]), len(singles), _END
 
 
 def _linked(left: str, right: str) -> str:
@@ -141,25 +143,27 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
             held: list[tuple[np.ndarray, ...]] = []
             for k, found in shingle_sets(batch["text"]):
                 if len(found):
-                    keys, places = _keys(found, classes.value)
-                    held.append((keys.view(np.int64), np.full(len(keys), _signature(found)), (len(found) << 32) + places))
+                    keys, singles, end = _keys(found, classes.value)
+                    one = np.full(len(keys), 1)
+                    form = (len(found) << 32) + 2 * singles + (np.arange(len(keys)) < singles)
+                    held.append((keys.view(np.int64), _signature(found) * one, form, end * one))
                 if held and (len(held) >= 1_000 or k == len(batch) - 1):
-                    yield pd.DataFrame(dict(zip(("key", "signature", "form"), map(np.concatenate, zip(*held)))))
+                    yield pd.DataFrame(dict(zip(("key", "signature", "form", "end"), map(np.concatenate, zip(*held)))))
                     held = []
 
     # Keys met in one set only are dropped at once: they are most of the index.
     whole, ordered = Window.partitionBy("key"), Window.partitionBy("key").orderBy("signature")
-    place = F.expr("(form & 4294967295) div 2")
-    shared = (rows.select("text").mapInPandas(index, "key bigint, signature bigint, form bigint")
+    singles = F.expr("(form & 4294967295) div 2")
+    shared = (rows.select("text").mapInPandas(index, "key bigint, signature bigint, form bigint, end int")
               .withColumn("before", F.lag("signature").over(ordered))
               .withColumn("least", F.min("signature").over(whole)).withColumn("most", F.max("signature").over(whole))
               .where("least != most and (before is null or before != signature)")
-              .select("key", "signature", F.shiftright("form", 32).alias("n"), place.alias("place"), (F.col("form") % 2).alias("single")))
+              .select("key", "signature", "end", F.shiftright("form", 32).alias("n"), singles.alias("singles"), (F.col("form") % 2).alias("single")))
     shared = materialize(shared, "shared-shingles")
 
     # First each set meets one set of its keys only, that with the fewest shingles of its own.
     # That ties most groups of copies together, and no pairs within them are needed later.
-    first = Window.partitionBy("key").orderBy("place", "signature")
+    first = Window.partitionBy("key").orderBy("singles", "signature")
     near = (shared.withColumn("a", F.first("signature").over(first)).withColumn("a_n", F.first("n").over(first))
             .where((F.col("a") != F.col("signature")) & F.expr(_linked("a_n", "n")))
             .groupBy("a", F.col("signature").alias("b"), "n").count()
@@ -168,20 +172,23 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     links = materialize(_verified(near, _sets(rows, members, near)), "shingle-links")
     known = connected_components(links)
 
-    # Then every pair of sets that share a key but no component yet. The last place that two
-    # sets share bounds what they can have in common: everything before it is known.
+    # Then every pair of sets that share a key but no component yet. Of the set whose single
+    # keys end first, all those keys are known to be shared or not, which bounds the overlap.
+    columns = ["signature", "n", "end", "singles", "single", "component"]
     grouped = (shared.join(known.withColumnRenamed("node", "signature"), "signature", "left")
                .withColumn("component", F.coalesce("component", "signature"))
                .withColumn("least", F.min("component").over(whole)).withColumn("most", F.max("component").over(whole)).where("least != most"))
-    grouped = materialize(grouped.select("key", "signature", "n", "place", "single", "component"), "open-shingles")
-    left, right = (grouped.select("key", *[F.col(x).alias(f"{side}_{x}") for x in ("signature", "n", "place", "single", "component")]) for side in "ab")
-    possible = "(100 + {0}) * ({1} + least(a_n - {2}, b_n - {3})) >= {0} * (a_n + b_n)"
-    open_pairs = (left.join(right, "key")
-                  .where("a_component < b_component").where(_linked("a_n", "b_n"))
-                  .where("a_single = 1 or " + possible.format(PERCENT, "0", "a_place", "b_place"))
-                  .groupBy(F.col("a_signature").alias("a"), F.col("b_signature").alias("b"), "a_n", "b_n")
-                  .agg(F.sum("a_single").alias("shared"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place"))
-                  .where(possible.format(PERCENT, "shared", "a_place", "b_place")).select("a", "b"))
+    grouped = materialize(grouped.select("key", *columns), "open-shingles")
+    left, right = (grouped.select("key", *[F.col(x).alias(f"{side}_{x}") for x in columns]) for side in "ab")
+    rest = "case when a_end < b_end then a_n - a_singles when a_end > b_end then b_n - b_singles else {}(a_n - a_singles, b_n - b_singles) end"
+    # Where both keep all their rare shingles as keys, neither can share more than its others.
+    rest = f"if(a_end = {_END} and b_end = {_END}, least(a_n - a_singles, b_n - b_singles), {rest.format('greatest')})"
+    possible = f"{100 + PERCENT} * ({{}} + {rest}) >= {PERCENT} * (a_n + b_n)"
+    sets = [f"{side}_{x}" for side in "ab" for x in ("n", "end", "singles")]
+    open_pairs = (left.join(right, "key").where("a_component < b_component").where(_linked("a_n", "b_n"))
+                  .where("a_single = 1 or " + possible.format("0"))
+                  .groupBy(F.col("a_signature").alias("a"), F.col("b_signature").alias("b"), *sets).agg(F.sum("a_single").alias("shared"))
+                  .where(possible.format("shared")).select("a", "b"))
     open_pairs = materialize(open_pairs, "open-pairs")
     links = links.unionByName(_verified(open_pairs, _sets(rows, members, open_pairs)))
     found = members.join(connected_components(links).withColumnRenamed("node", "signature"), "signature", "left").withColumn("root", F.coalesce("component", "signature"))
