@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.text import col_
 
 # 'yyyy-MM-dd H:mm' or 'yyyy-MM-dd H:mm:ss', hour with one or two digits.
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def parse_ticket_time(c: Column | str) -> Column:

@@ -28,8 +28,9 @@ CLEAN_COLUMNS = RAW_TEXT_COLUMNS + (
     "backlog_flag", "satisfaction_score",
 )
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Ends are \z: a plain $ would also accept a trailing line break.
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _met_on_time(actual: Column, deadline: Column) -> Column:

@@ -20,8 +20,8 @@ from deskpulse.operators.cleaning import CLEAN_COLUMNS, enforce_quality_gate, qu
 from deskpulse.operators.dimensions import dimension_table
 from deskpulse.operators.warehouse_checks import constraint_violations
 from deskpulse.plans import kpi_reports, snapshots, status_ingest
-from deskpulse.plans.warehouse import TicketWarehouse
-from deskpulse.session import new_work_dir
+from deskpulse.plans.warehouse import LoadedWarehouse, TicketWarehouse
+from deskpulse.session import materialize, new_work_dir, path_exists
 from deskpulse.sources import tables
 from deskpulse.sources.csv_staging import read_staging, write_clean_csv
 
@@ -46,6 +46,9 @@ def load_warehouse(spark: SparkSession, tables_dir: str, target: str,
     statistics skip files for time-bounded queries.
     """
     wh = warehouse or TicketWarehouse(spark, tables_dir)
+    if path_exists(spark, os.path.join(target, "fact_ticket")):
+        # Members loaded before keep their ids, whether or not this extract still names them.
+        wh.existing_members = materialize(LoadedWarehouse(spark, target).members, "loaded-members")
     # The fact is materialised once in the checkpoint folder (not the warehouse), then
     # checked, and only then written.
     wh.fact = wh.shared_fact

@@ -16,11 +16,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from deskpulse.functions.rules import CANONICAL_STATUSES
 from deskpulse.functions.text import canonical_status, trim_to_null
-from deskpulse.session import materialize
+from deskpulse.session import materialize, path_exists
 
 EVENT_COLUMNS = ("event_id", "ticket_id", "seq", "event_time", "status", "changed_by", "logged_at",
                  "comment", "event_date", "is_orphan")
@@ -57,11 +56,12 @@ def _merge_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part_
     new_rows = materialize(new_rows, "new-rows")
     touched = [r[0] for r in new_rows.select(part_col).distinct().collect()]
     merged = new_rows
-    try:
+    # Only a missing table counts as empty: any other fault must stop the run, or stored events would be overwritten.
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(part_col).isin(*touched))
-        merged = merged.unionByName(stored.select(*new_rows.columns)).dropDuplicates(list(key_cols))
+        merged = merged.unionByName(stored, allowMissingColumns=True).dropDuplicates(list(key_cols))
         merged = materialize(merged, "merged-rows")
-    except AnalysisException:
+    else:
         merged = merged.dropDuplicates(list(key_cols))
     order = [part_col] + [k for k in key_cols if k != part_col][:1]
     (merged.repartitionByRange(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

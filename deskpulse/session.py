@@ -75,6 +75,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/deskpulse/{purpose}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made, through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -60,7 +60,8 @@ def as_staging_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, TimestampNTZType):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            # A cast writes the wall clock as it is; formatting would go through the session time zone.
+            c = c.cast("string")
         elif isinstance(f.dataType, DoubleType):
             c = plain_decimal_text(c)
         elif isinstance(f.dataType, BooleanType):

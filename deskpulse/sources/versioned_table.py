@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from deskpulse.session import path_exists
 
 COMMIT_SCHEMA = StructType([
     StructField("commit_seq", LongType()),
@@ -34,10 +35,9 @@ class VersionedTable:
         self._log = None
 
     def commits(self) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.commits_dir):
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def entries(self) -> list:
         if self._log is None:

@@ -32,6 +32,7 @@ def test_time_parsing_accepts_one_digit_hours_and_rejects_unreal_times(spark):
         "2025-01-10 24:00": None,
         "2025-01-10 10:00:60": None,
         " 2025-01-10 06:08": None,
+        "2025-01-10 06:08\n": None,
         None: None,
     }
     rows = one_col(spark, list(cases), "s string").select("s", parse_ticket_time("s").alias("t")).collect()

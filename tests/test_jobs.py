@@ -193,3 +193,41 @@ def test_snapshot_batch_without_valid_rows_still_commits(spark, scratch):
     assert [(r.ticket_id, r.batch_id, r.versions) for r in merged.collect()] == [("T-1", 20250120, 2)]
     store = snapshots.SnapshotStore(spark, scratch)
     assert store.deltas.committed_tags() == {20250106, 20250113, 20250120}
+
+
+def test_ingest_keeps_stored_events_when_new_rows_have_another_column(spark, odd_dir, scratch):
+    path = os.path.join(scratch, "events")
+    old = spark.createDataFrame([(1, "2025-01-06"), (2, "2025-01-06")], "event_id long, event_date string")
+    status_ingest._merge_partitions(spark, old, path, "event_date", ["event_id"])
+    new = spark.createDataFrame([(3, "x", "2025-01-06")], "event_id long, note string, event_date string")
+    status_ingest._merge_partitions(spark, new, path, "event_date", ["event_id"])
+    assert {r.event_id for r in spark.read.option("mergeSchema", "true").parquet(path).collect()} == {1, 2, 3}
+
+
+def test_staged_times_do_not_depend_on_the_session_zone(spark, scratch):
+    # 02:30 does not exist on this day in New York, but a wall clock elsewhere shows it.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("select timestamp_ntz'2025-03-09 02:30:00' as t")
+        write_clean_csv(rows, os.path.join(scratch, "times"))
+        assert read_staging(spark, os.path.join(scratch, "times"), ["t"]).first().t == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_second_load_keeps_every_member_id(spark, small_dir, scratch):
+    from deskpulse.functions.text import null_if_missing
+    from deskpulse.plans.warehouse import LoadedWarehouse
+
+    def load(topic):
+        warehouse = TicketWarehouse(spark, small_dir)
+        short = F.when(F.length(null_if_missing("agent_name")) <= 100, F.col("agent_name")).otherwise("somebody")
+        renamed = F.when(F.crc32("ticket_id") % 10 == 0, topic).otherwise(F.col("topic"))
+        warehouse.raw = warehouse.raw.withColumn("agent_name", short).withColumn("topic", renamed)
+        load_jobs.load_warehouse(spark, small_dir, scratch, warehouse)
+        return {(r.dimension, r.member_name): r.member_id for r in LoadedWarehouse(spark, scratch).members.collect()}
+
+    first, second = load("Zeta"), load("Alpha")
+    assert ("topic", "Zeta") in first and ("topic", "Alpha") in second
+    assert first.items() <= second.items() and len(set(second.values())) > 1
