@@ -16,9 +16,9 @@ from deskpulse.session import materialize
 
 #: Characters in a shingle; shorter lines are one shingle.
 SHINGLE_CHARS = 8
-#: Lines link from this Jaccard similarity on. With 8 bands of 2 rows, two such lines share a band in 99.9 of 100 cases.
+#: Lines link from this Jaccard similarity on. With 12 bands of 3 rows, two such lines share a band in 99.8 of 100 cases.
 THRESHOLD = 0.75
-BANDS, BAND_ROWS = 8, 2
+BANDS, BAND_ROWS = 12, 3
 #: Shorter lines, such as separators and headings, are never taken for repeats.
 LEAST_CHARS = 20
 
@@ -62,7 +62,7 @@ def _bands(lines: pd.Series) -> np.ndarray:
         mixed ^= mixed >> np.uint32(15)
         mixed *= np.uint32(0x2C1B3C6D)
         mixed[outside] = 0xFFFFFFFF
-        bands[:, k // BAND_ROWS] = bands[:, k // BAND_ROWS] * np.uint64(1 << 32) + np.minimum.reduceat(mixed, starts)
+        bands[:, k // BAND_ROWS] = mix(bands[:, k // BAND_ROWS] + np.minimum.reduceat(mixed, starts))
     return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
