@@ -8,6 +8,7 @@ that begin alike share these last-token states, so each shared prefix is encoded
 from __future__ import annotations
 
 import hashlib
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -21,18 +22,20 @@ from pyspark.sql import types as T
 
 from deskpulse.llm.bpe_table import BpeTable
 
-#: Words whose encodings a worker process remembers; beyond this it forgets them and starts anew.
-REMEMBERED_WORDS = 500_000
+#: When a worker process has met this many words, it forgets those not met since the last time it had.
+REMEMBERED_WORDS = 400_000
 #: Characters of text whose distinct words form one trie; a longer text is one step.
 STEP_CHARS = 4_000_000
 
 _SPACE = regex.compile(r"\p{White_Space}+")
+#: A single mark that closes a word is a piece of its own; set apart early, it leaves fewer distinct chunks.
+_CLOSING_MARK = re.compile(r"(?<=[^\W_])(?=[.,]\s)")
 _CONTROL_SPACE = regex.compile(r"[\x1c-\x1f]")
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
-def encode_words(words: Iterable[str], table: BpeTable) -> dict[str, list[int]]:
-    """Token ids of each word (bytes as latin-1 text), by one depth-first walk over their trie.
+def encode_words(words: Iterable[str], table: BpeTable) -> Iterator[tuple[str, list[int]]]:
+    """Each word (bytes as latin-1 text) with its token ids, by one depth-first walk over their trie.
 
     In sorted order the words are the trie's branches from left to right; ``last`` and
     ``start`` hold the state of every node on the path to the current word: its last
@@ -41,7 +44,7 @@ def encode_words(words: Iterable[str], table: BpeTable) -> dict[str, list[int]]:
     inner, final, longest, neighbours = table.inner.get, table.final.get, table.longest, table.neighbours
     last: list[int] = [-1]
     start: list[int] = [0]
-    before, encoded = "", {}
+    before = ""
     for word in sorted(words):
         size = len(word)
         shared, most = 0, min(len(last), size) - 1
@@ -64,54 +67,66 @@ def encode_words(words: Iterable[str], table: BpeTable) -> dict[str, list[int]]:
             ids.append(last[begin])
             begin = start[begin]
         ids.reverse()
-        encoded[word] = ids
+        yield word, ids
         before = word
-    return encoded
 
 
 class TextEncoder:
     """Encodes whole texts with a lower-casing, end-of-word vocabulary.
 
-    ``render`` turns a word's token ids into what the caller joins (text, bytes); a
-    text's special strings stand for their own tokens, and white space is dropped.
+    ``render`` turns a word's token ids into what the caller joins (text, bytes), and
+    ``join`` puts the renderings of a chunk's words together; a text's special strings
+    stand for their own tokens, and white space is dropped.
     """
 
     dtype = "I"
 
-    def __init__(self, path: str, render: Callable[[list[int]], object]):
-        self.table, self._render = BpeTable(path), render
+    def __init__(self, path: str, render: Callable[[list[int]], object], join: Callable[[list], object]):
+        self.table, self._render, self._join = BpeTable(path), render, join
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.table.specials)) + ")") if self.table.specials else None
         self._known: dict[str, object] = {}
+        self._older: dict[str, object] = {}
 
     def _chunks(self, text: str) -> list[str]:
+        if not text.isascii():
+            # Letters are lowered one by one: a final sigma is no special case.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = _CLOSING_MARK.sub(" ", text.lower())
         return [x for x in _SPACE.split(text) if x] if _CONTROL_SPACE.search(text) else text.split()
 
     def chunks(self, text: str | None) -> list[str]:
-        """The text's parts between white space, special strings apart."""
+        """The text's parts between white space in lower case; special strings apart, after a space that tells them from others."""
         text = text or ""
         if self._special and any(x in text for x in self.table.specials):
             parts = self._special.split(text)
-            return [x for part in parts for x in ([part] if part in self.table.specials else self._chunks(part))]
+            return [x for part in parts for x in ([" " + part] if part in self.table.specials else self._chunks(part))]
         return self._chunks(text)
 
     def _learn(self, chunks: set[str]) -> None:
-        if len(self._known) + len(chunks) > REMEMBERED_WORDS:
-            self._known.clear()
-        pieces = {}
+        """Make all these chunks known, encoding each word that is in none of the known ones once."""
+        known, older = self._known, self._older
+        compound, words = {}, {}
         for chunk in chunks:
-            if chunk in self.table.specials:
-                self._known[chunk] = self._render([self.table.specials[chunk]])
+            if chunk in older:
+                known[chunk] = older[chunk]
                 continue
-            if chunk.isascii():
-                plain = chunk.lower()
-                pieces[chunk] = (plain,) if plain.isalpha() else _PIECE.findall(plain)
+            if chunk[0] == " ":
+                known[chunk] = self._render([self.table.specials[chunk[1:]]])
+                continue
+            if chunk.isalpha():
+                pieces = (chunk,)
             else:
-                # Letters are lowered one by one: a final sigma is no special case.
-                plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-                pieces[chunk] = [x.encode("utf-8", "surrogatepass").decode("latin-1") for x in _PIECE.findall(plain)]
-        encoded = encode_words({x for found in pieces.values() for x in found}, self.table)
-        for chunk, found in pieces.items():
-            self._known[chunk] = self._render([i for x in found for i in encoded[x]])
+                pieces = compound[chunk] = (chunk[:-1], chunk[-1]) if chunk[:-1].isalpha() else _PIECE.findall(chunk)
+            for piece in pieces:
+                if piece in older:
+                    known[piece] = older[piece]
+                elif piece not in known:
+                    words[piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")] = piece
+        for word, ids in encode_words(words, self.table):
+            known[words[word]] = self._render(ids)
+        for chunk, pieces in compound.items():
+            if len(pieces) > 1:
+                known[chunk] = self._join([known[x] for x in pieces])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text in order, the rendered encodings of its chunks."""
@@ -119,10 +134,10 @@ class TextEncoder:
 
         def encoded() -> Iterator[list]:
             words = set().union(*held)
-            if not words <= self._known.keys():
-                known = len(self._known)
-                new = words - self._known.keys()
-                self._learn(words if known + len(new) > REMEMBERED_WORDS else new)
+            new = words - self._known.keys()
+            if new and len(self._known) + len(new) > REMEMBERED_WORDS:
+                self._known, self._older, new = {}, self._known, words
+            self._learn(new)
             for chunks in held:
                 yield list(map(self._known.__getitem__, chunks))
 
@@ -140,14 +155,17 @@ class TextEncoder:
 def text_encoder(path: str, packed: bool) -> TextEncoder:
     """This process's encoder for a vocabulary file, kept with its known words from task to task.
 
-    Chunks come as decimal ids joined by spaces or, when ``packed``, as the bytes of an
-    array of the encoder's ``dtype``, the smallest that holds every id.
+    Chunks come as pairs of their decimal ids and their decoded tokens, both joined by
+    spaces, or, when ``packed``, as the bytes of an array of the encoder's ``dtype``, the
+    smallest that holds every id.
     """
     if packed:
-        encoder = TextEncoder(path, lambda ids: array(encoder.dtype, ids).tobytes())
+        encoder = TextEncoder(path, lambda ids: array(encoder.dtype, ids).tobytes(), b"".join)
         encoder.dtype = "H" if max(encoder.table.names) < 1 << 16 else "I"
         return encoder
-    return TextEncoder(path, lambda ids: " ".join(map(str, ids)))
+    encoder = TextEncoder(path, lambda ids: (" ".join(map(str, ids)), " ".join(map(encoder.table.names.__getitem__, ids))),
+                          lambda parts: tuple(map(" ".join, zip(*parts))))
+    return encoder
 
 
 def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",
@@ -170,17 +188,15 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(vocabulary, packed=False)
-        names = {str(i): t for i, t in encoder.table.names.items()}
         for batch in batches:
             rows = []
             for chunks in encoder.encode(batch["text"]):
-                ids = " ".join(chunks)
-                split = ids.split(" ") if ids else []
-                decoded = " ".join(map(names.__getitem__, split))
+                ids, decoded = map(" ".join, zip(*chunks)) if chunks else ("", "")
+                count = ids.count(" ") + 1 if ids else 0
                 if digests:
-                    rows.append((len(split), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+                    rows.append((count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
                 else:
-                    rows.append((len(split), [int(i) for i in split], decoded))
+                    rows.append((count, [int(i) for i in ids.split()], decoded))
             out = pd.DataFrame(rows, columns=schema.names[1:])
             out.insert(0, id_column, batch["id"].to_numpy())
             yield out

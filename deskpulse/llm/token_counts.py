@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from deskpulse.llm.bpe_table import BpeTable
 
-#: Transitions and words a worker process keeps; beyond this it compiles them anew when needed.
+#: Transitions a worker process keeps; beyond this it compiles them anew when needed.
 REMEMBERED_STATES = 200_000
+#: When a worker process has met this many words, it forgets those not met since the last time it had.
 REMEMBERED_WORDS = 500_000
 CHUNK_CHARS = 1 << 16
 
@@ -95,15 +96,22 @@ class TokenCounter:
         self.table = BpeTable(path)
         self._transducer = Transducer(self.table)
         self._known: dict[str, int] = {}
+        self._older: dict[str, int] = {}
         self._special = regex.compile("|".join(map(regex.escape, self.table.specials))) if self.table.specials else None
 
     def _count(self, word: str) -> int:
         """Tokens of text between two sure borders."""
         total = self._known.get(word)
         if total is None:
+            total = self._older.get(word)
+            if total is None:
+                if word[1:-1].isalpha() and word[0] == " " and word[-1] in ".,;:!?":
+                    # The mark is a piece of its own, and the word before it is often known.
+                    total = self._count(word[:-1]) + self._transducer.count(word[-1])
+                else:
+                    total = sum(self._transducer.count(x if x.isascii() else x.encode("utf-8", "surrogatepass").decode("latin-1")) for x in _PIECE.findall(word))
             if len(self._known) >= REMEMBERED_WORDS:
-                self._known.clear()
-            total = sum(self._transducer.count(x.encode("utf-8", "surrogatepass").decode("latin-1")) for x in _PIECE.findall(word))
+                self._known, self._older = {}, self._known
             self._known[word] = total
         return total
 
@@ -113,10 +121,12 @@ class TokenCounter:
         return [first, *[" " + x for x in more]]
 
     def _total(self, words: list[str]) -> int:
-        known, count, total = self._known.get, self._count, 0
+        known, total = self._known, 0
         for word in words:
-            found = known(word)
-            total += count(word) if found is None else found
+            found = known.get(word)
+            if found is None:
+                found, known = self._count(word), self._known
+            total += found
         return total
 
     def chunk_map(self, chunk: str) -> ChunkMap:
