@@ -24,6 +24,12 @@ FACT_COLUMNS = (
     "agent_interactions", "survey_results", "latitude", "longitude",
 )
 
+# Fact columns that the clean rows hold under another name.
+_CLEAN_NAMES = {
+    "expected_sla_first_response": "expected_sla_to_first_response",
+    "expected_sla_resolution": "expected_sla_to_resolve",
+}
+
 # Rows of one ticket extracted at the same moment that still tie on status and
 # agent name are ordered by every other column in export order, NULLs first, so
 # the choice never depends on how rows happen to be partitioned.
@@ -31,7 +37,7 @@ _TIE_BREAK_COLUMNS = (
     "priority", "source", "topic", "agent_group", "created_time", "expected_sla_to_resolve",
     "expected_sla_to_first_response", "first_response_time", "sla_for_first_response", "resolution_time",
     "sla_for_resolution", "close_time", "agent_interactions", "survey_results", "product_group",
-    "support_level", "country", "latitude", "longitude",
+    "support_level", "country", "latitude", "longitude", "satisfaction_score",
 )
 
 
@@ -55,6 +61,22 @@ def latest_ticket_rows(clean: DataFrame) -> DataFrame:
     return trimmed.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
+def complete_latest_rows(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """The latest row of every ticket that has a creation time and a name in each dimension."""
+    return latest_ticket_rows(clean).dropna(subset=["created_time", *[src for _, src, _ in dimensions]])
+
+
+def build_named_fact(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """The fact with ``<dim>_name`` columns in place of member ids, for reports.
+
+    Every name has exactly one member once the dimensions are upserted, so grouping by
+    name gives what grouping by id would, without building members or joining them.
+    """
+    names = {f"{dim}_id": F.col(src).alias(f"{dim}_name") for dim, src, _ in dimensions}
+    return complete_latest_rows(clean, dimensions).select(
+        *[names[c] if c in names else F.col(_CLEAN_NAMES.get(c, c)).alias(c) for c in FACT_COLUMNS])
+
+
 def build_fact(clean: DataFrame, members: DataFrame, dimensions=DIMENSIONS, broadcast_dims: bool = True) -> DataFrame:
     """The fact table from clean rows (with batch_id, extracted_at) and upserted members.
 
@@ -62,18 +84,9 @@ def build_fact(clean: DataFrame, members: DataFrame, dimensions=DIMENSIONS, broa
     dropped; the names become member ids through broadcast joins on the
     dimension tables, whose size the caller has bounded.
     """
-    latest = latest_ticket_rows(clean)
-    required = [F.col("created_time").isNotNull()] + [F.col(src).isNotNull() for _, src, _ in dimensions]
-    cond = required[0]
-    for r in required[1:]:
-        cond = cond & r
-    fact = latest.where(cond)
+    fact = complete_latest_rows(clean, dimensions)
     for dim, src, _ in dimensions:
         table = dimension_table(members, dim)
         table = F.broadcast(table) if broadcast_dims else table
         fact = fact.join(table, fact[src] == table[f"{dim}_name"], "inner").drop(f"{dim}_name")
-    renamed = {
-        "expected_sla_first_response": "expected_sla_to_first_response",
-        "expected_sla_resolution": "expected_sla_to_resolve",
-    }
-    return fact.select(*[F.col(renamed.get(c, c)).alias(c) for c in FACT_COLUMNS])
+    return fact.select(*[F.col(_CLEAN_NAMES.get(c, c)).alias(c) for c in FACT_COLUMNS])

@@ -1,9 +1,9 @@
 """Warehouse KPIs over the ticket fact.
 
-Each KPI is a grouped aggregate; a dimension name comes from a broadcast join of
-the member table (tiny, size-checked by the caller) on the fact's member id, so
-every grouped KPI plans as a pruned fact scan, a broadcast hash join, a partial
-aggregate, one small exchange and a final aggregate. Groups with no rows are
+Each KPI is a grouped aggregate. A dimension's name stands in the fact itself or, in
+a loaded warehouse, comes from a broadcast join of the member table (tiny,
+size-checked by the caller) on the member id. Then follow a partial aggregate, one
+small exchange and a final aggregate. Groups with no rows are
 absent, never zero.
 """
 
@@ -21,8 +21,15 @@ from deskpulse.operators.quantiles import exact_percentiles, with_percentiles
 SLA_FLAGS = {"response": "response_sla_flag_bool", "resolution": "resolution_sla_flag_bool"}
 
 
-def with_dimension(fact: DataFrame, members: DataFrame, dim: str, broadcast: bool = True) -> DataFrame:
-    """The fact with ``<dim>_name`` from an inner join on ``<dim>_id``."""
+def dimension_key(fact: DataFrame, dim: str) -> str:
+    """The fact's column for a dimension: the member's name where the fact holds it, else its id."""
+    return f"{dim}_name" if f"{dim}_name" in fact.columns else f"{dim}_id"
+
+
+def with_dimension(fact: DataFrame, members: DataFrame | None, dim: str, broadcast: bool = True) -> DataFrame:
+    """The fact with ``<dim>_name``: as it is where it holds the name, else from an inner join on ``<dim>_id``."""
+    if f"{dim}_name" in fact.columns:
+        return fact
     table = dimension_table(members, dim)
     table = F.broadcast(table) if broadcast else table
     return fact.join(table, f"{dim}_id", "inner")
@@ -71,7 +78,7 @@ def volume_by_dimension(fact: DataFrame, members: DataFrame, dim: str, backlog_o
     count_name = "backlog_tickets" if backlog_only else "tickets"
     rows = fact.where("backlog_flag") if backlog_only else fact
     name = f"{dim}_name"
-    out = with_dimension(rows.select(f"{dim}_id"), members, dim, broadcast).groupBy(name).agg(
+    out = with_dimension(rows.select(dimension_key(rows, dim)), members, dim, broadcast).groupBy(name).agg(
         _n().alias(count_name)).orderBy(F.col(count_name).desc(), F.col(name).asc())
     return out.limit(top) if top else out
 
@@ -112,7 +119,7 @@ def percentiles_by_dimension(fact: DataFrame, members: DataFrame, dim: str, colu
     """Exact median (and p90) of a duration per member name, fastest median first."""
     name = f"{dim}_name"
     label = _DURATION_LABEL[column]
-    rows = with_dimension(fact.select(f"{dim}_id", column), members, dim, broadcast)
+    rows = with_dimension(fact.select(dimension_key(fact, dim), column), members, dim, broadcast)
     qs, names = ((0.5, 0.9), [f"median_{label}_minutes", f"p90_{label}_minutes"]) if with_p90 else \
         ((0.5,), [f"median_{label}_minutes"])
     out = exact_percentiles(rows, [name], column, qs, names)
@@ -138,7 +145,7 @@ def satisfaction_rate(fact: DataFrame) -> DataFrame:
 
 def satisfaction_by_dimension(fact: DataFrame, members: DataFrame, dim: str, broadcast: bool = True) -> DataFrame:
     name = f"{dim}_name"
-    return (with_dimension(fact.select(f"{dim}_id", "satisfaction_score"), members, dim, broadcast)
+    return (with_dimension(fact.select(dimension_key(fact, dim), "satisfaction_score"), members, dim, broadcast)
             .groupBy(name).agg(score_pct("satisfaction_score", SATISFIED_SCORE).alias("satisfaction_rate_pct"))
             .orderBy(F.col("satisfaction_rate_pct").asc_nulls_last(), F.col(name).asc()))
 
@@ -149,7 +156,7 @@ def avg_interactions(fact: DataFrame) -> DataFrame:
 
 def avg_interactions_by_dimension(fact: DataFrame, members: DataFrame, dim: str, broadcast: bool = True) -> DataFrame:
     name = f"{dim}_name"
-    return (with_dimension(fact.select(f"{dim}_id", "agent_interactions"), members, dim, broadcast)
+    return (with_dimension(fact.select(dimension_key(fact, dim), "agent_interactions"), members, dim, broadcast)
             .groupBy(name).agg(exact_mean2("agent_interactions").alias("avg_agent_interactions"))
             .orderBy(F.col("avg_agent_interactions").desc_nulls_first(), F.col(name).asc()))
 

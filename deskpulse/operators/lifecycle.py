@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import AGE_BUCKET_EDGES, COMPLETED_STATUSES
 from deskpulse.functions.timecols import month_start, week_start
-from deskpulse.operators.dimensions import dimension_table
-from deskpulse.operators.kpis import with_dimension
+from deskpulse.operators.kpis import dimension_key, with_dimension
 
 _PERIOD = {
     "day": lambda c: F.to_date(c),
@@ -40,13 +39,11 @@ def slice_tickets(fact: DataFrame, members: DataFrame, filters: dict[str, list[s
                   sources: list[str] | None = None, broadcast: bool = True) -> DataFrame:
     """Fact rows in a dashboard slice: member names per dimension (exact) and sources.
 
-    Each dimension filter is a semi join against the filtered (tiny) member table,
-    so the fact is filtered map-side before any KPI runs on it.
+    The fact is filtered map-side, before any KPI runs on it; the names stay in the result.
     """
     rows = fact
     for dim, names in (filters or {}).items():
-        allowed = dimension_table(members, dim).where(F.col(f"{dim}_name").isin(*names)).select(f"{dim}_id")
-        rows = rows.join(F.broadcast(allowed) if broadcast else allowed, f"{dim}_id", "left_semi")
+        rows = with_dimension(rows, members, dim, broadcast).where(F.col(f"{dim}_name").isin(*names))
     if sources is not None:
         rows = rows.where(F.col("source").isin(*sources))
     return rows
@@ -62,7 +59,7 @@ def created_in_period(fact: DataFrame, start: dt.datetime, end: dt.datetime) ->
 def _opened_and_resolved(fact: DataFrame, members: DataFrame, grain: str, broadcast: bool) -> DataFrame:
     """(period, opened, resolved) from one scan: each ticket yields up to two events."""
     period = _PERIOD[grain]
-    rows = with_dimension(fact.select("status_id", "created_time", "resolution_time"), members, "status", broadcast)
+    rows = with_dimension(fact.select(dimension_key(fact, "status"), "created_time", "resolution_time"), members, "status", broadcast)
     done = completed() & F.col("resolution_time").isNotNull()
     events = rows.select(F.explode(F.array(
         F.struct(period(F.col("created_time")).alias("period"), F.lit(1).alias("o"), F.lit(0).alias("r")),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.rates import exact_mean2, flag_pct, score_pct
 from deskpulse.functions.rules import SATISFIED_SCORE
 from deskpulse.functions.timecols import week_start
-from deskpulse.operators.kpis import with_dimension
+from deskpulse.operators.kpis import dimension_key, with_dimension
 from deskpulse.operators.quantiles import exact_percentiles, with_percentiles
 
 
@@ -90,7 +90,7 @@ def weekly_sla_trend(fact: DataFrame) -> DataFrame:
 def duration_in_units(fact: DataFrame, members: DataFrame, dim: str = "priority", broadcast: bool = True) -> DataFrame:
     """Median response in hours and median resolution in hours and days, per member name."""
     name = f"{dim}_name"
-    rows = with_dimension(fact.select(f"{dim}_id", "first_response_minutes", "resolution_minutes"), members, dim,
+    rows = with_dimension(fact.select(dimension_key(fact, dim), "first_response_minutes", "resolution_minutes"), members, dim,
                           broadcast)
     out = exact_percentiles(rows, [name], "first_response_minutes", (0.5,), ["_r"])
     out = with_percentiles(out, rows, [name], "resolution_minutes", (0.5,), ["_s"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.rates import round_ratio, score_pct
 from deskpulse.functions.rules import SATISFIED_SCORE
 from deskpulse.functions.timecols import add_minutes, minutes_between
-from deskpulse.operators.kpis import with_dimension
+from deskpulse.operators.kpis import dimension_key, with_dimension
 from deskpulse.operators.lifecycle import completed
 from deskpulse.operators.quantiles import with_percentiles
 
@@ -41,7 +41,7 @@ def _eligible_outcomes(fact, members, targets, broadcast):
     reso_ok = (F.col("resolution_target_minutes").isNotNull() & F.col("resolution_minutes").isNotNull()
                & completed())
     return rows.select(
-        "agent_group_id",
+        dimension_key(fact, "agent_group"),
         F.inline(F.array(
             F.struct(F.lit("response").alias("sla"), resp_ok.alias("eligible"),
                      (resp_ok & (F.col("first_response_minutes") <= F.col("response_target_minutes"))).alias("met")),

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.rates import flag_pct
 from deskpulse.operators import kpis
-from deskpulse.plans.warehouse import TicketWarehouse
+from deskpulse.plans.warehouse import ReportWarehouse, TicketWarehouse
 
 
 def _wh(spark: SparkSession, tables_dir: str, warehouse: TicketWarehouse | None) -> TicketWarehouse:
-    return warehouse or TicketWarehouse(spark, tables_dir)
+    return warehouse or ReportWarehouse(spark, tables_dir)
 
 
 def sla_compliance_by_priority(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:

@@ -20,7 +20,7 @@ from deskpulse.operators.cleaning import CLEAN_COLUMNS, enforce_quality_gate, qu
 from deskpulse.operators.dimensions import dimension_table
 from deskpulse.operators.warehouse_checks import constraint_violations
 from deskpulse.plans import kpi_reports, snapshots, status_ingest
-from deskpulse.plans.warehouse import LoadedWarehouse, TicketWarehouse
+from deskpulse.plans.warehouse import LoadedWarehouse, ReportWarehouse, TicketWarehouse
 from deskpulse.session import materialize, new_work_dir, path_exists
 from deskpulse.sources import tables
 from deskpulse.sources.csv_staging import read_staging, write_clean_csv
@@ -98,7 +98,7 @@ def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     the written files.
     """
     out_dir = out_dir or new_work_dir(spark, "kpi-refresh")
-    wh = TicketWarehouse(spark, tables_dir)
+    wh = ReportWarehouse(spark, tables_dir)
     wh.fact = wh.shared_fact
 
     def write(item):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.operators import kpis
 from deskpulse.operators.cleaning import quality_gate_report
 from deskpulse.operators.warehouse_checks import constraint_violations, quality_suite, reconcile
-from deskpulse.plans.warehouse import TicketWarehouse
+from deskpulse.plans.warehouse import ReportWarehouse, TicketWarehouse
 
 
 def clean_ticket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def warehouse_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline metrics on the clean rows against the same metrics on the fact."""
-    wh = TicketWarehouse(spark, tables_dir)
+    wh = ReportWarehouse(spark, tables_dir)
     return reconcile(wh.clean, wh.shared_fact)
 
 

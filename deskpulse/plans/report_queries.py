@@ -16,15 +16,15 @@ from deskpulse.functions.rates import round_ratio
 from deskpulse.operators import history, kpis, lifecycle, profiling, scorecards, sla_policy
 from deskpulse.operators.cleaning import quality_gate_report
 from deskpulse.operators.quantiles import with_percentiles
-from deskpulse.plans.warehouse import TicketWarehouse
+from deskpulse.plans.warehouse import ReportWarehouse
 from deskpulse.sources import tables
 
 REPORT_DATE = dt.date(2025, 6, 30)
 PERIOD = (dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1))
 
 
-def _wh(spark, tables_dir, warehouse=None) -> TicketWarehouse:
-    return warehouse or TicketWarehouse(spark, tables_dir)
+def _wh(spark, tables_dir) -> ReportWarehouse:
+    return ReportWarehouse(spark, tables_dir)
 
 
 # ---- status history -----------------------------------------------------------------
@@ -54,8 +54,7 @@ def reopen_rate_by_agent_group(spark: SparkSession, tables_dir: str) -> DataFram
     """Reopen share of resolved tickets per team, worst first: which queues close tickets too early."""
     wh = _wh(spark, tables_dir)
     flags = history.reopen_flags(tables.read_status_log(spark, tables_dir))
-    teams = kpis.with_dimension(wh.fact.select("ticket_id", "agent_group_id"), wh.members, "agent_group",
-                                wh.broadcast_dims)
+    teams = wh.fact.select("ticket_id", "agent_group_name")
     return (flags.join(teams, "ticket_id", "inner").groupBy("agent_group_name")
             .agg(F.count(F.lit(1)).alias("resolved_tickets"), F.count_if("reopened").alias("reopened_tickets"))
             .select("agent_group_name", "resolved_tickets", "reopened_tickets",
@@ -67,7 +66,7 @@ def time_in_status_by_priority(spark: SparkSession, tables_dir: str) -> DataFram
     """Median and p90 minutes spent in each status per priority: where urgent tickets wait."""
     wh = _wh(spark, tables_dir)
     stays = history.status_stays(tables.read_status_log(spark, tables_dir))
-    prio = kpis.with_dimension(wh.fact.select("ticket_id", "priority_id"), wh.members, "priority", wh.broadcast_dims)
+    prio = wh.fact.select("ticket_id", "priority_name")
     rows = stays.join(prio, "ticket_id", "inner")
     keys = ["priority_name", "status"]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("stays"))

@@ -149,7 +149,7 @@ trimmed AS (
 latest AS (
   SELECT * FROM trimmed WHERE ticket_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY extracted_at DESC NULLS LAST, batch_id DESC NULLS LAST,
-    status ASC NULLS FIRST, agent_name ASC NULLS FIRST, priority ASC NULLS FIRST, source ASC NULLS FIRST, topic ASC NULLS FIRST, agent_group ASC NULLS FIRST, created_time ASC NULLS FIRST, expected_sla_to_resolve ASC NULLS FIRST, expected_sla_to_first_response ASC NULLS FIRST, first_response_time ASC NULLS FIRST, sla_for_first_response ASC NULLS FIRST, resolution_time ASC NULLS FIRST, sla_for_resolution ASC NULLS FIRST, close_time ASC NULLS FIRST, agent_interactions ASC NULLS FIRST, survey_results ASC NULLS FIRST, product_group ASC NULLS FIRST, support_level ASC NULLS FIRST, country ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) = 1
+    status ASC NULLS FIRST, agent_name ASC NULLS FIRST, priority ASC NULLS FIRST, source ASC NULLS FIRST, topic ASC NULLS FIRST, agent_group ASC NULLS FIRST, created_time ASC NULLS FIRST, expected_sla_to_resolve ASC NULLS FIRST, expected_sla_to_first_response ASC NULLS FIRST, first_response_time ASC NULLS FIRST, sla_for_first_response ASC NULLS FIRST, resolution_time ASC NULLS FIRST, sla_for_resolution ASC NULLS FIRST, close_time ASC NULLS FIRST, agent_interactions ASC NULLS FIRST, survey_results ASC NULLS FIRST, product_group ASC NULLS FIRST, support_level ASC NULLS FIRST, country ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, satisfaction_score ASC NULLS FIRST) = 1
 ),
 fact AS (
   SELECT f.ticket_id, m_priority.member_id AS priority_id, m_status.member_id AS status_id, m_agent_group.member_id AS agent_group_id, m_topic.member_id AS topic_id, m_country.member_id AS country_id, m_support_level.member_id AS support_level_id,

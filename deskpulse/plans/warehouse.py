@@ -18,7 +18,7 @@ from deskpulse.functions.rules import DIMENSION_NAMES
 
 from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
-from deskpulse.operators.fact import build_fact
+from deskpulse.operators.fact import build_fact, build_named_fact
 from deskpulse.session import materialize
 from deskpulse.sources import tables
 
@@ -79,6 +79,17 @@ class TicketWarehouse:
         return tables.read_sla_targets(self.spark, self.tables_dir)
 
 
+class ReportWarehouse(TicketWarehouse):
+    """The same tickets for reports: member names stand in the fact, so no members are built or joined."""
+
+    members = None
+    broadcast_dims = True
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return build_named_fact(self.clean_with_batch)
+
+
 class LoadedWarehouse:
     """The dimension members and fact written by ``load_warehouse``, read back from storage.
 

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators.quantiles import exact_percentiles
@@ -47,10 +48,11 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_kpi_plan_uses_broadcast_joins_and_no_python(spark, small_dir):
-    plan = plan_text(kpi_reports.sla_compliance_by_priority(spark, small_dir))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+@pytest.mark.parametrize("report", [kpi_reports.fact_row_count, kpi_reports.volume_by_priority, kpi_reports.sla_compliance_by_priority])
+def test_kpi_plan_reads_the_extract_once_without_joins_or_python(spark, small_dir, report):
+    plan = plan_text(report(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF"):
         assert python_node not in plan
 
