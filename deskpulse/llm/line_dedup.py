@@ -19,7 +19,7 @@ SHINGLE_CHARS = 8
 #: Lines link from this Jaccard similarity on. With 12 bands of 3 rows, two such lines share a band in 99.8 of 100 cases.
 THRESHOLD = 0.75
 BANDS, BAND_ROWS = 12, 3
-#: Shorter lines, such as separators and headings, are never taken for repeats.
+#: Shorter lines, such as separators and headings, only go with the last of a text that has nothing of its own.
 LEAST_CHARS = 20
 
 #: Bands with more lines than SMALL_BAND are compared as matrices, in tiles of two blocks of BLOCK_LINES.
@@ -155,13 +155,35 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(_verified(pairs, lines)).unionByName(settled)).withColumnRenamed("node", "line_hash")
 
 
+def _is_blank(line):
+    return F.regexp_replace(line, r"\s+", "") == ""
+
+
+def _without_own_lines(stubs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(id, text_hash) of the stubs whose short lines all stand in an earlier row too.
+
+    ``stubs`` has id, text_hash and ``left``, the text without its repeats. The first row that
+    has a short line owns it, and so is never one of these: no line is lost.
+    """
+    def short_lines(texts: DataFrame, column: str) -> DataFrame:
+        lines = texts.select("id", "text_hash", F.explode(F.split(column, "\n", -1)).alias("line"))
+        return lines.where((F.length("line") < LEAST_CHARS) & ~_is_blank(F.col("line"))).select("id", "text_hash", F.xxhash64("line").alias("line_hash"))
+
+    asked = materialize(short_lines(stubs, "left").distinct(), "short-lines")
+    row = F.struct("id", "text_hash")
+    first = (join_listed(short_lines(rows.where("id is not null"), "text"), asked.select("line_hash").distinct(), "line_hash", "left_semi")
+             .groupBy("line_hash").agg(F.min(row).alias("first")))
+    return join_listed(asked, first, "line_hash").groupBy("id", "text_hash").agg(F.max(row == F.col("first")).alias("own")).where("not own").drop("own")
+
+
 def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(document, removed, emptied) for every row: the row as a struct, with repeated lines taken out of its text.
 
     Of every group of equal or similar lines, over all documents, the one in the row with
     the smallest id stays, and there the first. ``removed`` counts the lines taken out;
-    ``emptied`` tells that only blanks are left of a text that lost some. Lines end at a line
-    feed. Null and empty texts and rows without an id stay as they are. Rows equal in id and
+    ``emptied`` tells that only blanks are left of a text that lost some. Lines of less than
+    LEAST_CHARS stay, unless all longer ones are taken out and each of the short ones stands
+    in an earlier row too, as in a copy: then they go as well. Lines end at a line feed. Null and empty texts and rows without an id stay as they are. Rows equal in id and
     text are treated alike.
     """
     rows = documents.select(F.struct("*").alias("document"), F.col(id_column).cast("bigint").alias("id"),
@@ -178,6 +200,11 @@ def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     found = join_listed(rows, repeats, ["id", "text_hash"], "left", weight="2 + size(repeats)")
     left = F.array_join(F.filter(split, lambda x, k: ~F.array_contains("repeats", k)), "\n")
     changed = found.withColumn("left", F.when(F.col("repeats").isNotNull(), left))
+    rest = F.split("left", "\n", -1)
+    stubs = changed.where(F.col("left").isNotNull() & ~F.exists(rest, lambda x: (F.length(x) >= LEAST_CHARS) & ~_is_blank(x)))
+    copies = _without_own_lines(stubs.select("id", "text_hash", "left"), rows).withColumn("copy", F.lit(True))
+    changed = join_listed(changed, copies, ["id", "text_hash"], "left")
+    removed = F.coalesce(F.size("repeats"), F.lit(0)) + F.when(F.col("copy"), F.size(F.filter(rest, lambda x: ~_is_blank(x)))).otherwise(0)
+    changed = changed.withColumn("removed", removed).withColumn("left", F.when(F.col("copy"), F.array_join(F.filter(rest, _is_blank), "\n")).otherwise(F.col("left")))
     document = F.when(F.col("left").isNotNull(), F.col("document").withField(text_column, F.col("left"))).otherwise(F.col("document"))
-    return changed.select(document.alias("document"), F.coalesce(F.size("repeats"), F.lit(0)).alias("removed"),
-                          F.coalesce(F.trim(F.regexp_replace("left", r"\s+", "")) == "", F.lit(False)).alias("emptied"))
+    return changed.select(document.alias("document"), "removed", F.coalesce(_is_blank(F.col("left")), F.lit(False)).alias("emptied"))
