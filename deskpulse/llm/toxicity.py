@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,75 +17,51 @@ from deskpulse.session import materialize
 
 #: Labelled rows that are learned from, at most; which ones depends on their ids' hashes alone.
 EXAMPLES = 20_000
-#: Words that a text's vector is made of, at most: those most clearly tied to the label.
-TERMS = 512
-#: How many standard errors, and how many times, more often a term must occur in toxic examples.
-LEAST_Z, LEAST_RATIO = 5.0, 3.0
+#: Standard errors by which a word is more frequent in toxic examples when it gets half of the full weight.
+HALF_Z = 5.0
 NEIGHBOURS = 15
-#: Examples that share one bound on their weights.
-BLOCK = 128
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class _Index:
-    """Examples' unit vectors as posting lists, with the largest weight of each term in each block of examples."""
+    """Examples' unit vectors as posting lists by term."""
 
-    def __init__(self, weights: tuple[float, ...], examples: list[tuple[int, list[int], list[int], int]]):
-        self.idf = np.array(weights)
+    def __init__(self, weights: np.ndarray, examples: list[tuple[int, list[int], list[int], int]]):
+        self.term_weights = weights
         blank = [label for _, terms, _, label in examples if not terms]
         self.base = (sum(blank) + 0.5) / (len(blank) + 1.0) if examples else 0.0
-        # Examples with the same words side by side make tight bounds.
-        examples = sorted((x for x in examples if x[1]), key=lambda x: (x[1], x[2], x[0]))
+        examples = [x for x in examples if x[1]]
         self.ids = np.array([x[0] for x in examples], np.int64)
         self.labels = np.array([x[3] for x in examples], float)
-        self.blocks = -(-len(examples) // BLOCK)
-        lists: list[list[tuple[int, float]]] = [[] for _ in weights]
-        for number, (_, terms, counts, _) in enumerate(examples):
-            for term, weight in zip(terms, self.unit(terms, counts)):
-                lists[term].append((number, weight))
-        self.rows = [np.array([x[0] for x in found], np.int64) for found in lists]
-        self.weights = [np.array([x[1] for x in found]) for found in lists]
-        self.most = np.zeros((len(weights), max(1, self.blocks)))
-        self.starts = np.zeros((len(weights), self.blocks + 1), np.int64)
-        for term, rows in enumerate(self.rows):
-            np.maximum.at(self.most[term], rows // BLOCK, self.weights[term])
-            self.starts[term] = np.searchsorted(rows, np.arange(self.blocks + 1) * BLOCK)
+        terms = np.array([k for x in examples for k in x[1]], np.int64)
+        order = np.argsort(terms, kind="stable")
+        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
+        self.rows = np.repeat(np.arange(len(examples)), [len(x[1]) for x in examples])[order] if examples else terms
+        self.weights = np.concatenate([self.unit(x[1], x[2]) for x in examples])[order] if examples else np.empty(0)
 
     def unit(self, terms, counts) -> np.ndarray:
-        raw = (1 + np.log(np.asarray(counts, float))) * self.idf[list(terms)]
+        raw = (1 + np.log(np.asarray(counts, float))) * self.term_weights[terms]
         return raw / np.linalg.norm(raw)
 
-    @lru_cache(100_000)
-    def score(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, tuple[int, ...]]:
+    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
         """The share of toxic votes among the nearest examples, and the ids of the closest three.
 
-        Blocks are read in the order of the best cosine they allow, until none can reach the
-        last neighbour's; examples as near as that one vote too.
+        Examples as near as the last neighbour vote too.
         """
         if not terms or not len(self.ids):
-            return self.base, ()
-        unit = self.unit(terms, counts)
-        bounds = unit @ self.most[list(terms)]
-        rows, near, least = np.empty(0, np.int64), np.empty(0), 1e-9
-        for block in np.argsort(-bounds):
-            if bounds[block] < least - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, unit):
-                part = slice(*self.starts[term, block : block + 2])
-                sums[self.rows[term][part] - block * BLOCK] += weight * self.weights[term][part]
-            rows = np.append(rows, np.flatnonzero(sums) + block * BLOCK)
-            near = np.append(near, sums[sums != 0])
-            if len(near) >= NEIGHBOURS:
-                least = max(least, np.partition(near, -NEIGHBOURS)[-NEIGHBOURS])
-        chosen = near >= least - 1e-9
-        rows, votes = rows[chosen], near[chosen] ** 2
+            return self.base, []
+        parts = [slice(self.starts[x], self.starts[x + 1]) for x in terms]
+        weights = np.repeat(self.unit(terms, counts), [x.stop - x.start for x in parts]) * np.concatenate([self.weights[x] for x in parts])
+        near = np.bincount(np.concatenate([self.rows[x] for x in parts]), weights, len(self.ids))
+        least = max(1e-9, np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0)
+        rows = np.flatnonzero(near >= least - 1e-12)
+        votes = near[rows] ** 2
         closest = rows[np.lexsort((self.ids[rows], -votes))[:3]]
-        return float((votes @ self.labels[rows] + self.base) / (votes.sum() + 1)), tuple(self.ids[closest].tolist())
+        return float((votes @ self.labels[rows] + self.base) / (votes.sum() + 1)), self.ids[closest].tolist()
 
 
-def _terms(examples: DataFrame) -> list[str]:
-    """The words that mark toxic examples, most telling first."""
+def _terms(examples: DataFrame) -> dict[str, float]:
+    """All words more frequent in toxic examples than in others, with weights from 0 to 1 by how clearly they are."""
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter((word, toxic) for text, toxic in zip(batch["text"], batch["toxic"]) for word in set(_WORD.findall((text or "").lower())))
@@ -94,13 +69,14 @@ def _terms(examples: DataFrame) -> list[str]:
 
     toxic, clean = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
     if not toxic or not clean:
-        return []
+        return {}
     a, b = F.col("toxic") / toxic, F.col("clean") / clean
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    z = (a - b) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    # Half a count less on either side, so that words seen once or twice do not look telling.
+    z = (a - b - (0.5 / toxic + 0.5 / clean)) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     counts = examples.select("text", "toxic").mapInPandas(words, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = counts.where((F.col("toxic") >= 3) & (share < 1)).withColumn("z", z).where((F.col("z") >= LEAST_Z) & (a > LEAST_RATIO * b))
-    return [x["word"] for x in telling.orderBy(F.desc("z"), "word").limit(TERMS).collect()]
+    telling = counts.where(share < 1).withColumn("z", z).where("z > 0")
+    return {x["word"]: x["z"] ** 2 / (x["z"] ** 2 + HALF_Z**2) for x in telling.select("word", "z").orderBy("word").collect()}
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column, id_column: str = "doc_id",
@@ -110,7 +86,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     ``labels`` has the id and ``toxic`` (0 or 1, nulls ignored; of unequal labels of one id
     the higher holds). Only ids for which ``learn_from`` is true serve as examples, at most
     EXAMPLES of them. ``score`` (0 to 1) is the share of distance-weighted toxic votes, and
-    ``evidence`` the ids of the closest examples. Texts without a telling word, nulls and
+    ``evidence`` the ids of the closest examples. Texts without a word that is more frequent in toxic examples, nulls and
     empty texts among them, get the rate of such examples. Term weights count all documents.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & learn_from).groupBy(F.col(id_column).cast("bigint").alias("id"))
@@ -119,7 +95,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"), F.struct("*").alias("document"))
     # At most EXAMPLES rows of two numbers, so every task can hold them.
     examples = materialize(rows.select("id", "text").join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "example-texts")
-    number = {word: k for k, word in enumerate(_terms(examples))}
+    telling = _terms(examples)
+    number = {word: k for k, word in enumerate(telling)}
 
     def count(texts: pd.Series) -> tuple[list[list[int]], list[list[int]]]:
         found = [sorted(Counter(number[x] for x in _WORD.findall((text or "").lower()) if x in number).items()) for text in texts]
@@ -141,16 +118,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     learned = [tuple(x) for x in examples.mapInPandas(profile, "id bigint, toxic bigint, terms array<int>, counts array<int>")
                .select("id", "terms", "counts", "toxic").toLocalIterator()]
     seen = {x["term"]: x["n"] for x in rows.select("text").mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = tuple(math.log((1 + seen.get(-1, 0)) / (1 + seen.get(k, 0))) + 1 for k in range(len(number)))
-    index = rows.sparkSession.sparkContext.broadcast((idf, learned))
-    built: list[_Index] = []
+    weights = np.array([weight * (math.log((1 + seen.get(-1, 0)) / (1 + seen.get(k, 0))) + 1) for k, weight in enumerate(telling.values())])
+    index = rows.sparkSession.sparkContext.broadcast(_Index(weights, learned))
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        if not built:
-            built.append(_Index(*index.value))
-        found = [built[0].score(tuple(terms), tuple(counts)) for terms, counts in zip(*count(texts))]
-        return pd.DataFrame({"score": [x for x, _ in found], "evidence": [list(x) for _, x in found]})
+        found = [index.value.score(terms, counts) for terms, counts in zip(*count(texts))]
+        return pd.DataFrame({"score": [x for x, _ in found], "evidence": [x for _, x in found]})
 
     scored = rows.select("document", score("text").alias("found"))
     return scored.select("document", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
