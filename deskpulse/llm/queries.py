@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe_trie, license_scan, line_dedup, packing, secret_scan, shingle_join, token_counts, toxicity, vector_dedup, vector_topk
+from deskpulse.llm import (bpe_trie, license_scan, line_dedup, merkle_manifest, packing, phrases, repetition, secret_scan, shingle_join, token_counts,
+                           toxicity, vector_dedup, vector_topk)
 from deskpulse.session import ship_package
 
 
@@ -71,3 +72,18 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least three quarters the same."""
     return shingle_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document's text, and whether it passes the quality rules."""
+    return repetition.quality_rules(table(spark, tables_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most clearly belong together."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"), least=30, best=2000)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle leaves, roots and proofs of all documents, checked against a copy with some texts changed."""
+    return merkle_manifest.check_manifest(table(spark, tables_dir, "documents"))
