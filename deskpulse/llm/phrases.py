@@ -24,7 +24,7 @@ from deskpulse.session import materialize
 
 LONGEST = 4
 #: Bytes of text counted together before partial counts are handed on.
-STEP_BYTES = 1 << 23
+STEP_BYTES = 1 << 22
 #: Bits of the table of frequent hashes for each of them, and in all. With more hashes than fit, more rare phrases are counted.
 BITS_PER_HASH = 16
 MOST_BITS = 1 << 31
