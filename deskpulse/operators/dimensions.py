@@ -9,8 +9,8 @@ from deskpulse.functions.rules import DIMENSIONS
 from deskpulse.functions.text import trim_to_null
 
 
-def candidate_members(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
-    """Distinct (dimension, member_name) pairs seen in the clean rows.
+def candidate_members(clean: DataFrame, dimensions=DIMENSIONS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (dimension, member_name) pairs seen in the clean rows, for each value of the ``extra`` columns.
 
     Names lose leading and trailing U+0020 spaces only; NULL and empty names are
     skipped. One scan, unpivoted, with a map-side partial distinct before the shuffle.
@@ -18,29 +18,31 @@ def candidate_members(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     cols = [trim_to_null(src).alias(dim) for dim, src, _ in dimensions]
     names = [dim for dim, _, _ in dimensions]
     return (
-        clean.select(*cols)
-        .unpivot([], names, "dimension", "member_name")
+        clean.select(*extra, *cols)
+        .unpivot(list(extra), names, "dimension", "member_name")
         .where(F.col("member_name").isNotNull())
         .distinct()
     )
 
 
-def upsert_members(existing: DataFrame, candidates: DataFrame) -> DataFrame:
+def upsert_members(existing: DataFrame, candidates: DataFrame, order: tuple[str, ...] = ("member_name",),
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Existing members unchanged plus every unseen candidate name.
 
     New names of a dimension get consecutive ids above that dimension's highest
-    id, in code-point order of name. A rerun with the output as ``existing``
+    id, in ``order`` (code-point order of name). ``keep`` names further columns of both. A rerun with the output as ``existing``
     adds nothing. Only the (small) set of new names is numbered by a window.
     """
-    existing = existing.select("dimension", "member_id", "member_name").distinct()
+    columns = ("dimension", "member_id", "member_name", *keep)
+    existing = existing.select(*columns).distinct()
     new_names = candidates.join(existing.select("dimension", "member_name"),
                                 ["dimension", "member_name"], "left_anti")
     top_ids = existing.groupBy("dimension").agg(F.max("member_id").alias("top_id"))
     numbered = (
         new_names.join(top_ids, "dimension", "left")
         .withColumn("member_id", (F.coalesce(F.col("top_id"), F.lit(0)) + F.row_number().over(
-            Window.partitionBy("dimension").orderBy("member_name"))).cast("int"))
-        .select("dimension", "member_id", "member_name")
+            Window.partitionBy("dimension").orderBy(*order))).cast("int"))
+        .select(*columns)
     )
     return existing.unionByName(numbered)
 

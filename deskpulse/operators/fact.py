@@ -41,8 +41,8 @@ _TIE_BREAK_COLUMNS = (
 )
 
 
-def latest_ticket_rows(clean: DataFrame) -> DataFrame:
-    """One row per space-trimmed ticket id: the latest extract of that ticket.
+def latest_ticket_rows(clean: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per space-trimmed ticket id (and value of ``per``): the latest extract of that ticket.
 
     Order: latest ``extracted_at``, then highest ``batch_id``, then smallest
     status and agent name (NULLs first); identical rows are interchangeable. Rows
@@ -53,7 +53,7 @@ def latest_ticket_rows(clean: DataFrame) -> DataFrame:
         *[trim_to_null(c).alias(c) if c in ("ticket_id",) + FACT_TEXT_COLUMNS else F.col(c)
           for c in clean.columns]
     ).where(F.col("ticket_id").isNotNull())
-    order = Window.partitionBy("ticket_id").orderBy(
+    order = Window.partitionBy("ticket_id", *per).orderBy(
         F.col("extracted_at").desc_nulls_last(), F.col("batch_id").desc_nulls_last(),
         F.col("status").asc_nulls_first(), F.col("agent_name").asc_nulls_first(),
         *[F.col(c).asc_nulls_first() for c in _TIE_BREAK_COLUMNS],
@@ -61,9 +61,9 @@ def latest_ticket_rows(clean: DataFrame) -> DataFrame:
     return trimmed.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
-def complete_latest_rows(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
-    """The latest row of every ticket that has a creation time and a name in each dimension."""
-    return latest_ticket_rows(clean).dropna(subset=["created_time", *[src for _, src, _ in dimensions]])
+def complete_rows(latest: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """The tickets that have a creation time and a name in each dimension."""
+    return latest.dropna(subset=["created_time", *[src for _, src, _ in dimensions]])
 
 
 def build_named_fact(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
@@ -73,7 +73,7 @@ def build_named_fact(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     name gives what grouping by id would, without building members or joining them.
     """
     names = {f"{dim}_id": F.col(src).alias(f"{dim}_name") for dim, src, _ in dimensions}
-    return complete_latest_rows(clean, dimensions).select(
+    return complete_rows(latest_ticket_rows(clean), dimensions).select(
         *[names[c] if c in names else F.col(_CLEAN_NAMES.get(c, c)).alias(c) for c in FACT_COLUMNS])
 
 
@@ -84,9 +84,15 @@ def build_fact(clean: DataFrame, members: DataFrame, dimensions=DIMENSIONS, broa
     dropped; the names become member ids through broadcast joins on the
     dimension tables, whose size the caller has bounded.
     """
-    fact = complete_latest_rows(clean, dimensions)
+    return fact_of_latest(latest_ticket_rows(clean), members, dimensions, broadcast_dims)
+
+
+def fact_of_latest(latest: DataFrame, members: DataFrame, dimensions=DIMENSIONS, broadcast_dims: bool = True,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``build_fact`` for rows already chosen among each ticket's extracts, with the columns of ``keep`` behind the fact's own."""
+    fact = complete_rows(latest, dimensions)
     for dim, src, _ in dimensions:
         table = dimension_table(members, dim)
         table = F.broadcast(table) if broadcast_dims else table
         fact = fact.join(table, fact[src] == table[f"{dim}_name"], "inner").drop(f"{dim}_name")
-    return fact.select(*[F.col(_CLEAN_NAMES.get(c, c)).alias(c) for c in FACT_COLUMNS])
+    return fact.select(*[F.col(_CLEAN_NAMES.get(c, c)).alias(c) for c in FACT_COLUMNS], *keep)

@@ -15,21 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rules import DIMENSION_NAMES
 from deskpulse.operators.cleaning import CLEAN_COLUMNS, enforce_quality_gate, quality_gate_report
-from deskpulse.operators.dimensions import dimension_table
-from deskpulse.operators.warehouse_checks import constraint_violations
-from deskpulse.plans import kpi_reports, snapshots, status_ingest
+from deskpulse.plans import kpi_reports, snapshots, status_ingest, warehouse_loads
 from deskpulse.plans.warehouse import LoadedWarehouse, ReportWarehouse, TicketWarehouse
-from deskpulse.session import materialize, new_work_dir, path_exists
+from deskpulse.plans.warehouse_loads import (LoadRejected, by_creation_time, dimension_tables, newest_load, reject_violations,
+                                             write_load)
+from deskpulse.session import new_work_dir
 from deskpulse.sources import tables
 from deskpulse.sources.csv_staging import read_staging, write_clean_csv
 
 
-class LoadRejected(RuntimeError):
-    """Raised when the warehouse constraints are violated; nothing was written."""
-
-
 def run_cleaning(spark: SparkSession, tables_dir: str, clean_path: str) -> list:
     """Clean the raw extract, gate it, and only then overwrite the clean table."""
     wh = TicketWarehouse(spark, tables_dir)
@@ -40,30 +35,19 @@ def run_cleaning(spark: SparkSession, tables_dir: str, clean_path: str) -> list:
 
 def load_warehouse(spark: SparkSession, tables_dir: str, target: str,
                    warehouse: TicketWarehouse | None = None) -> dict[str, str]:
-    """Upsert dimensions, build and check the fact, then write dims and replace the fact.
+    """Upsert dimensions, build and check the fact, then write all seven tables and publish them at once.
 
-    The fact is range-partitioned and sorted by creation time so Parquet min/max
-    statistics skip files for time-bounded queries.
+    Returns the path of each table. The load before stays in place and readable.
     """
     wh = warehouse or TicketWarehouse(spark, tables_dir)
-    if path_exists(spark, os.path.join(target, "fact_ticket")):
+    if newest_load(spark, target):
         # Members loaded before keep their ids, whether or not this extract still names them.
-        wh.existing_members = materialize(LoadedWarehouse(spark, target).members, "loaded-members")
+        wh.existing_members = LoadedWarehouse(spark, target).members
     # The fact is materialised once in the checkpoint folder (not the warehouse), then
     # checked, and only then written.
     wh.fact = wh.shared_fact
-    violations = (constraint_violations(wh.members, wh.fact, broadcast=wh.broadcast_dims)
-                  .where("violations > 0").collect())
-    if violations:
-        raise LoadRejected(", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in violations))
-    paths = {}
-    for dim in DIMENSION_NAMES:
-        paths[f"dim_{dim}"] = os.path.join(target, f"dim_{dim}")
-        dimension_table(wh.members, dim).coalesce(1).write.mode("overwrite").parquet(paths[f"dim_{dim}"])
-    paths["fact_ticket"] = os.path.join(target, "fact_ticket")
-    fact = wh.fact.repartitionByRange("created_time").sortWithinPartitions("created_time")
-    fact.write.mode("overwrite").parquet(paths["fact_ticket"])
-    return paths
+    reject_violations(wh.members, wh.fact, wh.broadcast_dims)
+    return write_load(spark, target, "full", {**dimension_tables(wh.members), "fact_ticket": by_creation_time(wh.fact)})
 
 
 # ---- published results of writing jobs ------------------------------------------------------
@@ -115,3 +99,18 @@ def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.lit(name).alias("result_set"), F.lit(position).alias("position"), "rows")
         for position, name, path in written]
     return reduce(DataFrame.unionByName, summaries).orderBy("position")
+
+
+def repeated_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of a warehouse loaded after every extract batch, with the tickets that have each."""
+    target = new_work_dir(spark, "warehouse")
+    loads = warehouse_loads.load_batches(spark, tables.read_ticket_export(spark, tables_dir),
+                                         tables.read_dimension_members(spark, tables_dir), target, check=False)
+    return warehouse_loads.members_in_use(spark, loads[-1].folder)
+
+
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which published daily figures each extract batch changed."""
+    loads = warehouse_loads.load_batches(spark, tables.read_ticket_export(spark, tables_dir),
+                                         tables.read_dimension_members(spark, tables_dir), new_work_dir(spark, "warehouse"), check=False)
+    return warehouse_loads.restated_figures(spark, loads)

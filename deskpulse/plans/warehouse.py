@@ -19,6 +19,7 @@ from deskpulse.functions.rules import DIMENSION_NAMES
 from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
 from deskpulse.operators.fact import build_fact, build_named_fact
+from deskpulse.plans.warehouse_loads import newest_load
 from deskpulse.session import materialize
 from deskpulse.sources import tables
 
@@ -91,7 +92,7 @@ class ReportWarehouse(TicketWarehouse):
 
 
 class LoadedWarehouse:
-    """The dimension members and fact written by ``load_warehouse``, read back from storage.
+    """The dimension members and fact that the last published load wrote, read back from storage.
 
     Pass it as ``warehouse=`` to the KPI jobs so they scan the stored fact (pruned
     to the columns each KPI needs) instead of rebuilding it from the extract.
@@ -99,8 +100,10 @@ class LoadedWarehouse:
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spark = spark
-        self.fact = spark.read.parquet(os.path.join(warehouse_dir, "fact_ticket"))
-        parts = [spark.read.parquet(os.path.join(warehouse_dir, f"dim_{d}")).select(
+        # A folder without loads holds the tables themselves.
+        self.folder = newest_load(spark, warehouse_dir) or warehouse_dir
+        self.fact = spark.read.parquet(os.path.join(self.folder, "fact_ticket"))
+        parts = [spark.read.parquet(os.path.join(self.folder, f"dim_{d}")).select(
             F.lit(d).alias("dimension"), F.col(f"{d}_id").alias("member_id"), F.col(f"{d}_name").alias("member_name"))
             for d in DIMENSION_NAMES]
         self.members = reduce(DataFrame.unionByName, parts)

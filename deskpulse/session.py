@@ -81,6 +81,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if there is no such folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(x.getPath().getName() for x in files.listStatus(target)) if files.exists(target) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step that other sessions see either whole or not at all."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(target, False).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made, through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
