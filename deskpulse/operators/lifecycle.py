@@ -100,7 +100,7 @@ def backlog_history(fact: DataFrame, members: DataFrame, broadcast: bool = True)
             .orderBy("day"))
 
 
-def _age_bucket(age: Column, edges=AGE_BUCKET_EDGES) -> tuple[Column, list[str]]:
+def age_bucket(age: Column, edges=AGE_BUCKET_EDGES) -> tuple[Column, list[str]]:
     labels, lo, expr = [], 0, None
     for hi in edges:
         label = f"{lo}-{hi}"
@@ -120,7 +120,7 @@ def _aged_backlog(fact: DataFrame, as_of: dt.date) -> DataFrame:
 
 def backlog_aging(fact: DataFrame, as_of: dt.date, edges=AGE_BUCKET_EDGES) -> DataFrame:
     """bucket_order, age_bucket, backlog_tickets: every bucket, zeros included."""
-    bucket, labels = _age_bucket(F.col("age_days"), edges)
+    bucket, labels = age_bucket(F.col("age_days"), edges)
     aged = _aged_backlog(fact, as_of).select(bucket.alias("b"))
     counts = aged.agg(*[F.count_if(F.col("b") == lab).cast("long").alias(f"c{i}") for i, lab in enumerate(labels)])
     entries = ", ".join(f"{i + 1}, '{lab}', c{i}" for i, lab in enumerate(labels))
@@ -131,7 +131,7 @@ def backlog_aging(fact: DataFrame, as_of: dt.date, edges=AGE_BUCKET_EDGES) -> Da
 def backlog_aging_by_dimension(fact: DataFrame, members: DataFrame, dim: str, as_of: dt.date,
                                edges=AGE_BUCKET_EDGES, broadcast: bool = True) -> DataFrame:
     """<dim>_name, age_bucket, backlog_tickets for each pair with backlog."""
-    bucket, labels = _age_bucket(F.col("age_days"), edges)
+    bucket, labels = age_bucket(F.col("age_days"), edges)
     order = reduce(lambda acc, il: acc.when(F.col("age_bucket") == il[1], F.lit(il[0])),
                    enumerate(labels[1:], start=2), F.when(F.col("age_bucket") == labels[0], F.lit(1)))
     name = f"{dim}_name"

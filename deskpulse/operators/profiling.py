@@ -134,13 +134,23 @@ def coordinate_range_check(fact: DataFrame, lat_range=(-90.0, 90.0), lon_range=(
     return counts.selectExpr("stack(2, 'latitude', c0, 'longitude', c1) as (column_name, violations)")
 
 
-def values_catalog(df: DataFrame, small_domain: int = 20, top: int = 20, tokens=MISSING_TOKENS) -> DataFrame:
+def _value_list() -> Column:
+    """``value(count)`` of every row of a group, most frequent first."""
+    pairs = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("value"), F.col("n"))))
+    return F.array_join(F.transform(pairs, lambda s: F.concat(s["value"], F.lit("("), s["n"].cast("string"), F.lit(")"))), ", ")
+
+
+def values_catalog(df: DataFrame, small_domain: int = 20, top: int = 20, tokens=MISSING_TOKENS, type_share: float = 0.9) -> DataFrame:
     """Per-column catalog of a raw all-text table.
 
     column, dtype (inferred: int, double, datetime or string), null_count,
     unique_count, min and max (typed, for numbers and times), allowed_values
     (sorted members of domains with at most ``small_domain`` values) and
     top_values (``value(count)`` of the ``top`` most frequent values otherwise).
+
+    A column has the narrowest type that at least ``type_share`` of its filled rows fit, so a
+    few bad values don't turn a time column into text. ``misfits`` counts the rows that
+    don't fit and ``misfit_values`` lists their most frequent texts; min and max leave them out.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     long_form = _long_values(df, text_cols, tokens)
@@ -150,42 +160,49 @@ def values_catalog(df: DataFrame, small_domain: int = 20, top: int = 20, tokens=
     as_int = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("long"))
     as_double = F.when(v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), v.try_cast("double"))
     as_time = parse_ticket_time(v)
+    types = {"int": as_int, "double": as_double, "datetime": as_time}
     per_column = counts.groupBy("column_name").agg(
         F.sum("n").alias("filled"),
         F.count(F.lit(1)).alias("unique_count"),
-        F.bool_and(as_int.isNotNull()).alias("all_int"),
-        F.bool_and(as_double.isNotNull()).alias("all_double"),
-        F.bool_and(as_time.isNotNull()).alias("all_time"),
+        *[F.coalesce(F.sum(F.when(typed.isNotNull(), F.col("n"))), F.lit(0)).alias(f"rows_{name}") for name, typed in types.items()],
         F.min(as_double).alias("min_num"), F.max(as_double).alias("max_num"),
         F.min(as_time).alias("min_time"), F.max(as_time).alias("max_time"),
     )
     nulls = null_counts(df.select(*text_cols), tokens)
-    dtype = (F.when(F.col("all_int"), "int").when(F.col("all_double"), "double")
-             .when(F.col("all_time"), "datetime").otherwise("string"))
-    numeric = F.col("all_int") | F.col("all_double")
+    dtype = F.coalesce(*[F.when(F.col(f"rows_{name}") >= F.col("filled") * type_share, name) for name in types], F.lit("string"))
+    per_column = per_column.withColumn("dtype", dtype)
+    numeric, timed = F.coalesce(F.col("dtype").isin("int", "double"), F.lit(False)), F.col("dtype") == "datetime"
+    # The few values that speak against a column's type, most frequent first.
+    fits = F.lit(True)
+    for name, typed in types.items():
+        fits = F.when(F.col("dtype") == name, typed.isNotNull()).otherwise(fits)
+    strays = counts.join(F.broadcast(per_column.select("column_name", "dtype")), "column_name").where(~fits)
+    totals = strays.groupBy("column_name").agg(F.sum("n").alias("misfits"))
+    listed = top_values(strays.select("column_name", "value", "n"), F.lit(top), [F.col("n").desc(), F.col("value").asc()])
+    misfits = totals.join(listed.groupBy("column_name").agg(_value_list().alias("misfit_values")), "column_name")
 
     # At most ``top`` values per column survive, so the lists below stay bounded; a
     # small domain fits in them whole.
     ranked = top_values(counts, F.lit(max(top, small_domain)), [F.col("n").desc(), F.col("value").asc()])
     tops = ranked.groupBy("column_name").agg(
-        F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("value"), F.col("n")))),
-            lambda s: F.concat(s["value"], F.lit("("), s["n"].cast("string"), F.lit(")"))), ", ").alias("top_list"),
+        _value_list().alias("top_list"),
         F.array_join(F.array_sort(F.collect_list("value")), ", ").alias("sorted_list"),
     )
-    catalog = nulls.join(per_column, "column_name", "left").join(tops, "column_name", "left")
+    catalog = nulls.join(per_column, "column_name", "left").join(tops, "column_name", "left").join(misfits, "column_name", "left")
     small = F.col("unique_count") <= small_domain
     return catalog.select(
         F.col("column_name").alias("column"),
-        F.coalesce(dtype, F.lit("string")).alias("dtype"),
+        F.coalesce("dtype", F.lit("string")).alias("dtype"),
         F.col("null_count"),
         F.coalesce(F.col("unique_count"), F.lit(0)).cast("long").alias("unique_count"),
-        F.when(numeric, F.col("min_num").cast("string")).when(F.col("all_time"), F.col("min_time").cast("string"))
+        F.when(numeric, F.col("min_num").cast("string")).when(timed, F.col("min_time").cast("string"))
         .alias("min"),
-        F.when(numeric, F.col("max_num").cast("string")).when(F.col("all_time"), F.col("max_time").cast("string"))
+        F.when(numeric, F.col("max_num").cast("string")).when(timed, F.col("max_time").cast("string"))
         .alias("max"),
         F.when(small & ~numeric, F.col("sorted_list")).alias("allowed_values"),
         F.when(~small | numeric, F.col("top_list")).alias("top_values"),
         F.when(F.col("unique_count") == F.col("filled"), F.lit("unique per row"))
         .when(F.col("filled").isNull(), F.lit("no values")).alias("note"),
+        F.coalesce("misfits", F.lit(0)).cast("long").alias("misfits"),
+        "misfit_values",
     ).orderBy("column")

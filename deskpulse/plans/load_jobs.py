@@ -104,13 +104,13 @@ def kpi_script_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 def repeated_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members of a warehouse loaded after every extract batch, with the tickets that have each."""
     target = new_work_dir(spark, "warehouse")
-    loads = warehouse_loads.load_batches(spark, tables.read_ticket_export(spark, tables_dir),
+    loads = warehouse_loads.load_batches(spark, TicketWarehouse(spark, tables_dir).clean_with_batch,
                                          tables.read_dimension_members(spark, tables_dir), target, check=False)
     return warehouse_loads.members_in_use(spark, loads[-1].folder)
 
 
 def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which published daily figures each extract batch changed."""
-    loads = warehouse_loads.load_batches(spark, tables.read_ticket_export(spark, tables_dir),
+    loads = warehouse_loads.load_batches(spark, TicketWarehouse(spark, tables_dir).clean_with_batch,
                                          tables.read_dimension_members(spark, tables_dir), new_work_dir(spark, "warehouse"), check=False)
     return warehouse_loads.restated_figures(spark, loads)

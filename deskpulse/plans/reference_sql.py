@@ -22,10 +22,14 @@ def reference_sql(name: str) -> str | None:
     path = os.path.join(_SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
         return None
+    with open(path) as fh:
+        return with_warehouse_views("\n".join(line for line in fh.read().splitlines() if not line.startswith("--")))
+
+
+def with_warehouse_views(body: str) -> str:
+    """A statement that may select from the views of ``ticket_warehouse.sql``."""
     with open(os.path.join(_SQL_DIR, "ticket_warehouse.sql")) as fh:
         prefix = fh.read()
-    with open(path) as fh:
-        body = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
     if body.lstrip().upper().startswith("WITH "):
         # The query's own views extend the shared WITH list.
         body = "," + body.lstrip()[4:]

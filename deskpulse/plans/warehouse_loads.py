@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import DIMENSION_NAMES, DIMENSIONS
-from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
 from deskpulse.operators.fact import fact_of_latest, latest_ticket_rows
 from deskpulse.operators.warehouse_checks import constraint_violations
@@ -125,9 +124,10 @@ def rows_by_batch(clean: DataFrame) -> DataFrame:
     return chosen.withColumn("_from", F.col("batch_id")).withColumn("_until", F.lead("batch_id").over(of_ticket))
 
 
-def load_batches(spark: SparkSession, raw: DataFrame, first_members: DataFrame, target: str, check: bool = True) -> list[Load]:
-    """Load the warehouse once for every batch of a raw extract that it hasn't loaded yet, by ascending id.
+def load_batches(spark: SparkSession, clean: DataFrame, first_members: DataFrame, target: str, check: bool = True) -> list[Load]:
+    """Load the warehouse once for every batch that it hasn't loaded yet, by ascending id.
 
+    ``clean`` are clean rows with batch_id and extracted_at: a cleaned extract or staged CSV rows.
     Each load starts from the members of the one before and holds the tickets as known from its
     own and all lower batches. Running it again, or after a stop, goes on behind the last
     published load. Of the loads made by this run the last two keep their tables; all keep
@@ -137,12 +137,12 @@ def load_batches(spark: SparkSession, raw: DataFrame, first_members: DataFrame,
     done = {x.label for x in before}
     if "full" in done:
         raise ValueError("this warehouse was loaded from a whole extract; batch loads need one of their own")
-    batches = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect())
+    batches = sorted(r.batch_id for r in clean.select("batch_id").distinct().collect())
     pending = [x for x in batches if str(x) not in done]
     if not pending:
         return before
     known = read_members(spark, before[-1].folder) if before else first_members.withColumn("first_batch_id", F.lit(None).cast("long"))
-    clean = materialize(clean_tickets(raw, keep=("extracted_at", "batch_id")), "load-rows")
+    clean = materialize(clean, "load-rows")
     members = materialize(members_by_batch(known, clean), "load-members")
     sent = members.count() <= MAX_SENT_MEMBERS
     rows = rows_by_batch(clean)

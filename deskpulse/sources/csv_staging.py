@@ -26,7 +26,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_CSV_OPTIONS = {
+#: How all CSV files of the library are written and read: text is never trimmed, quotes are doubled.
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -74,7 +75,7 @@ def as_staging_text(df: DataFrame) -> DataFrame:
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
     """Write clean rows as a CSV folder with a header, replacing any earlier folder."""
-    as_staging_text(clean).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    as_staging_text(clean).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 # The writer leaves NULL as an unquoted empty field and writes empty text as "".
@@ -86,7 +87,7 @@ _READ_NULL_MARKER = "\u0000"
 def read_staging(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a staged CSV folder back as all-text rows with the given column names."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
             .option("nullValue", _READ_NULL_MARKER).csv(path))
 
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
+from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.plans import load_jobs, warehouse_loads
-from deskpulse.plans.warehouse import LoadedWarehouse
+from deskpulse.plans.warehouse import LoadedWarehouse, TicketWarehouse
 from deskpulse.sources import tables
 from tests_support_rows import raw_export_rows
 
@@ -15,7 +16,7 @@ def batches(spark):
     """Made-up extracts of three batches; the second names a topic that sorts before the first one's."""
     raw = raw_export_rows(spark, [("T-1", 20250106), ("T-2", 20250106), ("T-2", 20250113), ("T-3", 20250113), ("T-1", 20250120)])
     topic = F.when(F.col("batch_id") == 20250113, "alpha").otherwise("zeta")
-    return raw.withColumn("topic", topic).withColumn("created_time", F.lit("2025-01-02 10:00:00"))
+    return clean_tickets(raw.withColumn("topic", topic).withColumn("created_time", F.lit("2025-01-02 10:00:00")), keep=("batch_id", "extracted_at"))
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def test_a_stop_at_any_write_leaves_the_last_load_readable(spark, batches, first
 
 
 def test_restatements_add_up_to_the_last_fact(spark, odd_dir, scratch):
-    loads = warehouse_loads.load_batches(spark, tables.read_ticket_export(spark, odd_dir), tables.read_dimension_members(spark, odd_dir), scratch, check=False)
+    loads = warehouse_loads.load_batches(spark, TicketWarehouse(spark, odd_dir).clean_with_batch, tables.read_dimension_members(spark, odd_dir), scratch, check=False)
     changed = warehouse_loads.restated_figures(spark, loads).groupBy("metric").agg(F.sum(F.col("new_value") - F.col("old_value")).alias("all"))
     fact = LoadedWarehouse(spark, scratch).fact
     want = [("tickets", fact.count()), ("backlog_tickets", fact.where("backlog_flag").count()), ("resolution_sla_met", fact.where("resolution_sla_flag_bool").count())]
