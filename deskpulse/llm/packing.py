@@ -1,28 +1,33 @@
-"""Fixed-length training sequences of whole documents, each followed by the ones most like it."""
+"""Fixed-length training sequences of whole documents, each followed by the ones most like it.
+
+Documents are laid in one order in which those that share telling tokens lie close together.
+Consecutive stretches of that order are the shards of the index: each has posting lists with
+BM25 weights, which return a seed's unused neighbours until its window is full. So the work
+grows with the documents, not with their square.
+"""
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.llm.bpe_trie import text_encoder
-from deskpulse.llm.joins import join_listed
 from deskpulse.session import materialize
 
-#: Documents that one task lays into sequences, and orders by itself when no more are left.
+#: Documents of one shard of the index, and tokens after which it ends earlier.
 SHARD_DOCUMENTS = 2_048
-#: Seeds whose queries a task holds at once.
-SEEDS = 65_536
-#: Of a seed's terms, those with the highest weights that make up the query.
-QUERY_TERMS = 48
+SHARD_TOKENS = 1 << 22
+#: Pieces handed on together hold about so many tokens.
+STEP_TOKENS = 1 << 20
+#: Telling tokens that place a document in the common order.
+MARKS = 4
 #: The usual BM25 settings for term saturation and document length.
 K1, B = 1.2, 0.75
 
@@ -33,64 +38,53 @@ class _Weights:
     def __init__(self, frequency: np.ndarray, documents: int, tokens: int):
         self.idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
         self.mean = tokens / max(1, documents)
+        # Each row ranks all tokens by chance, rare ones first more often. A token that only one document has can't join it to others.
+        chance = np.random.default_rng(0).exponential(size=(MARKS, len(frequency)))
+        self.ranks = np.where(frequency > 1, chance / self.idf, np.inf)
 
     def of(self, tokens: np.ndarray, counts: np.ndarray, lengths) -> np.ndarray:
         """What each token adds to the score of a document of that length."""
         return self.idf[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean))
 
-    def query(self, document: np.ndarray) -> np.ndarray:
-        """The document's most telling tokens."""
-        tokens, counts = np.unique(document, return_counts=True)
-        return tokens[np.argsort(-self.idf[tokens] * counts / (counts + K1), kind="stable")[:QUERY_TERMS]]
-
-
-class _Seeds:
-    """Inverted index of the seeds' queries, which finds the seed that a document answers best."""
-
-    def __init__(self, queries: list[np.ndarray], groups: np.ndarray, rooms: np.ndarray, terms: int):
-        tokens = np.concatenate(queries)
-        order = np.argsort(tokens, kind="stable")
-        self.seeds = np.repeat(np.arange(len(queries), dtype=np.int32), [len(x) for x in queries])[order]
-        self.starts = np.searchsorted(tokens[order], np.arange(terms + 1))
-        self.groups, self.rooms = groups, rooms
-
-    def best(self, document: np.ndarray, weights: _Weights, pick: int) -> tuple[int, int, float] | None:
-        """Group, room and score of the best seed; ``pick`` chooses among equal ones, so that copies spread."""
-        tokens, counts = np.unique(document, return_counts=True)
-        starts, sizes = self.starts[tokens], self.starts[tokens + 1] - self.starts[tokens]
-        ends = np.cumsum(sizes)
-        if not ends[-1]:
-            return None
-        listed = self.seeds[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)]
-        scores = np.bincount(listed, np.repeat(weights.of(tokens, counts, len(document)), sizes))
-        equal = np.flatnonzero(scores >= scores.max() * (1 - 1e-9))
-        seed = equal[pick % len(equal)]
-        return int(self.groups[seed]), int(self.rooms[seed]), float(scores[seed])
+    def marks(self, document: np.ndarray) -> bytes:
+        """The document's first token in each ranking; the more telling tokens two documents share, the likelier these are equal."""
+        tokens = np.unique(document)
+        return tokens[self.ranks[:, tokens].argmin(axis=1)].astype(">u4").tobytes()
 
 
 class _Bm25:
-    """Inverted index of a few documents: posting lists by token, with BM25 weights."""
+    """Inverted index of a shard: posting lists by token, with BM25 weights."""
 
     def __init__(self, documents: list[np.ndarray], weights: _Weights):
         n, lengths = len(documents), np.array([len(x) for x in documents])
         keys = np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), lengths)
         keys, counts = np.unique(keys, return_counts=True)
-        self.documents, token = keys % n, keys // n
-        self.tokens, self.starts = np.unique(token, return_index=True)
-        self.starts = np.append(self.starts, len(keys))
+        token, self.documents = np.divmod(keys, n)
         self.weights = weights.of(token, counts, lengths[self.documents])
-        self.query, self.size = weights.query, n
+        self.starts = np.flatnonzero(np.diff(token, prepend=-1))
+        self.sizes = np.diff(np.append(self.starts, len(keys)))
+        # The lists that each document's own tokens name, document by document.
+        order = np.argsort(self.documents, kind="stable")
+        self.lists = np.repeat(np.arange(len(self.starts)), self.sizes)[order]
+        self.ends = np.cumsum(np.bincount(self.documents, minlength=n))
+        self.size = n
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 score of every document of the shard, with the whole seed as the query."""
+        lists = self.lists[self.ends[seed - 1] if seed else 0 : self.ends[seed]]
+        sizes = self.sizes[lists]
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1]) + np.repeat(self.starts[lists] - ends + sizes, sizes)
+        return np.bincount(self.documents[places], self.weights[places], self.size)
 
-    def scores(self, document: np.ndarray) -> np.ndarray:
-        """BM25 score of every document for this one's most telling tokens."""
-        parts = [slice(self.starts[x], self.starts[x + 1]) for x in np.searchsorted(self.tokens, self.query(document))]
-        return np.bincount(np.concatenate([self.documents[x] for x in parts]), np.concatenate([self.weights[x] for x in parts]), self.size)
 
+def _order(documents: list[np.ndarray], length: int, filled: int, weights: _Weights) -> list[int]:
+    """An order of the documents in which every window is filled with neighbours of the one it begins with.
 
-def _order(documents: list[np.ndarray], length: int, weights: _Weights) -> list[int]:
-    """An order of the documents in which every window is filled with neighbours of the one it begins with."""
+    ``filled`` tokens already stand in the window that the first document enters.
+    """
     index, unused = _Bm25(documents, weights), np.ones(len(documents), bool)
-    order, filled, following = [], 0, iter(())
+    order, following = [], iter(())
     for seed in range(len(documents)):
         current = seed if unused[seed] else None
         while current is not None:
@@ -100,7 +94,7 @@ def _order(documents: list[np.ndarray], length: int, weights: _Weights) -> list[
             filled += len(documents[current])
             if filled // length != window or len(order) == 1:
                 # This document begins or enters a new window, so its neighbours fill it.
-                scores = index.scores(documents[current])
+                scores = index.scores(current)
                 ranked = np.flatnonzero(unused & (scores > 0))
                 following = iter(ranked[np.argsort(-scores[ranked], kind="stable")].tolist())
             current = next((x for x in following if unused[x]), None)
@@ -127,67 +121,6 @@ def _weights(encoded: DataFrame, documents: int, tokens: int) -> _Weights:
     return _Weights(frequency, documents, tokens)
 
 
-def _grouped(encoded: DataFrame, length: int, documents: int, tokens: int) -> DataFrame:
-    """(key, group, place) of every document: those of a group, in the order of their places, fill a window.
-
-    In each round some of the documents left become seeds. Every other one goes to the seed
-    that it answers best, out of all, and a seed takes the best of those until its window is
-    full. There are half as many seeds as windows to fill, so most find enough; who finds no
-    room tries again in the next round. The last few are ordered in one task.
-    """
-    context = encoded.sparkSession.sparkContext
-    shared = context.broadcast(_weights(encoded, documents, tokens))
-    terms, placed, turn, left = len(shared.value.idf), None, 0, encoded
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(ids=[shared.value.query(x).astype("<i4").tobytes() for x in _tokens(batch)])
-
-    def answers(seeds):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = [seeds.value.best(x, shared.value, pick) for x, pick in zip(_tokens(batch), batch["pick"])]
-                rows = [(*row, *x) for row, x in zip(batch[["key", "pick", "tokens"]].itertuples(index=False), found) if x]
-                yield pd.DataFrame(rows, columns=["key", "pick", "tokens", "group", "room", "score"])
-        return run
-
-    def order(rest: pd.DataFrame) -> pd.DataFrame:
-        rest = rest.sort_values(["id", "ids"], kind="stable")
-        places = _order(_tokens(rest), length, shared.value)
-        return pd.DataFrame({"key": rest["key"].to_numpy()[places], "group": 0, "place": np.arange(len(places))})
-
-    while documents > SHARD_DOCUMENTS:
-        # A few are drawn even where all texts are tiny.
-        share = min(0.5, max(tokens / (2 * length), 16) / documents)
-        drawn = F.pmod(F.xxhash64("pick", F.lit(turn)), F.lit(1 << 30)) < int(share * (1 << 30))
-        queries = materialize(left.where(drawn).select("key", "pick", "tokens", "ids").mapInPandas(ask, "key bigint, pick bigint, tokens bigint, ids binary"), "packing-seeds")
-        found = []
-        for part in range(parts := math.ceil(queries.count() / SEEDS)):
-            seeds = queries.where(F.pmod("pick", F.lit(parts)) == part).toPandas()
-            if len(seeds):
-                index = _Seeds([np.frombuffer(x, "<i4") for x in seeds["ids"]], seeds["pick"].to_numpy(), -seeds["tokens"].to_numpy() % length, terms)
-                found.append(left.where(~drawn).select("key", "pick", "tokens", "ids")
-                             .mapInPandas(answers(context.broadcast(index)), "key bigint, pick bigint, tokens bigint, group bigint, room bigint, score double"))
-        taken = queries.select("key", F.col("pick").alias("group"), F.lit(0).alias("place"), "tokens")
-        if found:
-            best = found[0]
-            if len(found) > 1:
-                best = (reduce(DataFrame.unionByName, found).groupBy("key", "pick", "tokens")
-                        .agg(F.max_by(F.struct("group", "room", "score"), "score").alias("best")).select("key", "pick", "tokens", "best.*"))
-            ranked = Window.partitionBy("group").orderBy(F.desc("score"), "pick", "key")
-            before = F.coalesce(F.sum("tokens").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-            best = best.withColumn("before", before).withColumn("place", F.row_number().over(ranked)).where("before < room")
-            taken = taken.unionByName(best.select("key", "group", "place", "tokens"))
-        taken = materialize(taken, "packing-groups")
-        count, size = taken.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-        documents, tokens, turn = documents - count, tokens - size, turn + 1
-        taken = taken.select("key", "group", "place")
-        placed = placed.unionByName(taken) if placed else taken
-        left = join_listed(encoded, placed.select("key"), "key", "left_anti")
-    rest = left.withColumn("group", F.lit(0)).groupBy("group").applyInPandas(order, "key bigint, group bigint, place int")
-    return placed.unionByName(rest) if placed else rest
-
-
 def pack_documents(documents: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, id_column: str = "doc_id",
                    text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Pieces of documents laid gapless into sequences of ``length`` tokens.
@@ -198,12 +131,14 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 2048, en
     long. A document is cut where a sequence is full and goes on in the next. Repeated rows
     are packed like any other; other columns are not carried.
 
-    A seed is followed by the documents that answer it best by BM25, out of all documents,
-    until a sequence is full. Groups made so are dealt to shards of bounded size and laid one
-    after the other. Only a shard's last sequence can be short.
+    A seed is followed by its unused neighbours, best BM25 score first, until a sequence is
+    full. Frequencies and lengths count all documents. Neighbours come from the seed's shard,
+    which holds the documents that share most of its telling tokens. Only the last sequence
+    of a partition can be short.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["id"].dataType
+    most_documents, most_tokens = SHARD_DOCUMENTS, SHARD_TOKENS
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(vocabulary, packed=True)
@@ -216,24 +151,44 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 2048, en
     if with_ids:
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["group", "place"], kind="stable")
-        found = _tokens(shard)
-        ids, rows, at = shard["id"].tolist(), [], 0
-        first = int(shard["shard"].iloc[0]) << 32
-        for k, tokens in enumerate(found):
-            start = 0
-            while start < len(tokens):
-                piece = tokens[start : start + length - at % length]
-                row = ids[k], start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(tokens), first + at // length, at % length
-                rows.append((*row, piece.tolist()) if with_ids else row)
-                start, at = start + len(piece), at + len(piece)
-        return pd.DataFrame(rows, columns=schema.names)
-
     encoded = source.mapInPandas(encode, T.StructType([T.StructField("id", id_type), T.StructField("ids", T.BinaryType()), T.StructField("tokens", T.LongType())]))
-    # Copies of a text share a hash, so the id tells them apart; rows alike in both are rare.
-    encoded = materialize(encoded.select(F.monotonically_increasing_id().alias("key"), F.xxhash64("id", F.crc32("ids")).alias("pick"), "*"), "packing-tokens")
+    encoded = materialize(encoded.select(F.monotonically_increasing_id().alias("key"), "*"), "packing-tokens")
     count, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    shard = F.pmod(F.xxhash64("group"), F.lit(max(1, math.ceil(count / SHARD_DOCUMENTS))))
-    grouped = join_listed(encoded.select("key", "id", "ids", "tokens"), _grouped(encoded, length, count, tokens), "key")
-    return grouped.withColumn("shard", shard).groupBy("shard").applyInPandas(pack, schema)
+    weights = encoded.sparkSession.sparkContext.broadcast(_weights(encoded, count, tokens))
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(marks=[weights.value.marks(x) for x in _tokens(batch)])
+
+    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
+        ids, held, size = [], [], 0
+        for batch in batches:
+            for name, document in zip(batch["id"].tolist(), _tokens(batch)):
+                ids.append(name)
+                held.append(document)
+                size += len(document)
+                if len(held) == most_documents or size >= most_tokens:
+                    yield ids, held
+                    ids, held, size = [], [], 0
+        if held:
+            yield ids, held
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, rows, size = 0, [], 0
+        first = TaskContext.get().partitionId() << 32
+        for ids, held in shards(batches):
+            for k in _order(held, length, at, weights.value):
+                document, start = held[k], 0
+                while start < len(document):
+                    piece = document[start : start + length - at % length]
+                    row = ids[k], start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(document), first + at // length, at % length
+                    rows.append((*row, piece.astype(np.int32)) if with_ids else row)
+                    start, at, size = start + len(piece), at + len(piece), size + len(piece)
+                    if size >= STEP_TOKENS:
+                        yield pd.DataFrame(rows, columns=schema.names)
+                        rows, size = [], 0
+        yield pd.DataFrame(rows, columns=schema.names)
+
+    # Marks are cheap to make again, so the tokens are not written a second time with them.
+    marked = encoded.mapInPandas(mark, T.StructType([*encoded.schema.fields, T.StructField("marks", T.BinaryType())]))
+    return marked.repartitionByRange("marks", "key").sortWithinPartitions("marks", "key").select("id", "ids", "tokens").mapInPandas(pack, schema)
