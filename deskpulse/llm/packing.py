@@ -23,9 +23,9 @@ from deskpulse.session import materialize
 
 #: Documents of one shard of the index, and tokens after which it ends earlier.
 SHARD_DOCUMENTS = 2_048
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 20
 #: Pieces handed on together hold about so many tokens.
-STEP_TOKENS = 1 << 20
+STEP_TOKENS = 1 << 19
 #: Telling tokens that place a document in the common order.
 MARKS = 4
 #: The usual BM25 settings for term saturation and document length.
