@@ -1,164 +1,67 @@
 """Merge ticket extract batches into a current-state table, one row per ticket.
 
-Batches are consumed in ascending ``batch_id``. Each batch commits only its own
-contribution: the best row per ticket within the batch and its number of
-distinct rows (a *delta*). The deltas of all pending batches are prepared in
-one job, each in its own folder, and then committed one batch at a time, in
-order, to a commit log tagged with the batch id. The current table is the merge of all
-committed deltas; after every ``compact_every`` deltas the merge is written as
-a new base, so reads stay short. Committing a batch therefore costs work in
-proportion to the batch, not to the whole table.
-
-A run first reads the commit log and skips committed batches, so a stopped run
-resumes from the last commit and reprocessing a committed batch changes
-nothing; a batch that failed before its commit is simply redone (its delta
-folder is overwritten). Rows without a ticket id are quarantined per batch.
-Merging is associative: the best row is chosen by extraction time and the
-counts add up, so deltas can be merged in any grouping.
+Every batch is summed up into a partition of its own: the best row per ticket within the batch
+and its number of distinct rows, beside the rows set aside because they lack a ticket id. A
+partition appears whole or not at all, so the batches that have one are done: a stopped run
+resumes with the others, and merging a done batch again changes nothing. The current table is
+one aggregation over all partitions; the best row is chosen by extraction time and the counts
+add up, so neither the order nor the grouping of batches matters.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import RAW_TEXT_COLUMNS
 from deskpulse.functions.text import trim_to_null
-from deskpulse.sources.versioned_table import VersionedTable
+from deskpulse.session import folder_names
 
 SNAPSHOT_COLUMNS = RAW_TEXT_COLUMNS + ("batch_id", "extracted_at", "versions")
 
 
-def _rank_window() -> Window:
-    return Window.partitionBy("ticket_id").orderBy(*_rank_order())
-
-
-def _rank_order() -> list:
-    order = [F.col("extracted_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
-             F.col("agent_name").asc_nulls_first(), F.col("batch_id").desc()]
-    # Rows still tied are ordered by every other column in export order, NULLs first.
-    order += [F.col(c).asc_nulls_first() for c in RAW_TEXT_COLUMNS if c not in ("ticket_id", "status", "agent_name")]
-    return order
+def best_rows(candidates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per ``keys``: the latest extract of a ticket, with the summed version count.
 
+    Ties keep the smallest status, then agent name, then every other column in export order,
+    NULLs first. Rank and sum share one exchange.
+    """
+    others = [c for c in (*RAW_TEXT_COLUMNS, "batch_id") if c not in ("ticket_id", "status", "agent_name")]
+    order = [F.col("extracted_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ("status", "agent_name", *others)]]
+    group = Window.partitionBy(*keys)
+    ranked = candidates.withColumn("_rank", F.row_number().over(group.orderBy(*order))).withColumn("versions", F.sum("versions").over(group))
+    return ranked.where("_rank = 1").select(*SNAPSHOT_COLUMNS)
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """One row per ticket: the best candidate row and the summed version count.
 
-    The best row comes from a row_number() = 1 window, which Spark cuts per
-    partition before the exchange; the count is a sum that combines map-side.
-    Neither gathers all rows of a busy ticket in one task.
-    """
-    best = (candidates.withColumn("_rank", F.row_number().over(_rank_window()))
-            .where("_rank = 1").drop("_rank", "versions"))
-    totals = candidates.groupBy("ticket_id").agg(F.sum("versions").cast("long").alias("versions"))
-    return best.join(totals, "ticket_id").select(*SNAPSHOT_COLUMNS)
+def summed_up(raw: DataFrame) -> DataFrame:
+    """The partitions' rows: per batch and ticket the best row, and every row without a ticket id as it came."""
+    key = trim_to_null("ticket_id")
+    counted = raw.select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at").withColumn("versions", F.lit(1).cast("long"))
+    distinct = counted.where(key.isNotNull()).dropDuplicates().withColumn("ticket_id", key)
+    return best_rows(distinct, ("batch_id", "ticket_id")).withColumn("quarantined", F.lit(False)).unionByName(
+        counted.where(key.isNull()).withColumn("quarantined", F.lit(True)))
 
 
-def store_schema(raw: DataFrame):
-    """Schema of the current-state table for a raw extract."""
-    return raw.select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at").withColumn(
-        "versions", F.lit(0).cast("long")).schema
+def merged_batches(spark: SparkSession, state_dir: str) -> set[int]:
+    """Ids of the batches merged so far."""
+    return {int(name.removeprefix("batch=")) for name in folder_names(spark, state_dir) if name.startswith("batch=")}
 
 
-def batch_deltas(rows: DataFrame) -> DataFrame:
-    """Per batch and ticket: the best row and the number of distinct rows of that batch.
+def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str, max_batches: int | None = None) -> DataFrame:
+    """Merge the batches of ``raw`` not merged yet, lowest ids first and at most ``max_batches``, and return the current table.
 
-    Rows of different batches never meet: both the ranking window and the count
-    are keyed by (batch_id, ticket_id), so many batches are prepared in one job.
+    Only the batch ids reach the driver. A batch that arrives after higher ids is merged all the same.
     """
-    key = trim_to_null("ticket_id")
-    candidates = rows.dropDuplicates().select(
-        key.alias("ticket_id"), *[c for c in SNAPSHOT_COLUMNS if c not in ("ticket_id", "versions")],
-        F.lit(1).cast("long").alias("versions"))
-    w = Window.partitionBy("batch_id", "ticket_id").orderBy(*_rank_order())
-    best = candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "versions")
-    totals = candidates.groupBy("batch_id", "ticket_id").agg(F.sum("versions").cast("long").alias("versions"))
-    return best.join(totals, ["batch_id", "ticket_id"]).select(*SNAPSHOT_COLUMNS)
-
-
-class SnapshotStore:
-    """Committed deltas and compacted bases of the current-state table."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 16):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.deltas = VersionedTable(spark, os.path.join(state_dir, "deltas"))
-        self.bases = VersionedTable(spark, os.path.join(state_dir, "bases"))
-        self.compact_every = compact_every
-
-    def _pending_delta_paths(self) -> list[str]:
-        """Delta folders committed after the latest base."""
-        base_upto = max((r.tag for r in self.bases.entries()), default=0)
-        return [r.version_path for r in self.deltas.entries() if r.commit_seq > base_upto]
-
-    def current(self) -> DataFrame | None:
-        parts = [self.spark.read.parquet(p).select(*SNAPSHOT_COLUMNS) for p in self._pending_delta_paths()]
-        base = self.bases.latest()
-        if base is not None:
-            parts.insert(0, base.select(*SNAPSHOT_COLUMNS))
-        if not parts:
-            return None
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        return merge_candidates(merged)
-
-    def commit_batch(self, batch_id: int, delta: DataFrame) -> None:
-        """Commit a batch from its delta rows (per ticket: best row and distinct-row count)."""
-        self.deltas.commit(delta, batch_id)
-        self._compact_if_due()
-
-    def commit_prepared(self, batch_id: int, path: str) -> None:
-        """Commit a batch whose delta is already written at ``path``."""
-        self.deltas.commit_path(path, batch_id)
-        self._compact_if_due()
-
-    def _compact_if_due(self) -> None:
-        if len(self._pending_delta_paths()) >= self.compact_every:
-            # The base records how far into the delta log it reaches.
-            self.bases.commit(self.current(), self.deltas.last_commit().commit_seq)
-
-
-def merge_ticket_snapshots(spark: SparkSession, raw: DataFrame, state_dir: str,
-                           max_batches: int | None = None, compact_every: int = 16) -> DataFrame:
-    """Merge every uncommitted batch of ``raw`` (at most ``max_batches``) and return the current table.
-
-    The list of batch ids (one per extract) and the commit logs are the only
-    things collected to the driver. A batch that arrives after higher ids were
-    merged is still merged correctly: the best row is chosen by extraction
-    time, not by the order of merging.
-    """
-    store = SnapshotStore(spark, state_dir, compact_every)
-    done = store.deltas.committed_tags()
-    pending = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect() if r.batch_id not in done)
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    valid = trim_to_null("ticket_id").isNotNull()
-    if pending:
-        # Quarantine is idempotent per batch: one write replaces the pending batches' partitions.
-        (raw.where(F.col("batch_id").isin(*pending) & (~valid | F.col("ticket_id").isNull()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(os.path.join(state_dir, "quarantine")))
+    done = merged_batches(spark, state_dir)
+    pending = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect() if r.batch_id not in done)[:max_batches]
     if pending:
-        # Every pending batch's delta is prepared in one job; the deltas only become part of the
-        # table when committed, one batch at a time and in batch order.
-        prepared = os.path.join(state_dir, "prepared")
-        (batch_deltas(raw.where(F.col("batch_id").isin(*pending) & valid))
-         .withColumn("_batch", F.col("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-         .parquet(prepared))
-        written = {r[0] for r in spark.read.parquet(prepared).select("_batch").distinct().collect()}
-        empty = None
-        for batch_id in pending:
-            if batch_id in written:
-                store.commit_prepared(batch_id, os.path.join(prepared, f"_batch={batch_id}"))
-            else:
-                # A batch whose rows were all quarantined still commits, with an empty delta.
-                empty = empty or spark.createDataFrame([], store_schema(raw))
-                store.commit_batch(batch_id, empty)
-    current = store.current()
-    if current is None:
-        return spark.createDataFrame([], store_schema(raw))
-    return current
+        (summed_up(raw.where(F.col("batch_id").isin(*pending))).withColumn("batch", F.col("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state_dir))
+    elif not done:
+        return best_rows(summed_up(raw), ("ticket_id",))
+    return best_rows(spark.read.parquet(state_dir).where("not quarantined"), ("ticket_id",))
+
+
+def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rows of all merged batches that lack a ticket id, as they came."""
+    return spark.read.parquet(state_dir).where("quarantined").select(*RAW_TEXT_COLUMNS, "batch_id", "extracted_at")

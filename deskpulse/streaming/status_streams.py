@@ -4,11 +4,10 @@ The log is delivered at least once and partly late. Repeats are removed by
 streaming deduplication on ``event_id`` (Spark's state store keeps the ids seen,
 partitioned across executors and checkpointed with the query), so each
 micro-batch carries only events never seen before, whatever their arrival
-order. Each micro-batch is then merged into its result table by
-``foreachBatch`` with ordinary DataFrame operations; every merge commits a new
-version of a ``VersionedTable`` tagged with the epoch id and a replayed epoch is
-skipped, so a restart neither loses nor double counts events. Everything runs
-in the JVM; no Python runs per ticket or per row.
+order. Each micro-batch is summed up and written to a folder of its own, named
+by its epoch; a replayed epoch overwrites its own folder, so a restart neither
+loses nor double counts events. Summing up all epochs gives the result.
+Everything runs in the JVM; no Python runs per ticket or per row.
 
 The hourly job instead uses an event-time watermark: each hour is emitted once
 the watermark passes it and events later than the watermark are dropped.
@@ -18,15 +17,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import CANONICAL_STATUSES
 from deskpulse.functions.text import canonical_status, strip_whitespace
 from deskpulse.functions.timecols import instant_wall_clock, wall_clock_instant
-from deskpulse.session import new_work_dir
+from deskpulse.session import new_work_dir, path_exists
 from deskpulse.sources.tables import STATUS_LOG_SCHEMA, table_path
-from deskpulse.sources.versioned_table import VersionedTable
 
 
 def log_files(tables_dir: str) -> str:
@@ -47,31 +45,22 @@ def new_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull()).dropDuplicates(["event_id"])
 
 
-def _merge_each_batch(table: VersionedTable, merge, empty_schema: str):
-    """foreachBatch handler committing ``merge(stored, batch)`` once per epoch."""
+def _run(stream: DataFrame, sum_up, table: str, checkpoint: str) -> DataFrame:
+    """Write ``sum_up(micro-batch)`` of every epoch, then return ``sum_up`` of all epochs so far."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in table.committed_tags():
-            return
-        stored = table.latest()
-        if stored is None:
-            stored = batch.sparkSession.createDataFrame([], empty_schema)
-        table.commit(merge(stored, batch), epoch_id)
-    return handle
-
-
-def _run(query_df: DataFrame, table: VersionedTable, merge, empty_schema: str, checkpoint: str) -> None:
-    query = (query_df.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_merge_each_batch(table, merge, empty_schema))
-             .trigger(availableNow=True).start())
+        sum_up(batch).write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
+
+    query = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+             .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
+    spark = stream.sparkSession
+    written = spark.read.schema(stream.schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], stream.schema)
+    return sum_up(written.select(stream.columns))
 
 
 # ---- current status per ticket ------------------------------------------------------------
 
 CURRENT_STATUS_COLUMNS = ("ticket_id", "status", "status_time", "changed_by", "events")
-_CURRENT_TABLE_SCHEMA = ("ticket_id string, status string, status_time timestamp_ntz, changed_by string, "
-                         "events bigint, best_seq int, best_event_id bigint")
 
 
 def _latest_per_ticket(rows: DataFrame) -> DataFrame:
@@ -82,32 +71,23 @@ def _latest_per_ticket(rows: DataFrame) -> DataFrame:
             .select("ticket_id", "b.status", "b.status_time", "b.changed_by", "events", "b.best_seq", "b.best_event_id"))
 
 
-def merge_current_status(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The current-status table after a micro-batch of never-seen events."""
-    fresh = batch.select("ticket_id", "status", F.col("event_time").alias("status_time"), "changed_by",
-                         F.lit(1).cast("long").alias("events"), F.col("seq").alias("best_seq"),
-                         F.col("event_id").alias("best_event_id"))
-    return _latest_per_ticket(stored.unionByName(fresh))
-
-
 def current_status_stream(events: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Never-seen events with their canonical status, ready to merge."""
-    return new_events(events).select("ticket_id", "event_id", "seq", "event_time",
-                                     canonical_status("status", statuses).alias("status"), "changed_by")
+    return new_events(events).select("ticket_id", canonical_status("status", statuses).alias("status"), F.col("event_time").alias("status_time"),
+                                     "changed_by", F.lit(1).cast("long").alias("events"), F.col("seq").alias("best_seq"),
+                                     F.col("event_id").alias("best_event_id"))
 
 
 def run_current_status(spark: SparkSession, source_path: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available log files into the current-status table and return it."""
-    table = VersionedTable(spark, os.path.join(work_dir, "current_status"))
-    _run(current_status_stream(read_status_stream(spark, source_path, max_files_per_trigger)), table,
-         merge_current_status, _CURRENT_TABLE_SCHEMA, os.path.join(work_dir, "checkpoint_current_status"))
-    return table.latest().select(*CURRENT_STATUS_COLUMNS)
+    stream = current_status_stream(read_status_stream(spark, source_path, max_files_per_trigger))
+    return _run(stream, _latest_per_ticket, os.path.join(work_dir, "current_status"),
+                os.path.join(work_dir, "checkpoint_current_status")).select(*CURRENT_STATUS_COLUMNS)
 
 
 # ---- daily flow counts -------------------------------------------------------------------------
 
-DAILY_FLOW_SCHEMA = "event_date date, opened bigint, resolved bigint, closed bigint, reopened bigint"
 _FLOW_COLUMNS = ("opened", "resolved", "closed", "reopened")
 
 
@@ -130,18 +110,16 @@ def daily_flow_stream(events: DataFrame) -> DataFrame:
     return counted.unionByName(opened)
 
 
-def merge_daily_flow(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return (stored.unionByName(batch).groupBy("event_date")
+def _counts_per_day(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("event_date")
             .agg(*[F.sum(c).cast("long").alias(c) for c in _FLOW_COLUMNS]))
 
 
 def run_daily_flow(spark: SparkSession, source_path: str, work_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available log files into the daily flow table and return it."""
-    table = VersionedTable(spark, os.path.join(work_dir, "daily_flow"))
-    _run(daily_flow_stream(read_status_stream(spark, source_path, max_files_per_trigger)), table,
-         merge_daily_flow, DAILY_FLOW_SCHEMA, os.path.join(work_dir, "checkpoint_daily_flow"))
-    return table.latest().select("event_date", *_FLOW_COLUMNS).orderBy("event_date")
+    stream = daily_flow_stream(read_status_stream(spark, source_path, max_files_per_trigger))
+    return _run(stream, _counts_per_day, os.path.join(work_dir, "daily_flow"), os.path.join(work_dir, "checkpoint_daily_flow")).orderBy("event_date")
 
 
 # ---- hourly flow with a watermark -------------------------------------------------------------------
@@ -176,14 +154,19 @@ def hourly_open_stream(events: DataFrame, lateness: str = "1 hour") -> DataFrame
 
 def run_hourly_open(spark: SparkSession, source_path: str, work_dir: str, lateness: str = "1 hour",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append finished hours to a Parquet file sink (exactly-once by its own log) and return them."""
+    """Append finished hours to a Parquet file sink (exactly-once by its own log) and return them.
+
+    ``open_tickets`` carries the changes on from hour to hour, over all finished hours.
+    """
     sink = os.path.join(work_dir, "hourly_open")
-    query = (hourly_open_stream(read_status_stream(spark, source_path, max_files_per_trigger), lateness)
-             .writeStream.outputMode("append").format("parquet")
+    hours = hourly_open_stream(read_status_stream(spark, source_path, max_files_per_trigger), lateness)
+    query = (hours.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", os.path.join(work_dir, "checkpoint_hourly_open"))
              .option("path", sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink).select(*HOURLY_COLUMNS).orderBy("hour_start")
+    # One row per hour, so a single task can add them up.
+    so_far = F.sum("net_open_change").over(Window.orderBy("hour_start"))
+    return spark.read.schema(hours.schema).parquet(sink).select(*HOURLY_COLUMNS, so_far.alias("open_tickets")).orderBy("hour_start")
 
 
 # ---- jobs over a folder of tables -------------------------------------------------------------------

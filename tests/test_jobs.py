@@ -155,6 +155,13 @@ def test_hourly_stream_drops_events_behind_the_watermark(spark, scratch):
     got = {r.hour_start: r.opened for r in hours}
     assert got[t0] == 1  # the 10:05 event came after the watermark passed 11:00 and was dropped
     assert got[t0 + dt.timedelta(hours=5)] == 3
+    assert [r.open_tickets for r in hours] == [1, 4]
+
+
+def test_hourly_stream_without_a_finished_hour_is_empty(spark, scratch):
+    at = dt.datetime(2025, 3, 1, 10, 0)
+    spark.createDataFrame([(1, "T1", 0, at, "New", None, at, None)], STATUS_LOG_SCHEMA).write.parquet(os.path.join(scratch, "landing", "f0"))
+    assert status_streams.run_hourly_open(spark, os.path.join(scratch, "landing") + "/*", os.path.join(scratch, "w")).count() == 0
 
 
 def test_raw_csv_reader_normalises_headers_and_missing_values(spark, scratch):
@@ -191,8 +198,8 @@ def test_snapshot_batch_without_valid_rows_still_commits(spark, scratch):
     raw = raw_export_rows(spark, [("T-1", 20250106), ("  ", 20250113), ("T-1", 20250120)])
     merged = snapshots.merge_ticket_snapshots(spark, raw, scratch)
     assert [(r.ticket_id, r.batch_id, r.versions) for r in merged.collect()] == [("T-1", 20250120, 2)]
-    store = snapshots.SnapshotStore(spark, scratch)
-    assert store.deltas.committed_tags() == {20250106, 20250113, 20250120}
+    assert snapshots.merged_batches(spark, scratch) == {20250106, 20250113, 20250120}
+    assert [r.ticket_id for r in snapshots.quarantined_rows(spark, scratch).collect()] == ["  "]
 
 
 def test_ingest_keeps_stored_events_when_new_rows_have_another_column(spark, odd_dir, scratch):
