@@ -3,11 +3,11 @@
 import pytest
 
 from compare import diff_rows, duckdb_rows
-from deskpulse.plans import kpi_reports, load_jobs, load_reports, report_queries
+from deskpulse.plans import kpi_reports, load_jobs, load_reports, report_queries, ticket_reports
 from deskpulse.plans.reference_sql import reference_query_names, reference_sql
 from deskpulse.streaming import status_streams
 
-MODULES = (load_reports, kpi_reports, report_queries, load_jobs, status_streams)
+MODULES = (load_reports, kpi_reports, report_queries, ticket_reports, load_jobs, status_streams)
 
 # Results whose order is part of their meaning.
 ORDERED = {
