@@ -49,9 +49,9 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 held = []
         if held:
             counters += np.bincount((np.concatenate(held) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"id": batch["id"], "n": sizes, "signature": signatures, "part": -1, "counts": None})
+        yield pd.DataFrame({"id": batch["id"], "text_hash": batch["text_hash"], "n": sizes, "signature": signatures, "part": -1, "counts": None})
     parts = [counters[k : k + _PART].astype("<u4").tobytes() for k in range(0, COUNTERS, _PART)]
-    yield pd.DataFrame({"id": None, "n": 0, "signature": 0, "part": range(len(parts)), "counts": parts})
+    yield pd.DataFrame({"id": None, "text_hash": 0, "n": 0, "signature": 0, "part": range(len(parts)), "counts": parts})
 
 
 def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
@@ -120,8 +120,11 @@ def _sets(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"signature": batch["signature"], "shingles": found})
 
     asked = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
-    chosen = members.join(asked, "signature", "left_semi").groupBy("signature").agg(F.min("id").alias("id"))
-    return materialize(join_listed(rows, chosen, "id").dropDuplicates(["signature"]).select("text", "signature").mapInPandas(read, "signature bigint, shingles binary"), "shingle-sets")
+    # An id may be null or have several texts, so the text's hash belongs to the choice.
+    one = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("one")
+    chosen = members.join(asked, "signature", "left_semi").groupBy("signature").agg(one).select("signature", F.col("one.id").alias("one_id"), F.col("one.text_hash").alias("one_hash"))
+    same = F.col("id").eqNullSafe(F.col("one_id")) & (F.col("text_hash") == F.col("one_hash"))
+    return materialize(join_listed(rows, chosen, same).dropDuplicates(["signature"]).select("text", "signature").mapInPandas(read, "signature bigint, shingles binary"), "shingle-sets")
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -133,9 +136,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     count as one until the end; rows without an id link others but have no component id of
     their own unless such an other exists. Other columns are not carried.
     """
-    rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    profiles = materialize(rows.mapInPandas(_profile, "id bigint, n bigint, signature bigint, part int, counts binary"), "shingle-profiles")
-    members = profiles.where("part < 0").select("id", "n", F.when(F.col("n") > 0, F.col("signature")).alias("signature"))
+    rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    profiles = materialize(rows.mapInPandas(_profile, "id bigint, text_hash bigint, n bigint, signature bigint, part int, counts binary"), "shingle-profiles")
+    members = profiles.where("part < 0").select("id", "text_hash", "n", F.when(F.col("n") > 0, F.col("signature")).alias("signature"))
     classes = rows.sparkSession.sparkContext.broadcast(_classes(profiles))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
