@@ -2,81 +2,196 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from deskpulse.llm.word_hashes import word_hashes
 from deskpulse.session import materialize
 
 #: Labelled rows that are learned from, at most; which ones depends on their ids' hashes alone.
 EXAMPLES = 20_000
-#: Standard errors by which a word is more frequent in toxic examples when it gets half of the full weight.
+#: Standard errors by which a word's rate differs between toxic and other examples when it gets half of the full weight.
 HALF_Z = 5.0
+#: Weight of words that tell nothing, so that texts made only of them have neighbours too.
+LEAST_WEIGHT = 0.01
 NEIGHBOURS = 15
-_WORD = re.compile(r"[^\W\d_]+")
+#: Examples in a block of the index, and words that are common enough to be kept as columns of a matrix.
+BLOCK_ROWS, COMMON_WORDS = 256, 512
+#: Texts scored in one step.
+STEP_TEXTS = 256
+#: Cosines closer than this count as equal.
+SAME = 1e-5
+
+_NOT_LETTERS = bytes(k for k in range(128) if chr(k) not in string.ascii_letters)
+_SPACED = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
+
+
+def _letters(text: str | None) -> bytes:
+    """The text's words in lower case: runs of ASCII letters and of characters beyond ASCII."""
+    return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACED).split())
+
+
+def _bags(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (position, hashes of the distinct words, their counts) for every text."""
+    for k, words in word_hashes(texts, _letters):
+        yield k, *np.unique(words, return_counts=True)
 
 
 class _Index:
-    """Examples' unit vectors as posting lists by term."""
-
-    def __init__(self, weights: np.ndarray, examples: list[tuple[int, list[int], list[int], int]]):
-        self.term_weights = weights
-        blank = [label for _, terms, _, label in examples if not terms]
-        self.base = (sum(blank) + 0.5) / (len(blank) + 1.0) if examples else 0.0
-        examples = [x for x in examples if x[1]]
-        self.ids = np.array([x[0] for x in examples], np.int64)
-        self.labels = np.array([x[3] for x in examples], float)
-        terms = np.array([k for x in examples for k in x[1]], np.int64)
-        order = np.argsort(terms, kind="stable")
-        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
-        self.rows = np.repeat(np.arange(len(examples)), [len(x[1]) for x in examples])[order] if examples else terms
-        self.weights = np.concatenate([self.unit(x[1], x[2]) for x in examples])[order] if examples else np.empty(0)
-
-    def unit(self, terms, counts) -> np.ndarray:
-        raw = (1 + np.log(np.asarray(counts, float))) * self.term_weights[terms]
-        return raw / np.linalg.norm(raw)
-
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
-        """The share of toxic votes among the nearest examples, and the ids of the closest three.
-
-        Examples as near as the last neighbour vote too.
+    """Examples' unit vectors: posting lists of rare words, matrix columns of common ones, and the latter's maxima by block.
+
+    ``words`` are the sorted hashes of all words of the examples, ``terms`` and ``counts``
+    their numbers and counts in one example after the other, ``sizes`` of them in each.
+    """
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray,
+                 terms: np.ndarray, counts: np.ndarray):
+        self.words, self.term_weights = words, weights
+        self.base = (labels.sum() + 0.5) / (len(labels) + 1.0)
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        values = (1 + np.log(counts)) * weights[terms]
+        values /= np.sqrt(np.bincount(rows, values**2, len(ids)))[rows]
+        # Examples with the same heaviest word share blocks, which keeps the blocks' maxima telling.
+        heaviest = np.full(len(ids), -1)
+        by_value = np.argsort(values, kind="stable")
+        heaviest[rows[by_value]] = terms[by_value]
+        order = np.lexsort((ids, heaviest))
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        self.ids, self.labels, rows = ids[order], labels[order].astype(float), place[rows]
+        self.by_id = np.argsort(self.ids, kind="stable")
+        common = np.argsort(-np.bincount(terms, minlength=len(words)), kind="stable")[:COMMON_WORDS]
+        self.column = np.full(len(words), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        column = self.column[terms]
+        self.common = rows[column >= 0].astype(np.int32), column[column >= 0], values[column >= 0].astype(np.float32)
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.starts = np.searchsorted(terms[rare], np.arange(len(words) + 1))
+        self.rows, self.values = rows[rare], values[rare]
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """One row for each common word, one column for each example."""
+        rows, column, values = self.common
+        found = np.zeros((COMMON_WORDS, len(self.ids)), np.float32)
+        found[column, rows] = values
+        return found
+
+    @cached_property
+    def blocks(self) -> np.ndarray:
+        return np.arange(0, len(self.ids), BLOCK_ROWS)
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        """Each common word's largest weight in each block."""
+        return np.maximum.reduceat(self.matrix, self.blocks, axis=1)
+
+    def cosines(self, ids: np.ndarray, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine of each text with each example, and a floor under each text's last neighbour.
+
+        Cosines from the floor on are whole; a block of examples is left out where its bound
+        lies below the floor. An example is no neighbour of the row it was taken from.
         """
-        if not terms or not len(self.ids):
-            return self.base, []
-        parts = [slice(self.starts[x], self.starts[x + 1]) for x in terms]
-        weights = np.repeat(self.unit(terms, counts), [x.stop - x.start for x in parts]) * np.concatenate([self.weights[x] for x in parts])
-        near = np.bincount(np.concatenate([self.rows[x] for x in parts]), weights, len(self.ids))
-        least = max(1e-9, np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0)
-        rows = np.flatnonzero(near >= least - 1e-12)
-        votes = near[rows] ** 2
-        closest = rows[np.lexsort((self.ids[rows], -votes))[:3]]
-        return float((votes @ self.labels[rows] + self.base) / (votes.sum() + 1)), self.ids[closest].tolist()
-
-
-def _terms(examples: DataFrame) -> dict[str, float]:
-    """All words more frequent in toxic examples than in others, with weights from 0 to 1 by how clearly they are."""
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter((word, toxic) for text, toxic in zip(batch["text"], batch["toxic"]) for word in set(_WORD.findall((text or "").lower())))
-            yield pd.DataFrame([(word, n * toxic, n * (1 - toxic)) for (word, toxic), n in seen.items()], columns=["word", "toxic", "clean"])
-
-    toxic, clean = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    if not toxic or not clean:
-        return {}
-    a, b = F.col("toxic") / toxic, F.col("clean") / clean
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
+        near = np.zeros((len(texts), len(self.ids)), np.float32)
+        asked = np.zeros((len(texts), COMMON_WORDS), np.float32)
+        for k, words, counts in _bags(texts):
+            terms = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            known = self.words[terms] == words
+            terms, counts = terms[known], counts[known]
+            if not len(terms):
+                continue
+            values = (1 + np.log(counts)) * self.term_weights[terms]
+            values /= np.linalg.norm(values)
+            column = self.column[terms]
+            asked[k, column[column >= 0]] = values[column >= 0]
+            terms, values = terms[column < 0], values[column < 0]
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            postings = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+            near[k] = np.bincount(self.rows[postings], np.repeat(values, sizes) * self.values[postings], len(self.ids))
+        own = self.by_id[np.minimum(np.searchsorted(self.ids, ids, sorter=self.by_id), len(self.ids) - 1)]
+        same = np.flatnonzero(self.ids[own] == ids)
+        near[same, own[same]] = -np.inf
+
+        # The best examples of NEIGHBOURS different blocks bound the last neighbour from below.
+        tops = np.maximum.reduceat(near, self.blocks, axis=1)
+        bounds = tops + asked @ self.most + SAME
+        floor = np.full(len(texts), -1.0, np.float32)
+        for k, block in enumerate(np.argsort(-bounds.sum(axis=0))):
+            if k % 8 == 0 and len(self.blocks) >= NEIGHBOURS:
+                floor = np.partition(tops, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] - SAME
+            rows = slice(self.blocks[block], self.blocks[block] + BLOCK_ROWS)
+            asking = np.flatnonzero(bounds[:, block] >= floor)
+            if len(asking):
+                whole = near[asking, rows] + asked[asking] @ self.matrix[:, rows]
+                near[asking, rows] = whole
+                tops[asking, block] = whole.max(axis=1)
+        return near, floor
+
+    def votes(self, ids: np.ndarray, texts: Sequence[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """The share of toxic votes among each text's nearest examples, and the ids of the closest three.
+
+        Examples as near as the last neighbour vote too. Without neighbours the share is that of all examples.
+        """
+        for at in range(0, len(texts), STEP_TEXTS):
+            part = slice(at, at + STEP_TEXTS)
+            for cosines, floor in zip(*self.cosines(ids[part], texts[part])):
+                rows = np.flatnonzero(cosines >= max(floor, SAME))
+                if len(rows) > NEIGHBOURS:
+                    rows = rows[cosines[rows] >= np.partition(cosines[rows], -NEIGHBOURS)[-NEIGHBOURS] - SAME]
+                votes = cosines[rows].astype(float) ** 2
+                closest = rows[np.lexsort((self.ids[rows], -votes))[:3]]
+                yield float((votes @ self.labels[rows] + self.base) / (votes.sum() + 1)), self.ids[closest].tolist()
+
+
+def _calibration(votes: np.ndarray, toxic: np.ndarray, base: float) -> tuple[list[float], list[float]]:
+    """Points of a rising curve from shares of votes to observed rates of toxic rows (isotonic regression)."""
+    steps: list[list[float]] = []
+    for vote, label in sorted(zip(votes.tolist(), toxic.tolist())):
+        steps.append([vote, label, 1])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][2] >= steps[-1][1] * steps[-2][2]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+    rates = [(label + base) / (n + 1) for _, label, n in steps]
+    return [0.0, *(vote / n for vote, _, n in steps), 1.0], np.maximum.accumulate([rates[0] / 2, *rates, (1 + rates[-1]) / 2]).tolist()
+
+
+def _telling(terms: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How clearly each word tells toxic examples from others, from LEAST_WEIGHT to 1."""
+    bad, good = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
+    in_all = np.bincount(terms)
+    in_bad = np.bincount(terms, np.repeat(toxic, sizes))
+    share = in_all / len(toxic)
     # Half a count less on either side, so that words seen once or twice do not look telling.
-    z = (a - b - (0.5 / toxic + 0.5 / clean)) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    counts = examples.select("text", "toxic").mapInPandas(words, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = counts.where(share < 1).withColumn("z", z).where("z > 0")
-    return {x["word"]: x["z"] ** 2 / (x["z"] ** 2 + HALF_Z**2) for x in telling.select("word", "z").orderBy("word").collect()}
+    apart = np.maximum(0, np.abs(in_bad / bad - (in_all - in_bad) / good) - 0.5 / bad - 0.5 / good)
+    z4 = (apart**2 / np.maximum(share * (1 - share) * (1 / bad + 1 / good), 1e-12)) ** 2
+    return np.maximum(z4 / (z4 + HALF_Z**4), LEAST_WEIGHT)
+
+
+def _rarity(documents: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Inverse document frequency of each word over all documents."""
+    sent = documents.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, seen, total = sent.value, np.zeros(len(sent.value), np.int64), 0
+        for batch in batches:
+            total += len(batch)
+            for _, found, _ in _bags(batch["text"].tolist()):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                seen[at[known[at] == found]] += 1
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": np.append(at, -1), "n": np.append(seen[at], total)})
+
+    counts = documents.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    seen = np.zeros(len(words) + 1)
+    seen[counts["term"]] = counts["n"]  # the number of all documents comes last
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column, id_column: str = "doc_id",
@@ -85,9 +200,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
 
     ``labels`` has the id and ``toxic`` (0 or 1, nulls ignored; of unequal labels of one id
     the higher holds). Only ids for which ``learn_from`` is true serve as examples, at most
-    EXAMPLES of them. ``score`` (0 to 1) is the share of distance-weighted toxic votes, and
-    ``evidence`` the ids of the closest examples. Texts without a word that is more frequent in toxic examples, nulls and
-    empty texts among them, get the rate of such examples. Term weights count all documents.
+    EXAMPLES of them, and none for its own row. The nearest examples vote, weighted by the
+    square of their cosine; ``score`` (0 to 1) is the rate of toxic rows among examples with
+    such a vote, and ``evidence`` the ids of the closest examples. Texts that share no word
+    with an example, nulls and empty texts among them, get the rate of all examples, and
+    without any example every score is 0. Inverse document frequencies count all documents.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & learn_from).groupBy(F.col(id_column).cast("bigint").alias("id"))
               .agg(F.max("toxic").cast("bigint").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES))
@@ -95,36 +212,39 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"), F.struct("*").alias("document"))
     # At most EXAMPLES rows of two numbers, so every task can hold them.
     examples = materialize(rows.select("id", "text").join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "example-texts")
-    telling = _terms(examples)
-    number = {word: k for k, word in enumerate(telling)}
-
-    def count(texts: pd.Series) -> tuple[list[list[int]], list[list[int]]]:
-        found = [sorted(Counter(number[x] for x in _WORD.findall((text or "").lower()) if x in number).items()) for text in texts]
-        return [[k for k, _ in x] for x in found], [[n for _, n in x] for x in found]
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            terms, counts = count(batch["text"])
-            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "terms": terms, "counts": counts})
-
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, total = Counter(), 0
+            bags = [(words.tobytes(), counts.astype(np.int32).tobytes()) for _, words, counts in _bags(batch["text"].tolist())]
+            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "words": [x for x, _ in bags], "counts": [x for _, x in bags]})
+
+    learned = list(examples.mapInPandas(profile, "id bigint, toxic bigint, words binary, counts binary").toLocalIterator())
+    hashes = np.frombuffer(b"".join(x["words"] for x in learned), np.uint64)
+    if not len(hashes):
+        rate = sum(x["toxic"] for x in learned) / max(len(learned), 1)
+        return rows.select("document", F.lit(rate).alias("score"), F.lit(int(rate >= 0.5)).alias("predicted"), F.array().cast("array<bigint>").alias("evidence"))
+    counts = np.frombuffer(b"".join(x["counts"] for x in learned), np.int32)
+    sizes = np.array([len(x["words"]) // 8 for x in learned])
+    ids, toxic = (np.array([x[name] for x in learned], np.int64) for name in ("id", "toxic"))
+    del learned
+    words = np.unique(hashes)
+    terms = np.searchsorted(words, hashes).astype(np.int32)
+    built = _Index(words, _telling(terms, sizes, toxic) * _rarity(rows, words), ids, toxic, sizes, terms, counts)
+    base, index = built.base, rows.sparkSession.sparkContext.broadcast(built)
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total += len(batch)
-            for text in batch["text"]:
-                seen.update({number[x] for x in _WORD.findall((text or "").lower()) if x in number})
-        yield pd.DataFrame([(-1, total), *seen.items()], columns=["term", "n"])
+            found = [x for x, _ in index.value.votes(batch["id"].to_numpy(), batch["text"].tolist())]
+            yield pd.DataFrame({"vote": found, "toxic": batch["toxic"]})
 
-    learned = [tuple(x) for x in examples.mapInPandas(profile, "id bigint, toxic bigint, terms array<int>, counts array<int>")
-               .select("id", "terms", "counts", "toxic").toLocalIterator()]
-    seen = {x["term"]: x["n"] for x in rows.select("text").mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    weights = np.array([weight * (math.log((1 + seen.get(-1, 0)) / (1 + seen.get(k, 0))) + 1) for k, weight in enumerate(telling.values())])
-    index = rows.sparkSession.sparkContext.broadcast(_Index(weights, learned))
+    seen = examples.mapInPandas(vote, "vote double, toxic bigint").toPandas()
+    curve = _calibration(seen["vote"].to_numpy(), seen["toxic"].to_numpy(), base)
 
     @F.pandas_udf("score double, evidence array<bigint>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        found = [index.value.score(terms, counts) for terms, counts in zip(*count(texts))]
-        return pd.DataFrame({"score": [x for x, _ in found], "evidence": [x for _, x in found]})
+    def score(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        found = list(index.value.votes(ids.to_numpy(), texts.tolist()))
+        rates = np.interp([x for x, _ in found], *curve)
+        return pd.DataFrame({"score": [float(rate) if near else base for rate, (_, near) in zip(rates, found)], "evidence": [x for _, x in found]})
 
-    scored = rows.select("document", score("text").alias("found"))
+    scored = rows.select("document", score(F.coalesce("id", F.lit(-1 << 63)), "text").alias("found"))
     return scored.select("document", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")

@@ -6,7 +6,7 @@ characters, with A-Z lower-cased; every other character stays as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -42,22 +42,25 @@ def _hash_words(joined: bytes) -> np.ndarray:
     return mix(np.add.reduceat(terms, starts))
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield (position in ``texts``, hashes of its words in order); no words give an empty array."""
+def word_hashes(texts: Sequence[str | None], words: Callable[[str | None], bytes] = normalized) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield (position in ``texts``, hashes of its words in order); no words give an empty array.
+
+    ``words`` turns a text into its words, joined by single spaces.
+    """
     held: list[bytes] = []
     first, size = 0, 0
 
     def hashed() -> Iterator[tuple[int, np.ndarray]]:
         counts = [x.count(b" ") + 1 if x else 0 for x in held]
         joined = b" ".join(x for x in held if x)
-        words = _hash_words(joined) if joined else np.empty(0, np.uint64)
+        hashes = _hash_words(joined) if joined else np.empty(0, np.uint64)
         end = 0
         for k, count in enumerate(counts):
-            yield first + k, words[end : end + count]
+            yield first + k, hashes[end : end + count]
             end += count
 
     for k, text in enumerate(texts):
-        held.append(normalized(text))
+        held.append(words(text))
         size += len(held[-1])
         if size >= STEP_BYTES:
             yield from hashed()
