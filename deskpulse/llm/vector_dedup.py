@@ -19,6 +19,8 @@ VECTORS_PER_PIVOT = 8_192
 MAX_PIVOTS = 8_192
 #: A cell with more vectors than this is compared in tiles of so many rows a side.
 TILE_ROWS = 2_048
+#: Vectors whose distances to all pivots are held at once.
+STEP_ROWS = 512
 #: Slack for rounding when a vector lies right on the border of a cell.
 SLACK = 1e-9
 
@@ -60,6 +62,18 @@ def _compare(left: np.ndarray, right: np.ndarray | None, threshold: float, weigh
             return links, label
 
 
+def _cells(units: np.ndarray, centers: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, cell, whether it is the row's own) for all cells whose border lies within ``radius`` of a row."""
+    squares = 2 - 2 * units @ centers.T
+    home = squares.argmin(axis=1)
+    homes, at = np.unique(home, return_inverse=True)
+    # A little more than the pivots' distances, as rounding may lower their squares.
+    apart = np.sqrt(np.maximum(2 - 2 * centers[homes] @ centers.T, 0) + 1e-14)[at]
+    over = squares - squares[np.arange(len(units)), home][:, None]
+    row, cell = np.nonzero(over <= 2 * apart * (radius + SLACK) + SLACK)
+    return row, cell, home[row] == cell
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_column: str = "vec_id",
                            vector_column: str = "embedding", group_column: str = "label") -> DataFrame:
     """One row per input row: id, ``n_links``, ``component_id`` and ``kept`` (it is its component's smallest id).
@@ -91,12 +105,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_colum
                 if centers is None:
                     yield part.assign(cell=0, home=True)
                     continue
-                squares = 2 - 2 * _units(part["vector"]) @ centers.T
-                home = squares.argmin(axis=1)
-                apart = np.linalg.norm(centers[home][:, None, :] - centers[None, :, :], axis=2)
-                over = squares - squares[np.arange(len(part)), home][:, None]
-                row, cell = np.nonzero(over <= 2 * apart * (radius + SLACK) + SLACK)
-                yield part.iloc[row].assign(cell=cell, home=home[row] == cell)
+                for at in range(0, len(part), STEP_ROWS):
+                    step = part.iloc[at : at + STEP_ROWS]
+                    row, cell, home = _cells(_units(step["vector"]), centers, radius)
+                    yield step.iloc[row].assign(cell=cell, home=home)
 
     group_type = classes.schema["group"].dataType.simpleString()
     schema = f"`group` {group_type}, vector array<double>, rep bigint, copies bigint, width int, cell bigint, home boolean"
