@@ -54,23 +54,24 @@ class _Index:
                  terms: np.ndarray, counts: np.ndarray):
         self.words, self.term_weights = words, weights
         self.base = (labels.sum() + 0.5) / (len(labels) + 1.0)
-        rows = np.repeat(np.arange(len(ids)), sizes)
-        values = (1 + np.log(counts)) * weights[terms]
-        values /= np.sqrt(np.bincount(rows, values**2, len(ids)))[rows]
+        values, heaviest = np.empty(len(terms), np.float32), np.full(len(ids), -1)
+        ends = np.cumsum(sizes)
+        for k, part in enumerate(map(slice, ends - sizes, ends)):
+            if sizes[k]:
+                raw = (1 + np.log(counts[part])) * weights[terms[part]]
+                values[part] = raw / np.linalg.norm(raw)
+                heaviest[k] = terms[part][raw.argmax()]
         # Examples with the same heaviest word share blocks, which keeps the blocks' maxima telling.
-        heaviest = np.full(len(ids), -1)
-        by_value = np.argsort(values, kind="stable")
-        heaviest[rows[by_value]] = terms[by_value]
         order = np.lexsort((ids, heaviest))
-        place = np.empty(len(ids), np.int64)
+        place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
-        self.ids, self.labels, rows = ids[order], labels[order].astype(float), place[rows]
+        self.ids, self.labels, rows = ids[order], labels[order].astype(float), np.repeat(place, sizes)
         self.by_id = np.argsort(self.ids, kind="stable")
         common = np.argsort(-np.bincount(terms, minlength=len(words)), kind="stable")[:COMMON_WORDS]
         self.column = np.full(len(words), -1, np.int32)
         self.column[common] = np.arange(len(common))
         column = self.column[terms]
-        self.common = rows[column >= 0].astype(np.int32), column[column >= 0], values[column >= 0].astype(np.float32)
+        self.common = rows[column >= 0], column[column >= 0], values[column >= 0]
         rare = np.flatnonzero(column < 0)
         rare = rare[np.argsort(terms[rare], kind="stable")]
         self.starts = np.searchsorted(terms[rare], np.arange(len(words) + 1))
@@ -166,7 +167,7 @@ def _telling(terms: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> np.ndar
     """How clearly each word tells toxic examples from others, from LEAST_WEIGHT to 1."""
     bad, good = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
     in_all = np.bincount(terms)
-    in_bad = np.bincount(terms, np.repeat(toxic, sizes))
+    in_bad = np.bincount(terms[np.repeat(toxic == 1, sizes)], minlength=len(in_all))
     share = in_all / len(toxic)
     # Half a count less on either side, so that words seen once or twice do not look telling.
     apart = np.maximum(0, np.abs(in_bad / bad - (in_all - in_bad) / good) - 0.5 / bad - 0.5 / good)
@@ -218,19 +219,22 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
             bags = [(words.tobytes(), counts.astype(np.int32).tobytes()) for _, words, counts in _bags(batch["text"].tolist())]
             yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "words": [x for x, _ in bags], "counts": [x for _, x in bags]})
 
-    learned = list(examples.mapInPandas(profile, "id bigint, toxic bigint, words binary, counts binary").toLocalIterator())
-    hashes = np.frombuffer(b"".join(x["words"] for x in learned), np.uint64)
-    if not len(hashes):
-        rate = sum(x["toxic"] for x in learned) / max(len(learned), 1)
-        return rows.select("document", F.lit(rate).alias("score"), F.lit(int(rate >= 0.5)).alias("predicted"), F.array().cast("array<bigint>").alias("evidence"))
-    counts = np.frombuffer(b"".join(x["counts"] for x in learned), np.int32)
-    sizes = np.array([len(x["words"]) // 8 for x in learned])
-    ids, toxic = (np.array([x[name] for x in learned], np.int64) for name in ("id", "toxic"))
-    del learned
+    learned, hashes, counts = [], bytearray(), bytearray()
+    for x in examples.mapInPandas(profile, "id bigint, toxic bigint, words binary, counts binary").toLocalIterator():
+        learned.append((x["id"], x["toxic"], len(x["words"]) // 8))
+        hashes += x["words"]
+        counts += x["counts"]
+    if not hashes:
+        rate = sum(toxic for _, toxic, _ in learned) / max(len(learned), 1)
+        return rows.select("document", F.lit(rate).cast("double").alias("score"), F.lit(int(rate >= 0.5)).alias("predicted"), F.array().cast("array<bigint>").alias("evidence"))
+    ids, toxic, sizes = np.array(learned, np.int64).T
+    hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int32)
     words = np.unique(hashes)
     terms = np.searchsorted(words, hashes).astype(np.int32)
+    del hashes
     built = _Index(words, _telling(terms, sizes, toxic) * _rarity(rows, words), ids, toxic, sizes, terms, counts)
     base, index = built.base, rows.sparkSession.sparkContext.broadcast(built)
+    del built, terms, counts
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
