@@ -121,6 +121,13 @@ def test_rare_pairs_that_share_a_bit_stay_apart(spark):
     assert sorted(tuple(r) for r in phrases.mine_phrases(frame, least=5, best=500).collect()) == mined(found, 5, 500)
 
 
+def test_a_language_without_frequent_words_has_no_phrases(spark):
+    ship_package(spark)
+    rows = [("en", "one two")] * 6 + [("fr", "trois quatre cinq")]
+    got = [tuple(r) for r in phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string").coalesce(1), least=5).collect()]
+    assert got == [("en", 1, "one two", 6, 6, 6, 12, 1_000_000)]
+
+
 def test_scores_do_not_overflow(spark):
     counts = spark.createDataFrame([("en", 1, "a", 9 * 10**17), ("en", 1, "b", 9 * 10**17), ("en", 2, "a b", 9 * 10**17)], "lang string, size int, phrase string, count long")
     assert phrases._scored(counts.where("size > 1"), counts).first().score == 1_000_000
