@@ -23,6 +23,9 @@ from deskpulse.operators.quantiles import with_percentiles
 
 _ORDER = ("event_time", "seq", "event_id")
 
+#: Events that one task sorts by ticket, on average; a longer log is dealt to more tasks.
+TASK_EVENTS = 500_000
+
 
 def unique_events(log: DataFrame) -> DataFrame:
     """One row per event_id among events with an event time (repeats are identical copies)."""
@@ -31,8 +34,10 @@ def unique_events(log: DataFrame) -> DataFrame:
 
 def unique_events_by_ticket(log: DataFrame) -> DataFrame:
     """``unique_events`` laid out by ticket: one exchange serves the deduplication and any
-    later window or aggregate per ticket (copies share their ticket id)."""
-    return (log.where(F.col("event_time").isNotNull()).repartition("ticket_id")
+    later window or aggregate per ticket (copies share their ticket id). The number of tasks
+    follows the log's length, so what one of them holds does not grow with the log."""
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // TASK_EVENTS))
+    return (log.where(F.col("event_time").isNotNull()).repartition(tasks, "ticket_id")
             .dropDuplicates(["ticket_id", "event_id"]))
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import RAW_TEXT_COLUMNS
-from deskpulse.operators import kpis, lifecycle
+from deskpulse.operators import history, kpis, lifecycle
 from deskpulse.operators.cleaning import QualityGateError, clean_tickets, enforce_quality_gate, quality_gate_report
 from deskpulse.operators.dimensions import candidate_members, upsert_members
 from deskpulse.operators.fact import build_fact, latest_ticket_rows
@@ -188,3 +188,10 @@ def test_backlog_from_history_counts_end_of_day_status(spark):
     got = {r.day: r.backlog_tickets for r in backlog_by_day_from_history(
         spark.createDataFrame(events, STATUS_LOG_SCHEMA)).collect()}
     assert got == {dt.date(2025, 3, 1): 2, dt.date(2025, 3, 2): 1, dt.date(2025, 3, 3): 1}
+
+
+def test_a_longer_status_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_EVENTS", 10)
+    log = spark.range(400).selectExpr("id as event_id", "concat('T', id % 200) as ticket_id", "timestamp_ntz'2025-01-01' as event_time")
+    events = history.unique_events_by_ticket(log.union(log))
+    assert events.count() == 400 and events.rdd.getNumPartitions() == 80
