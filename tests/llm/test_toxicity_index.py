@@ -1,8 +1,11 @@
 """The example index against a plain search of all examples."""
 
+import tracemalloc
+
 import numpy as np
 
 from deskpulse.llm import toxicity
+from deskpulse.session import ship_package
 
 
 def _texts(rng, count):
@@ -48,3 +51,20 @@ def test_calibration_rises_and_follows_the_rates():
     points, rates = toxicity._calibration(votes, toxic, 0.5)
     assert rates == sorted(rates) and points == sorted(points)
     assert np.interp(0.2, points, rates) < 0.5 < np.interp(0.8, points, rates)
+
+
+def test_word_frequencies_reach_the_driver_without_an_object_for_each_word(spark):
+    ship_package(spark)
+    # Made-up words of letters only; the first is in both texts.
+    names = ["".join(chr(97 + k // 26**place % 26) for place in range(4)) for k in range(200_000)]
+    documents = spark.createDataFrame([(" ".join(names),), (names[0],)], "text string")
+    words = np.unique(np.concatenate([x for _, x, _ in toxicity._bags(names)]))
+    first = np.searchsorted(words, next(toxicity._bags(names[:1]))[1][0])
+    tracemalloc.start()
+    try:
+        found = toxicity._rarity(documents, words)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.isclose(found[first], 1) and np.allclose(np.delete(found, first), np.log(3 / 2) + 1)
+    assert most < 100 * len(words)
