@@ -20,11 +20,12 @@ from deskpulse.functions.rules import BACKLOG_STATUSES, CANONICAL_STATUSES, COMP
 from deskpulse.functions.text import canonical_status, strip_whitespace
 from deskpulse.functions.timecols import minutes_between
 from deskpulse.operators.quantiles import with_percentiles
+from deskpulse.session import materialize
 
 _ORDER = ("event_time", "seq", "event_id")
 
 #: Events that one task sorts by ticket, on average; a longer log is dealt to more tasks.
-TASK_EVENTS = 500_000
+TASK_EVENTS = 200_000
 
 
 def unique_events(log: DataFrame) -> DataFrame:
@@ -56,15 +57,26 @@ def consecutive_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def timed_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys and ``minutes`` of each pair, and ``new_ticket``: true once for each ticket and combination of keys.
+
+    Pairs lie by ticket, so tickets are told apart where they are; summing the marks then counts
+    distinct tickets without a table of all of them. Written once, as reports read the rows twice.
+    """
+    nth = F.row_number().over(Window.partitionBy("ticket_id", *keys).orderBy("event_time"))
+    return materialize(pairs.select(*keys, "minutes", ((nth == 1) & F.col("ticket_id").isNotNull()).alias("new_ticket")), "status-pairs")
+
+
 def transition_matrix(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """from_status, to_status, transitions, tickets, median_minutes over consecutive events."""
     pairs = (consecutive_pairs(with_canonical_status(unique_events_by_ticket(log), statuses))
              .where(F.col("next_time").isNotNull())
-             .select("ticket_id", F.col("status").alias("from_status"), F.col("next_status").alias("to_status"),
+             .select("ticket_id", "event_time", F.col("status").alias("from_status"), F.col("next_status").alias("to_status"),
                      minutes_between("event_time", "next_time").alias("minutes")))
     keys = ["from_status", "to_status"]
+    pairs = timed_pairs(pairs, keys)
     counted = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("transitions"),
-                                       F.count_distinct("ticket_id").alias("tickets"))
+                                       F.count_if("new_ticket").alias("tickets"))
     return (with_percentiles(counted, pairs, keys, "minutes", (0.5,), ["median_minutes"])
             .select(*keys, "transitions", "tickets", "median_minutes").orderBy(*keys))
 
@@ -77,9 +89,9 @@ def status_stays(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
 
 def time_in_status(log: DataFrame, statuses=CANONICAL_STATUSES) -> DataFrame:
     """Per status: stays, tickets, total, median and p90 minutes until the ticket's next event."""
-    stays = status_stays(log, statuses)
+    stays = timed_pairs(status_stays(log, statuses), ["status"])
     counted = stays.groupBy("status").agg(F.count(F.lit(1)).alias("stays"),
-                                          F.count_distinct("ticket_id").alias("tickets"),
+                                          F.count_if("new_ticket").alias("tickets"),
                                           F.sum("minutes").alias("total_minutes"))
     return (with_percentiles(counted, stays, ["status"], "minutes", (0.5, 0.9), ["median_minutes", "p90_minutes"])
             .select("status", "stays", "tickets", "total_minutes", "median_minutes", "p90_minutes")

@@ -195,3 +195,14 @@ def test_a_longer_status_log_is_dealt_to_more_tasks(spark, monkeypatch):
     log = spark.range(400).selectExpr("id as event_id", "concat('T', id % 200) as ticket_id", "timestamp_ntz'2025-01-01' as event_time")
     events = history.unique_events_by_ticket(log.union(log))
     assert events.count() == 400 and events.rdd.getNumPartitions() == 80
+
+
+def test_tickets_per_status_are_counted_where_a_tickets_events_lie(spark):
+    rows = [(1, "A", 0, "New"), (2, "A", 1, "Open"), (3, "A", 2, "New"), (4, "A", 3, "Open"), (5, "B", 0, "New"), (6, "B", 1, "Open"), (7, None, 0, "New"), (8, None, 1, "Open")]
+    log = spark.createDataFrame(rows, "event_id long, ticket_id string, seq int, status string").withColumn("event_time", F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, seq)"))
+    times, moves = history.time_in_status(log), history.transition_matrix(log)
+    assert [(r.status, r.stays, r.tickets, r.total_minutes) for r in times.collect()] == [("New", 4, 2, 240.0), ("Open", 1, 1, 60.0)]
+    assert [(r.from_status, r.to_status, r.transitions, r.tickets) for r in moves.collect()] == [("New", "Open", 4, 2), ("Open", "New", 1, 1)]
+    # No table of all tickets and statuses is left to be held by a fixed number of tasks.
+    for found in (times, moves):
+        assert "ticket_id" not in found._jdf.queryExecution().toString()
