@@ -94,11 +94,21 @@ def reject_violations(members: DataFrame, fact: DataFrame, broadcast: bool) -> N
         raise LoadRejected(", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in found))
 
 
-def daily_figures(fact: DataFrame, batch_id: int) -> DataFrame:
-    """(batch_id, created_date, metric, value): the figures that a load publishes for every day of creation."""
-    counts = fact.groupBy(F.to_date("created_time").alias("created_date")).agg(
+def counts_by_day(tickets: DataFrame) -> DataFrame:
+    """What DAILY_FIGURES counts, by day of creation and by the loads that hold the tickets."""
+    return tickets.groupBy(F.to_date("created_time").alias("created_date"), "_from", "_until").agg(
         *[F.count_if(F.expr(rule)).cast("long").alias(name) for name, rule in DAILY_FIGURES.items()])
-    return counts.unpivot("created_date", list(DAILY_FIGURES), "metric", "value").select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+
+
+def held_after(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that hold after a batch, of those with the batches ``_from`` and (exclusive) ``_until``."""
+    return rows.where((F.col("_from") <= batch_id) & F.coalesce(F.col("_until") > batch_id, F.lit(True)))
+
+
+def daily_figures(counts: DataFrame, batch_id: int) -> DataFrame:
+    """(batch_id, created_date, metric, value): the figures that a load publishes for every day of creation."""
+    days = held_after(counts, batch_id).groupBy("created_date").agg(*[F.sum(name).alias(name) for name in DAILY_FIGURES])
+    return days.unpivot("created_date", list(DAILY_FIGURES), "metric", "value").select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
 
 
 def members_by_batch(known: DataFrame, clean: DataFrame) -> DataFrame:
@@ -142,20 +152,22 @@ def load_batches(spark: SparkSession, clean: DataFrame, first_members: DataFrame
     if not pending:
         return before
     known = read_members(spark, before[-1].folder) if before else first_members.withColumn("first_batch_id", F.lit(None).cast("long"))
-    clean = materialize(clean, "load-rows")
     members = materialize(members_by_batch(known, clean), "load-members")
     sent = members.count() <= MAX_SENT_MEMBERS
     rows = rows_by_batch(clean)
-    # Laid out once; the fact of every load is then a part of it in the same order.
-    tickets = materialize(by_creation_time(fact_of_latest(rows, members, broadcast_dims=sent, keep=("_from", "_until"))), "load-tickets")
+    # Laid out once by creation time; the fact of every load is then a part of it. Within a file the
+    # rows of early batches come first, so a load skips what only later ones hold.
+    tickets = fact_of_latest(rows, members, broadcast_dims=sent, keep=("_from", "_until"))
+    tickets = materialize(tickets.repartitionByRange("created_time").sortWithinPartitions("_from", "created_time"), "load-tickets")
+    counts = materialize(counts_by_day(tickets), "load-days")
     made: list[Load] = []
     for batch_id in pending:
         now = members.where(F.coalesce(F.col("first_batch_id") <= batch_id, F.lit(True)))
-        fact = tickets.where((F.col("_from") <= batch_id) & F.coalesce(F.col("_until") > batch_id, F.lit(True))).drop("_from", "_until")
+        fact = held_after(tickets, batch_id).drop("_from", "_until")
         if check:
             reject_violations(now, fact, sent)
         write_load(spark, target, str(batch_id), {
-            **dimension_tables(now), "fact_ticket": fact, "daily_figures": daily_figures(fact, batch_id).coalesce(1)})
+            **dimension_tables(now), "fact_ticket": fact, "daily_figures": daily_figures(counts, batch_id).coalesce(1)})
         made.append(published_loads(spark, target)[-1])
         if len(made) > 2:
             for name in ("fact_ticket", *[f"dim_{d}" for d in DIMENSION_NAMES]):

@@ -71,6 +71,21 @@ def test_restatements_add_up_to_the_last_fact(spark, odd_dir, scratch):
     assert not diff_rows(changed.collect(), want)
 
 
+def test_daily_figures_of_a_load_do_not_read_all_tickets_again(spark, batches, first_members, scratch, monkeypatch):
+    write, read = warehouse_loads.write_table, []
+
+    def record(table, path):
+        if path.endswith("daily_figures"):
+            read.append(table.inputFiles())
+        write(table, path)
+
+    monkeypatch.setattr(warehouse_loads, "write_table", record)
+    loads = warehouse_loads.load_batches(spark, batches, first_members, scratch)
+    assert len(read) == 3 and all("/load-days-" in file for files in read for file in files)
+    tickets = [spark.read.parquet(f"{x.folder}/daily_figures").where("metric = 'tickets'").agg(F.sum("value")).first()[0] for x in loads]
+    assert tickets == [2, 3, 3]
+
+
 def test_whole_extract_and_batch_loads_do_not_mix(spark, batches, first_members, scratch):
     warehouse_loads.write_load(spark, scratch, "full", {"fact_ticket": batches})
     with pytest.raises(ValueError):
