ingest_status_log: write a first load straight to its partitions

Symptom: ingest_status_log read and shuffled its events again after they were already unique, and wrote an extra copy of them.
Evidence: 14.4 million rows read for a log of 2.8 million; after the copy, a second deduplication and the sampling for a range partitioning each went through all events once more.
Fix: A table without partitions has nothing to merge with, so its rows now go straight from the source to the files, gathered by date with a rebalance in place of the sampled ranges. A first load that stopped early can now be repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 709 s, shuffle 6.26 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.23 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5190 -> 3055 s, shuffle 38.91 -> 28.49 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 13.62 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1308 -> 686 s, shuffle 6.19 -> 4.55 GB, spill 0.23 -> 0.00 GB, read 3.07 -> 2.20 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 874 -> 874 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import CANONICAL_STATUSES
 from deskpulse.functions.text import canonical_status, trim_to_null
-from deskpulse.session import materialize, path_exists
+from deskpulse.session import folder_names, materialize
 
 EVENT_COLUMNS = ("event_id", "ticket_id", "seq", "event_time", "status", "changed_by", "logged_at",
                  "comment", "event_date", "is_orphan")
@@ -45,26 +45,23 @@ def clean_events(classified: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def _merge_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part_col: str, key_cols) -> None:
-    """Rewrite the partitions ``new_rows`` touches with stored plus new rows, deduplicated.
+    """Rewrite the partitions ``new_rows`` touches with stored plus new rows; ``new_rows`` holds each key once.
 
-    New rows are materialised once (in the checkpoint folder): the touched
-    partition values are read from that copy, and it also cuts the lineage to
-    the stored files before they are overwritten. Rows are range-partitioned by
-    (partition value, key) for the write, so a very busy day is split over
-    several tasks while each task writes files for only a few days.
+    A table without partitions has nothing to merge with, so its rows go straight from their source
+    to the files. Otherwise new rows are materialised once (in the checkpoint folder): the touched
+    partition values are read from that copy, and it also cuts the lineage to the stored files before
+    they are overwritten. For the write each partition value is gathered in one task, and adaptive
+    execution splits a very busy day over several.
     """
-    new_rows = materialize(new_rows, "new-rows")
-    touched = [r[0] for r in new_rows.select(part_col).distinct().collect()]
     merged = new_rows
-    # Only a missing table counts as empty: any other fault must stop the run, or stored events would be overwritten.
-    if path_exists(spark, path):
+    # Counting partitions, not looking for the folder: a first load that stopped leaves an empty one.
+    if any(name.startswith(f"{part_col}=") for name in folder_names(spark, path)):
+        new_rows = materialize(new_rows, "new-rows")
+        touched = [r[0] for r in new_rows.select(part_col).distinct().collect()]
         stored = spark.read.parquet(path).where(F.col(part_col).isin(*touched))
-        merged = merged.unionByName(stored, allowMissingColumns=True).dropDuplicates(list(key_cols))
+        merged = new_rows.unionByName(stored, allowMissingColumns=True).dropDuplicates(list(key_cols))
         merged = materialize(merged, "merged-rows")
-    else:
-        merged = merged.dropDuplicates(list(key_cols))
-    order = [part_col] + [k for k in key_cols if k != part_col][:1]
-    (merged.repartitionByRange(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 
 
@@ -74,7 +71,7 @@ def ingest_status_log(spark: SparkSession, log: DataFrame, export: DataFrame, ta
     events = clean_events(classified, export)
     _merge_partitions(spark, events, os.path.join(target_dir, "events"), "event_date", ["event_id"])
     quarantined = (classified.where(F.col("reason").isNotNull())
-                   .select(*log.columns, "reason", F.to_date("logged_at").alias("logged_date")))
+                   .select(*log.columns, "reason", F.to_date("logged_at").alias("logged_date")).dropDuplicates())
     _merge_partitions(spark, quarantined, os.path.join(target_dir, "quarantine"), "logged_date",
                       quarantined.columns)
 

@@ -10,6 +10,7 @@ from compare import diff_rows
 from deskpulse.operators.cleaning import CLEAN_COLUMNS, QualityGateError
 from deskpulse.plans import load_jobs, snapshots, status_ingest
 from deskpulse.plans.warehouse import TicketWarehouse
+from deskpulse.session import materialize
 from deskpulse.sources import tables
 from deskpulse.sources.csv_staging import read_staging, write_clean_csv
 from deskpulse.sources.tables import STATUS_LOG_SCHEMA
@@ -64,6 +65,27 @@ def test_status_ingest_is_idempotent_and_deduplicated(spark, odd_dir, scratch):
         "missing_event_time", "unknown_status"}
 
 
+def test_first_status_load_writes_no_copies_and_keeps_odd_rows(spark, scratch, monkeypatch):
+    # Made-up events: a repeated delivery, one that comes valid and invalid, a blank status and unknown tickets.
+    noon = dt.datetime(2025, 3, 1, 12)
+    rows = [(1, "T1", 1, noon, " open ", "a", noon, None), (1, "T1", 1, noon, " open ", "a", noon, None),
+            (2, "T2", 1, noon, "CLOSED", None, noon, "x"), (2, "T2", 1, None, "CLOSED", None, noon, "x"),
+            (3, "T1", 2, noon, None, "a", None, None), (3, "T1", 2, noon, None, "a", None, None), (4, "", 1, noon, "New", "a", noon, None)]
+    log = spark.createDataFrame(rows, STATUS_LOG_SCHEMA)
+    export = spark.createDataFrame([(" T1 ",), (None,)], "ticket_id string")
+    copied = []
+    monkeypatch.setattr(status_ingest, "materialize", lambda df, purpose: copied.append(purpose) or materialize(df, purpose))
+    # What a first load leaves behind that stopped before it published anything.
+    os.makedirs(os.path.join(scratch, "events", ".spark-staging-1"))
+    for loads in range(2):
+        status_ingest.ingest_status_log(spark, log, export, scratch)
+        events = status_ingest.read_events(spark, scratch)
+        assert rows_of(events.select("event_id", "status", "is_orphan"), ["event_id"]) == [(1, "Open", False), (2, "Closed", True), (4, "New", True)]
+        quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+        assert rows_of(quarantine.select("event_id", "reason"), ["event_id"]) == [(2, "missing_event_time"), (3, "unknown_status")]
+        assert len(copied) == 4 * loads
+
+
 def test_staged_csv_reads_back_to_the_clean_rows(spark, odd_dir, scratch):
     clean = TicketWarehouse(spark, odd_dir).clean
     path = os.path.join(scratch, "staged")
