top_backlog_groups: carry details of backlog rows only

Symptom: top_backlog_groups parsed, sorted and shuffled all columns of every extract row, although only backlog tickets are counted, so its cost rose with the whole extract.
Evidence: Nearly all time and shuffle went into the one sort that picks each ticket's latest row, which carries every column that breaks ties: 112 MB shuffled for 732,504 rows.
Fix: Rows outside the backlog now keep only their ticket, extract and status. That settles whether they are a ticket's latest row, since rows that differ in the backlog flag differ in status. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 243 s, shuffle 1.12 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 1858 -> 968 s, shuffle 6.75 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 503 -> 571 MB; with hot keys, at 1 GB of input CPU 383 -> 243 s, shuffle 1.12 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -66,6 +66,17 @@ def complete_rows(latest: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     return latest.dropna(subset=["created_time", *[src for _, src, _ in dimensions]])
 
 
+def backlog_details(clean: DataFrame) -> DataFrame:
+    """Clean rows in which only backlog rows keep their details, for facts of which only the backlog is read.
+
+    A row outside the backlog still stands for its ticket if it is the latest: extract and status say so,
+    for rows that differ in ``backlog_flag`` differ in status. So its other columns are neither
+    parsed nor sorted nor shuffled, and the fact leaves such tickets out as incomplete.
+    """
+    order = ("ticket_id", "status", "backlog_flag", "extracted_at", "batch_id")
+    return clean.select(*[F.col(c) if c in order else F.when(F.col("backlog_flag"), F.col(c)).alias(c) for c in clean.columns])
+
+
 def build_named_fact(clean: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """The fact with ``<dim>_name`` columns in place of member ids, for reports.
 

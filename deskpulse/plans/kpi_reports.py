@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.rates import flag_pct
 from deskpulse.operators import kpis
-from deskpulse.plans.warehouse import ReportWarehouse, TicketWarehouse
+from deskpulse.plans.warehouse import BacklogWarehouse, ReportWarehouse, TicketWarehouse
 
 
 def _wh(spark: SparkSession, tables_dir: str, warehouse: TicketWarehouse | None) -> TicketWarehouse:
@@ -260,7 +260,7 @@ def top_topics(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFram
 
 def top_backlog_groups(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:
     """The ten teams carrying the most backlog."""
-    wh = _wh(spark, tables_dir, warehouse)
+    wh = warehouse or BacklogWarehouse(spark, tables_dir)
     return kpis.volume_by_dimension(wh.fact, wh.members, "agent_group", backlog_only=True, top=10, broadcast=wh.broadcast_dims)
 
 

@@ -18,7 +18,7 @@ from deskpulse.functions.rules import DIMENSION_NAMES
 
 from deskpulse.operators.cleaning import clean_tickets
 from deskpulse.operators.dimensions import candidate_members, upsert_members
-from deskpulse.operators.fact import build_fact, build_named_fact
+from deskpulse.operators.fact import backlog_details, build_fact, build_named_fact
 from deskpulse.plans.warehouse_loads import newest_load
 from deskpulse.session import materialize
 from deskpulse.sources import tables
@@ -91,6 +91,14 @@ class ReportWarehouse(TicketWarehouse):
         return build_named_fact(self.clean_with_batch)
 
 
+class BacklogWarehouse(ReportWarehouse):
+    """The tickets in the backlog, for reports that read no others."""
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return build_named_fact(backlog_details(self.clean_with_batch))
+
+
 class LoadedWarehouse:
     """The dimension members and fact that the last published load wrote, read back from storage.
 

@@ -1,6 +1,7 @@
 """Operators on small inputs built here, including the odd cases the gate must catch."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from deskpulse.functions.rules import RAW_TEXT_COLUMNS
 from deskpulse.operators import history, kpis, lifecycle
 from deskpulse.operators.cleaning import QualityGateError, clean_tickets, enforce_quality_gate, quality_gate_report
 from deskpulse.operators.dimensions import candidate_members, upsert_members
-from deskpulse.operators.fact import build_fact, latest_ticket_rows
+from deskpulse.operators.fact import backlog_details, build_fact, build_named_fact, latest_ticket_rows
 from deskpulse.sources.tables import DIMENSION_MEMBERS_SCHEMA, TICKET_EXPORT_SCHEMA
 
 GOOD = {
@@ -106,6 +107,19 @@ def test_latest_row_wins_and_ticket_ids_are_space_trimmed(spark):
     assert [(r.ticket_id, r.status) for r in latest] == [("T-1", "Closed")]
 
 
+def test_backlog_is_the_same_when_other_rows_lose_their_details(spark):
+    # Made-up extracts of few tickets with few values, so that many rows of a ticket tie on several columns.
+    random.seed(5)
+    values = {"status": ["Open", "Open ", "\tOpen", "New", "Closed", "closed", "", None], "agent_name": ["Ann", "Ben", None],
+              "agent_group": ["Desk", "Field", "NULL"], "country": ["Chile", "Peru", None], "latitude": ["1", "2", None],
+              "created_time": ["2025-06-01 10:00", "2025-06-02 10:00", "never"], "extracted_at": [dt.datetime(2025, 6, 30), None]}
+    ids = [None, "", *[f"{left}T{k}{right}" for k in range(100) for left, right in ("  ", ("", ""))]]
+    raw = raw_rows(spark, *[{"ticket_id": random.choice(ids)} | {c: random.choice(v) for c, v in values.items()} for _ in range(900)])
+    clean = clean_tickets(raw, keep=("batch_id", "extracted_at"))
+    whole = build_named_fact(clean).where("backlog_flag").collect()
+    assert sorted(map(repr, build_named_fact(backlog_details(clean)).collect())) == sorted(map(repr, whole)) and whole
+
+
 def test_fact_swaps_names_for_ids_and_drops_incomplete_tickets(spark):
     raw = raw_rows(spark, {"ticket_id": "A"}, {"ticket_id": "B", "country": "NULL"},
                    {"ticket_id": "C", "created_time": "bad"})
