ingest_status_log: strip each status once when naming it

Symptom: ingest_status_log spent most of its two passes over the log on telling valid statuses from unknown ones.
Evidence: The pass that only looks for events to quarantine took 15 CPU seconds for 2.8 million rows, as much as the one that also sorts and shuffles them. The text was stripped by a regular expression again for every status it was compared with.
Fix: The stripped text is now looked up once in a map of spellings. All queries on canonical statuses share this; results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 709 s, shuffle 6.26 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.23 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5190 -> 3055 s, shuffle 38.91 -> 28.49 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 13.62 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1308 -> 686 s, shuffle 6.19 -> 4.55 GB, spill 0.23 -> 0.00 GB, read 3.07 -> 2.20 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 874 -> 874 MB.

@@ -49,8 +49,7 @@ def canonical_status(c: Column | str, statuses) -> Column:
     Statuses outside the list come back stripped and lower-cased.
     """
     s = F.lower(strip_whitespace(c))
-    out = None
-    for name in statuses:
-        cond = s == F.lit(name.lower())
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out.otherwise(s)
+    # One lookup, so that the text is stripped once and not once for every status.
+    spellings = {name.lower(): name for name in reversed(statuses)}
+    names = F.create_map(*[F.lit(x) for pair in spellings.items() for x in pair])
+    return F.coalesce(F.try_element_at(names, s), s)

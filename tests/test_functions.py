@@ -39,6 +39,13 @@ def test_time_parsing_accepts_one_digit_hours_and_rejects_unreal_times(spark):
     assert {r.s: r.t for r in rows} == cases
 
 
+def test_canonical_status_strips_each_text_once_more_at_most(spark):
+    cases = {" open": "Open", "IN progress\u00a0": "In Progress", "\tOn  Hold ": "on  hold", "": "", "  ": "", None: None}
+    frame = one_col(spark, list(cases), "s string").select("s", canonical_status("s", ("Open", "In Progress", "OPEN", "Closed")).alias("c"))
+    assert {r.s: r.c for r in frame.collect()} == cases
+    assert frame._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 2
+
+
 def test_minutes_are_signed_and_fractional(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2024, 3, 10, 1, 0), dt.datetime(2024, 3, 10, 4, 0)),
