@@ -121,6 +121,17 @@ def test_rare_pairs_that_share_a_bit_stay_apart(spark):
     assert sorted(tuple(r) for r in phrases.mine_phrases(frame, least=5, best=500).collect()) == mined(found, 5, 500)
 
 
+def test_few_rare_hashes_pass_for_frequent_ones(spark):
+    # Made-up words, each alone on its line and there twice.
+    ship_package(spark)
+    words = "\n".join(f"w{k}" for k in range(4000))
+    table = phrases._frequent_bits(spark.createDataFrame([("en", words)] * 2, "lang string, text string"), least=2)
+    known = phrases._Words("en", [words.encode()])
+    assert phrases._marked(known.word_hashes[known.is_word], table).all()
+    others = np.random.default_rng(1).integers(0, 1 << 64, 100_000, np.uint64)
+    assert phrases._marked(others, table).mean() < 0.01
+
+
 def test_a_language_without_frequent_words_has_no_phrases(spark):
     ship_package(spark)
     rows = [("en", "one two")] * 6 + [("fr", "trois quatre cinq")]
